@@ -12,10 +12,12 @@ queries x training cross product with a multi-level grid:
    (3^g cells), and the k best candidates are kept per query with a window limit.
 3. The answer is proven exact when k candidates were found and the k-th distance is
    smaller than the distance from the query to the edge of the searched block: any
-   row outside the block is farther. Unproven queries go to the next level, whose
-   cells are several times larger; the last level's block spans all data, so every
-   query is settled. Each level's settled answers are written to the shared work
-   folder, which also cuts the lineage between levels.
+   row outside the block is farther. An unproven query that did find k rows knows a
+   radius holding its answer (its k-th distance); it moves straight to the level whose
+   cells are wider than that radius, where it is settled. A query that found fewer than
+   k rows moves up one level (cells twice as wide); the top level's block spans all
+   data. Each pass's answers are written to the shared work folder, which also cuts
+   the lineage between passes.
 
 The join is an equi-join on cell coordinates, shuffled by cell; Adaptive Query
 Execution splits a crowded cell (skew join) instead of sending it to one task.
@@ -31,9 +33,12 @@ from pyspark.sql import functions as F
 
 from tabsight.session import new_run_dir
 
-GROWTH = 6
+GROWTH = 2
+# levels a query climbs at once when its block held fewer than k rows (cells 8x wider)
+LONELY_STEP = 3
 TARGET_ENTRIES_PER_CELL = 2.0
 MAX_GRID_DIMS = 3
+REFINE_ROUNDS = 3
 
 
 def _feature_names(n: int) -> list:
@@ -62,6 +67,15 @@ def _grid_plan(spark: SparkSession, q: DataFrame, t: DataFrame, dims: int) -> di
     grid = sorted(range(dims), key=lambda i: -spreads[i])[:MAX_GRID_DIMS]
     cells_per_dim = max(1.0, (max(n, 1) / TARGET_ENTRIES_PER_CELL) ** (1.0 / len(grid)))
     base = {i: spreads[i] / cells_per_dim for i in grid}
+    # clustered data crowds some cells: measure the occupancy an average entry sees and
+    # refine the grid a few times (one small aggregation each)
+    for _ in range(REFINE_ROUNDS):
+        cells = t.groupBy(*[F.floor(F.col(names[i]) / F.lit(base[i])) for i in grid]).agg(F.count(F.lit(1)).alias("c"))
+        seen = cells.agg((F.sum(F.col("c") * F.col("c")) / F.sum("c")).alias("o")).collect()[0]["o"] or 0.0
+        if seen <= 2 * TARGET_ENTRIES_PER_CELL:
+            break
+        shrink = (seen / TARGET_ENTRIES_PER_CELL) ** (1.0 / len(grid))
+        base = {i: v / shrink for i, v in base.items()}
     return {"n": n, "grid": grid, "base": base, "ranges": {i: highs[i] - lows[i] for i in grid}}
 
 
@@ -95,45 +109,63 @@ def knn_join(queries: DataFrame, train: DataFrame, key: str, features: list, k:
 
     plan = _grid_plan(spark, pending, entries, d)
     grid, base, ranges = plan["grid"], plan["base"], plan["ranges"]
+    # the first level whose block around any query spans all data
+    cover = 0
+    while not all(base[i] * GROWTH ** cover >= 1.01 * ranges[i] for i in grid):
+        cover += 1
     dist = F.sqrt(reduce(lambda a, b: a + b, [(F.col(f"q{f}") - F.col(f)) * (F.col(f"q{f}") - F.col(f))
                                              for f in names]))
+    qkeys = [f"q{f}" for f in names]
+    offsets = [list(o) for o in itertools.product((-1, 0, 1), repeat=len(grid))]
+    size = {i: F.lit(base[i]) * F.pow(F.lit(float(GROWTH)), F.col("_lvl")) for i in grid}
+    pending = pending.withColumn("_lvl", F.lit(0))
     settled = []
-    level = 0
+    step = 0
     while True:
-        size = {i: base[i] * GROWTH ** level for i in grid}
-        covers = all(size[i] >= 1.01 * ranges[i] for i in grid)
-        cell = {i: F.floor(F.col(names[i]) / F.lit(size[i])) for i in grid}
-        t_cells = entries.select(*[cell[i].alias(f"_c{i}") for i in grid], "_tid", "_tlabel", *names)
-        offsets = [list(o) for o in itertools.product((-1, 0, 1), repeat=len(grid))]
-        q_cells = pending.select(*[F.col(f).alias(f"q{f}") for f in names],
+        levels = sorted(r[0] for r in pending.select("_lvl").distinct().collect())
+        t_cells = reduce(lambda a, b: a.unionByName(b), [
+            entries.select(F.lit(lv).alias("_lvl"), *[F.floor(F.col(names[i]) / F.lit(base[i] * GROWTH ** lv))
+                                                     .alias(f"_c{i}") for i in grid], "_tid", "_tlabel", *names)
+            for lv in levels])
+        q_cells = pending.select(*[F.col(f).alias(f"q{f}") for f in names], "_lvl",
                                  F.explode(F.array(*[F.array(*[F.lit(x) for x in o]) for o in offsets])).alias("_o"))
-        q_cells = q_cells.select("*", *[(F.floor(F.col(f"q{names[i]}") / F.lit(size[i])) + F.col("_o")[j])
-                                        .alias(f"_c{i}") for j, i in enumerate(grid)]).drop("_o")
-        cand = q_cells.join(t_cells, [f"_c{i}" for i in grid]).select(
-            *[f"q{f}" for f in names], "_tid", "_tlabel", dist.alias("distance"))
-        qkeys = [f"q{f}" for f in names]
+        q_cells = q_cells.select("*", *[(F.floor(F.col(f"q{names[i]}") / size[i]) + F.col("_o")[j]).alias(f"_c{i}")
+                                        for j, i in enumerate(grid)]).drop("_o")
+        cand = q_cells.join(t_cells, ["_lvl"] + [f"_c{i}" for i in grid]).select(
+            *qkeys, "_lvl", "_tid", "_tlabel", dist.alias("distance"))
         ranked = cand.withColumn("rank", F.row_number().over(Window.partitionBy(*qkeys).orderBy("distance", "_tid")))
         top = ranked.where(F.col("rank") <= k)
         edge = []
         for i in grid:
-            qv, s = F.col(f"q{names[i]}"), F.lit(size[i])
-            c = F.floor(qv / s)
-            edge += [qv - (c - 1) * s, (c + 2) * s - qv]
-        margin = F.least(*edge) * F.lit(1 - 1e-9) if len(edge) > 1 else edge[0] * F.lit(1 - 1e-9)
-        summary = top.groupBy(*qkeys).agg(F.count(F.lit(1)).alias("_found"), F.max("distance").alias("_kth"))
-        summary = summary.withColumn("_ok", F.lit(covers) | ((F.col("_found") >= k) & (F.col("_kth") < margin)))
-        out = top.join(summary.where("_ok").select(*qkeys), qkeys, "left_semi")
-        out.write.mode("errorifexists").parquet(f"{root}/settled-{level}")
-        settled.append(spark.read.parquet(f"{root}/settled-{level}"))
-        if covers:
-            break
-        ok = summary.where("_ok").select(*[F.col(f"q{f}").alias(f) for f in names])
-        nxt = pending.join(ok, names, "left_anti")
-        nxt.write.mode("errorifexists").parquet(f"{root}/pending-{level + 1}")
-        pending = spark.read.parquet(f"{root}/pending-{level + 1}")
+            qv = F.col(f"q{names[i]}")
+            c = F.floor(qv / size[i])
+            edge += [qv - (c - 1) * size[i], (c + 2) * size[i] - qv]
+        margin = (F.least(*edge) if len(edge) > 1 else edge[0]) * F.lit(1 - 1e-9)
+        summary = top.groupBy(*qkeys, "_lvl").agg(F.count(F.lit(1)).alias("_found"), F.max("distance").alias("_kth"))
+        ok = (F.col("_lvl") >= cover) | ((F.col("_found") >= k) & (F.col("_kth") < margin))
+        # unsettled queries that found k rows know a radius that holds their answer: jump to
+        # the first level whose cells are wider than it; the others grow one level
+        radius = F.col("_kth") * F.lit(1 + 1e-6)
+        jump = F.greatest(*[F.floor(F.log(float(GROWTH), F.greatest(radius / F.lit(base[i]), F.lit(1e-300))))
+                            + 1 for i in grid])
+        nxt_lvl = F.least(F.lit(cover), F.greatest(F.col("_lvl") + 1,
+                                                  F.when(F.col("_found") >= k, jump)
+                                                  .otherwise(F.col("_lvl") + LONELY_STEP)))
+        summary = summary.select(*qkeys, ok.alias("_ok"), nxt_lvl.cast("int").alias("_next"))
+        level_out = top.join(summary, qkeys)
+        level_out.write.mode("errorifexists").parquet(f"{root}/pass-{step}")
+        level_out = spark.read.parquet(f"{root}/pass-{step}")
+        settled.append(level_out.where("_ok").drop("_ok", "_next", "_lvl"))
+        moves = level_out.where(~F.col("_ok")).select(*[F.col(f"q{f}").alias(f) for f in names], "_next").distinct()
+        # queries without a single candidate are absent from the pass output: they grow one level
+        lonely = pending.join(level_out.select(*[F.col(f"q{f}").alias(f) for f in names]).distinct(), names, "left_anti")
+        nxt = moves.select(*names, F.col("_next").alias("_lvl")).unionByName(
+            lonely.select(*names, F.least(F.col("_lvl") + LONELY_STEP, F.lit(cover)).alias("_lvl")))
+        nxt.write.mode("errorifexists").parquet(f"{root}/pending-{step + 1}")
+        pending = spark.read.parquet(f"{root}/pending-{step + 1}")
         if pending.limit(1).count() == 0:
             break
-        level += 1
+        step += 1
 
     answers = reduce(lambda a, b: a.unionByName(b), settled)
     answers = answers.select(*[F.col(f"q{f}").alias(f) for f in names], "rank", "_tid", "_tlabel", "distance")

@@ -22,15 +22,20 @@ def split_hash(key_col, seed) -> F.Column:
 
 
 def exact_split(df: DataFrame, key: str, test_fraction: float | str = 0.3, seed="42",
-                split_col: str = "split") -> DataFrame:
+                split_col: str = "split", work_dir: str | None = None) -> DataFrame:
     """``df`` with ``split`` = 'test' for exactly ``ceil(test_fraction * n)`` rows, else 'train'.
 
     The fraction is taken as the decimal it is written as (0.3 is 3/10), so 10 rows give
-    3 test rows, never 4.
+    3 test rows, never 4. The hashed input is read four times (bucket counts and three
+    parts); with ``work_dir`` it is written there once first, so an expensive input
+    (such as a de-duplication) is computed only once.
     """
     frac = Fraction(str(test_fraction))
     hashed = (df.withColumn("_h", split_hash(F.col(key), seed))
               .withColumn("_b", F.conv(F.substring("_h", 1, PREFIX_HEX_DIGITS), 16, 10).cast("int")))
+    if work_dir:
+        hashed.write.mode("errorifexists").parquet(f"{work_dir}/hashed")
+        hashed = df.sparkSession.read.parquet(f"{work_dir}/hashed")
     counts = hashed.groupBy("_b").agg(F.count(F.lit(1)).alias("_c"))
     running = Window.orderBy("_b").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     total = Window.partitionBy()

@@ -205,18 +205,20 @@ def shop_unit_costs(spark, tables_dir, out_dir=None) -> DataFrame:
     return fit.select("shop_id", "feature", "weight", "rank", "n_rows")
 
 
-def split_bills(spark, tables_dir) -> DataFrame:
+def split_bills(spark, tables_dir, work_dir: str | None = None) -> DataFrame:
     """Used bills with ``split`` 'train' or 'test' (exactly ceil(0.3 n) test bills)."""
-    return exact_split(used_bills(read_bills(spark, tables_dir)), "bill_id", TEST_FRACTION, SPLIT_SEED)
+    return exact_split(used_bills(read_bills(spark, tables_dir)), "bill_id", TEST_FRACTION, SPLIT_SEED,
+                       work_dir=work_dir)
 
 
 def bill_train_test_split(spark, tables_dir, out_dir=None) -> DataFrame:
-    """The reproducible 70/30 split of the used bills, with each bill's label."""
-    return split_bills(spark, tables_dir).select("bill_id", "label", "split")
+    """The reproducible 70/30 split of the used bills, with each bill's label; writes it."""
+    root = run_folder(spark, "bill_split", out_dir)
+    return _split_tables(spark, tables_dir, root).select("bill_id", "label", "split")
 
 
 def _split_tables(spark, tables_dir, root) -> DataFrame:
-    return write_table(split_bills(spark, tables_dir), root + "/split")
+    return write_table(split_bills(spark, tables_dir, work_dir=root), root + "/split")
 
 
 def _neighbours(spark, split: DataFrame, root: str, k: int = K) -> DataFrame:

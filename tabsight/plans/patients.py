@@ -189,7 +189,7 @@ def diagnosis_knn_classify(spark, tables_dir, out_dir=None, k: int = 3) -> DataF
     rows = stats.complete_rows(df, CENTROID_HORMONES).where(F.col("diagnosis").isNotNull())
     rows = rows.select(KEY, *CENTROID_HORMONES, F.col("diagnosis").alias("label"))
     root = run_folder(spark, "diagnosis_knn", out_dir)
-    split = write_table(exact_split(rows, KEY, TEST_FRACTION, SPLIT_SEED), root + "/split")
+    split = write_table(exact_split(rows, KEY, TEST_FRACTION, SPLIT_SEED, work_dir=root), root + "/split")
     test, train = split.where("split = 'test'"), split.where("split = 'train'")
     nb = write_table(knn_join(test, train, KEY, CENTROID_HORMONES, k=k, label="label", work_dir=root),
                      root + "/neighbours")
