@@ -1,0 +1,53 @@
+"""Streams kept as an exactly-once log of distinct rows, and current tables read from it.
+
+Rows stream in any order. A streaming ``dropDuplicates`` on the row's identity keeps
+every repeat out of the log however late it arrives, and Spark's file sink, with its
+metadata log and the query checkpoint, lands every micro-batch exactly once across
+restarts. Nothing is ever evicted, because late rows must never be dropped; on a
+cluster a RocksDB state store keeps that state off the heap.
+
+The current table is a view over the log: per key the greatest row (latest load,
+then the tie-break fields), so a correction replaces its earlier version and a
+summary computed from the current table moves the corrected amounts instead of adding
+them twice. All of it stays inside the JVM: no per-row Python.
+"""
+
+from __future__ import annotations
+
+import os
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import types as T
+
+from tabsight.functions.cleaning import clean_doubles
+from tabsight.operators.dedupe import latest_per_key
+
+
+def stream_source(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+    """A Parquet file stream over a folder, or over a single file through a one-file glob."""
+    if path.endswith(".parquet") and os.path.isfile(path):
+        path = path[:-1] + "[" + path[-1] + "]"
+    return spark.readStream.schema(schema).parquet(path)
+
+
+def run_distinct_log(spark: SparkSession, source: str, identity: list, target: str, checkpoint: str,
+                     schema: T.StructType | None = None) -> DataFrame:
+    """Append every not-yet-seen row of ``source`` to the log at ``target``, then stop.
+
+    ``identity`` names the columns that identify a row (rows equal in them are copies).
+    Restarting with the same ``checkpoint`` resumes where the last run ended, without
+    losing or repeating a row. Returns the log as a batch DataFrame.
+    """
+    if schema is None:
+        schema = spark.read.parquet(source).schema
+    rows = clean_doubles(stream_source(spark, source, schema))
+    query = (rows.dropDuplicates(identity).writeStream.format("parquet").option("path", target)
+             .option("checkpointLocation", checkpoint).outputMode("append")
+             .trigger(availableNow=True).start())
+    query.awaitTermination()
+    return spark.read.schema(rows.schema).parquet(target)
+
+
+def current_from_log(log: DataFrame, key: list, order: list) -> DataFrame:
+    """The current table: per key the greatest row of the log by ``order`` (NULL lowest)."""
+    return latest_per_key(log, key, order)
