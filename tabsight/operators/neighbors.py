@@ -65,8 +65,14 @@ def _grid_plan(spark: SparkSession, q: DataFrame, t: DataFrame, dims: int) -> di
         lows.append(lo)
         highs.append(hi)
     grid = sorted(range(dims), key=lambda i: -spreads[i])[:MAX_GRID_DIMS]
-    cells_per_dim = max(1.0, (max(n, 1) / TARGET_ENTRIES_PER_CELL) ** (1.0 / len(grid)))
-    base = {i: spreads[i] / cells_per_dim for i in grid}
+    # cubic cells: the distance is isotropic, and the proven radius of a block is limited by
+    # its narrowest side, so every gridded dimension gets the same cell width
+    cells = max(1.0, max(n, 1) / TARGET_ENTRIES_PER_CELL)
+    volume = 1.0
+    for i in grid:
+        volume *= spreads[i]
+    width = (volume / cells) ** (1.0 / len(grid))
+    base = {i: width for i in grid}
     # clustered data crowds some cells: measure the occupancy an average entry sees and
     # refine the grid a few times (one small aggregation each)
     for _ in range(REFINE_ROUNDS):
