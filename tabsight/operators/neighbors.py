@@ -74,14 +74,21 @@ def _grid_plan(spark: SparkSession, q: DataFrame, t: DataFrame, dims: int) -> di
     width = (volume / cells) ** (1.0 / len(grid))
     base = {i: width for i in grid}
     # clustered data crowds some cells: measure the occupancy an average entry sees and
-    # refine the grid a few times (one small aggregation each)
+    # refine the grid while that helps (values on a lattice stop improving below its step)
+    def occupancy(width):
+        cells = t.groupBy(*[F.floor(F.col(names[i]) / F.lit(width)) for i in grid]).agg(F.count(F.lit(1)).alias("c"))
+        return cells.agg((F.sum(F.col("c") * F.col("c")) / F.sum("c")).alias("o")).collect()[0]["o"] or 0.0
+
+    seen = occupancy(width)
     for _ in range(REFINE_ROUNDS):
-        cells = t.groupBy(*[F.floor(F.col(names[i]) / F.lit(base[i])) for i in grid]).agg(F.count(F.lit(1)).alias("c"))
-        seen = cells.agg((F.sum(F.col("c") * F.col("c")) / F.sum("c")).alias("o")).collect()[0]["o"] or 0.0
         if seen <= 2 * TARGET_ENTRIES_PER_CELL:
             break
-        shrink = (seen / TARGET_ENTRIES_PER_CELL) ** (1.0 / len(grid))
-        base = {i: v / shrink for i, v in base.items()}
+        finer = width / (seen / TARGET_ENTRIES_PER_CELL) ** (1.0 / len(grid))
+        now = occupancy(finer)
+        if now > 0.7 * seen:
+            break
+        width, seen = finer, now
+    base = {i: width for i in grid}
     return {"n": n, "grid": grid, "base": base, "ranges": {i: highs[i] - lows[i] for i in grid}}
 
 
@@ -189,3 +196,31 @@ def majority_vote(neighbours: DataFrame, query_key: str, label: str = "neighbour
     best = votes.groupBy(query_key).agg(F.min(F.struct((-F.col("_v")).alias("v"), F.col(label).alias("l"))).alias("_b"))
     return best.select(query_key, F.col("_b.l").alias(out))
 
+
+
+
+def k_sweep_accuracy(neighbours: DataFrame, truth: DataFrame, query_key: str, max_k: int,
+                     label: str = "neighbour_label", actual: str = "actual") -> DataFrame:
+    """Accuracy of the majority vote for every k = 1..max_k, from one neighbour ranking.
+
+    ``neighbours`` holds each query's first ``max_k`` neighbours with ``rank``. Votes only
+    grow with k, so the winner at k is the running minimum of (-votes so far, label)
+    over ranks <= k: the label that reached the top count, ties to the smallest label.
+    One window pass per query, no k x label grid. When the training set is smaller than
+    ``max_k``, larger k vote over all neighbours, as the classifier does.
+    """
+    spark = neighbours.sparkSession
+    nb = neighbours.select(query_key, F.col("rank").cast("int").alias("rank"), F.col(label).alias("_l"))
+    votes = nb.withColumn("_v", F.count(F.lit(1)).over(
+        Window.partitionBy(query_key, "_l").orderBy("rank").rowsBetween(Window.unboundedPreceding, 0)))
+    winner = votes.withColumn("_w", F.min(F.struct((-F.col("_v")).alias("v"), F.col("_l").alias("l"))).over(
+        Window.partitionBy(query_key).orderBy("rank").rowsBetween(Window.unboundedPreceding, 0)))
+    judged = winner.join(truth.select(query_key, actual), query_key)
+    per_rank = judged.groupBy("rank").agg(F.count(F.lit(1)).alias("_n"),
+                                         F.count_if(F.col("_w.l") == F.col(actual)).alias("_ok"))
+    n_test = truth.agg(F.count(F.lit(1)).alias("_t"))
+    ks = spark.range(1, max_k + 1).select(F.col("id").cast("int").alias("k"))
+    last = per_rank.agg(F.max("rank").alias("_last"))
+    filled = ks.crossJoin(last).withColumn("rank", F.least(F.col("k"), F.col("_last")))  # max_k rows
+    out = filled.join(per_rank, "rank").crossJoin(n_test)
+    return out.select("k", F.try_divide(F.col("_ok").cast("double"), F.col("_t").cast("double")).alias("accuracy"))

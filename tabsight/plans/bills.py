@@ -19,7 +19,7 @@ from tabsight.operators import evaluate, stats
 from tabsight.operators.counting import pair_sum_count
 from tabsight.operators.dedupe import latest_per_key
 from tabsight.operators.linalg import least_squares, matrix_rank
-from tabsight.operators.neighbors import knn_join, majority_vote
+from tabsight.operators.neighbors import k_sweep_accuracy, knn_join, majority_vote
 from tabsight.operators.quantiles import approx_quantiles
 from tabsight.operators.sampling import exact_split
 from tabsight.operators.sequence import rows_at
@@ -263,3 +263,16 @@ def bill_knn_evaluation(spark, tables_dir, out_dir=None) -> DataFrame:
     split = _split_tables(spark, tables_dir, root)
     preds = write_table(_predictions(split, _neighbours(spark, split, root)), root + "/predictions")
     return write_table(evaluate.binary_metrics(preds, "RICH"), root + "/metrics")
+
+
+def bill_knn_accuracy_by_k(spark, tables_dir, out_dir=None, max_k: int = 25) -> DataFrame:
+    """Test accuracy of the nearest-neighbour classifier for every k from 1 to ``max_k``.
+
+    One exact neighbour search at ``max_k`` serves every k: the vote at k only looks at
+    the first k neighbours, so the winners come from running vote counts.
+    """
+    root = run_folder(spark, "bill_knn_by_k", out_dir)
+    split = _split_tables(spark, tables_dir, root)
+    nb = _neighbours(spark, split, root, k=max_k)
+    truth = split.where(F.col("split") == "test").select("bill_id", F.col("label").alias("actual"))
+    return k_sweep_accuracy(nb, truth, "bill_id", max_k)
