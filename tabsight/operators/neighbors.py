@@ -41,6 +41,10 @@ MAX_GRID_DIMS = 3
 REFINE_ROUNDS = 3
 
 
+def _greatest(*cols):
+    return cols[0] if len(cols) == 1 else F.greatest(*cols)
+
+
 def _feature_names(n: int) -> list:
     return [f"_f{i}" for i in range(n)]
 
@@ -153,13 +157,13 @@ def knn_join(queries: DataFrame, train: DataFrame, key: str, features: list, k:
             qv = F.col(f"q{names[i]}")
             c = F.floor(qv / size[i])
             edge += [qv - (c - 1) * size[i], (c + 2) * size[i] - qv]
-        margin = (F.least(*edge) if len(edge) > 1 else edge[0]) * F.lit(1 - 1e-9)
+        margin = F.least(*edge) * F.lit(1 - 1e-9)
         summary = top.groupBy(*qkeys, "_lvl").agg(F.count(F.lit(1)).alias("_found"), F.max("distance").alias("_kth"))
         ok = (F.col("_lvl") >= cover) | ((F.col("_found") >= k) & (F.col("_kth") < margin))
         # unsettled queries that found k rows know a radius that holds their answer: jump to
         # the first level whose cells are wider than it; the others grow one level
         radius = F.col("_kth") * F.lit(1 + 1e-6)
-        jump = F.greatest(*[F.floor(F.log(float(GROWTH), F.greatest(radius / F.lit(base[i]), F.lit(1e-300))))
+        jump = _greatest(*[F.floor(F.log(float(GROWTH), F.greatest(radius / F.lit(base[i]), F.lit(1e-300))))
                             + 1 for i in grid])
         nxt_lvl = F.least(F.lit(cover), F.greatest(F.col("_lvl") + 1,
                                                   F.when(F.col("_found") >= k, jump)
