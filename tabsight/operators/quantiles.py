@@ -44,3 +44,80 @@ def approx_quantiles(c, probs, tolerance: float = 0.001) -> Column:
 def target_rank(p: float, m: int) -> int:
     """1-based rank ``ceil(p * m)`` that an approximate quantile aims at."""
     return max(1, math.ceil(p * m))
+
+
+def _value(c: str):
+    from tabsight.operators.reshape import qcol
+
+    col = qcol(c)
+    return F.when(~F.isnan(col), col.cast("double"))
+
+
+def exact_quantile_table(df, cols: list, probs: list, accuracy: int = 100_000):
+    """Exact interpolated quantiles of many columns without holding a column in one task.
+
+    Two passes. The first counts each column and brackets every needed rank between two
+    approximate quantiles (rank error at most m / accuracy). The second counts the
+    values below each bracket and ships only the values inside it (about
+    ``6 m / accuracy`` per quantile), which are ranked per (column, quantile) to pick the
+    exact neighbours of position ``p (m - 1)``. Columns with at most ``accuracy`` values
+    are bracketed by their whole range. Returns (column_name, n_values, q) with ``q``
+    the array of quantiles in ``probs`` order (NULL for an empty column).
+    """
+    from pyspark.sql import Window
+
+    spark = df.sparkSession
+    eps = 3.0 / accuracy
+    probe = sorted({min(1.0, max(0.0, p + d)) for p in probs for d in (-eps, eps)})
+    first = df.agg(*[F.count(_value(c)).alias(f"n{i}") for i, c in enumerate(cols)],
+                   *[F.percentile_approx(_value(c), probe, accuracy).alias(f"a{i}") for i, c in enumerate(cols)]
+                   ).collect()[0]
+    brackets = []  # (column index, prob index, lo, hi, target ranks)
+    for i, _ in enumerate(cols):
+        m = first[f"n{i}"]
+        approx = dict(zip(probe, first[f"a{i}"] or []))
+        for j, p in enumerate(probs):
+            if m == 0:
+                continue
+            pos = p * (m - 1)
+            ranks = (math.floor(pos), math.ceil(pos))
+            if m <= accuracy:
+                lo, hi = float("-inf"), float("inf")
+            else:
+                lo = approx[min(1.0, max(0.0, p - eps))]
+                hi = approx[min(1.0, max(0.0, p + eps))]
+            brackets.append((i, j, lo, hi, ranks, pos))
+    if not brackets:
+        rows = [(c, first[f"n{i}"], None) for i, c in enumerate(cols)]
+        return spark.createDataFrame(rows, "column_name string, n_values long, q array<double>")
+    # pass 2: values below each bracket, and the values inside it
+    below = df.agg(*[F.count_if(_value(cols[i]) < F.lit(lo)).alias(f"b{k}")
+                     for k, (i, j, lo, hi, _, _) in enumerate(brackets)]).collect()[0]
+    inside = df.select(F.inline(F.array(*[
+        F.struct(F.lit(k).alias("k"), _value(cols[i]).alias("x"))
+        for k, (i, j, lo, hi, _, _) in enumerate(brackets)])))
+    inside = inside.join(F.broadcast(spark.createDataFrame(
+        [(k, lo, hi) for k, (_, _, lo, hi, _, _) in enumerate(brackets)], "k int, lo double, hi double")), "k")
+    inside = inside.where((F.col("x") >= F.col("lo")) & (F.col("x") <= F.col("hi")))
+    counts = inside.groupBy("k", "x").agg(F.count(F.lit(1)).alias("c"))
+    w = Window.partitionBy("k").orderBy("x").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    ranked = counts.withColumn("upto", F.sum("c").over(w))
+    wanted = []
+    for k, (_, _, _, _, ranks, _) in enumerate(brackets):
+        base = below[f"b{k}"]
+        for r in ranks:
+            wanted.append((k, r, r - base))
+    want = spark.createDataFrame(wanted, "k int, rank long, local long")
+    # the value at 0-based local rank t is the first x whose running count exceeds t
+    hits = (ranked.join(F.broadcast(want), "k").where(F.col("upto") > F.col("local"))
+            .groupBy("k", "rank").agg(F.min("x").alias("v"), F.min("local").alias("local")))
+    found = {(r["k"], r["rank"]): r["v"] for r in hits.where(F.col("local") >= 0).collect()}
+    per_col = {}
+    for k, (i, j, lo, hi, ranks, pos) in enumerate(brackets):
+        a, b = (found.get((k, r)) for r in ranks)
+        if a is None or b is None:
+            raise RuntimeError(f"quantile bracket missed its rank for column {cols[i]}")
+        per_col.setdefault(i, {})[j] = a + (pos - math.floor(pos)) * (b - a)
+    rows = [(c, first[f"n{i}"], [per_col[i][j] for j in range(len(probs))] if i in per_col else None)
+            for i, c in enumerate(cols)]
+    return spark.createDataFrame(rows, "column_name string, n_values long, q array<double>")
