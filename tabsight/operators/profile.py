@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tabsight.operators.quantiles import approx_quantiles, exact_quantiles
+from tabsight.operators.quantiles import approx_quantiles, exact_quantile_table
 from tabsight.operators.reshape import qcol, stat_name, to_long
 
 NUMERIC_TYPES = (T.ByteType, T.ShortType, T.IntegerType, T.LongType, T.FloatType, T.DoubleType, T.DecimalType)
@@ -70,19 +70,15 @@ def null_counts(df: DataFrame) -> DataFrame:
     return out.select("column_name", "n_missing", "n_rows")
 
 
-def _quantile_aggs(cols: list, probs: list, exact: bool, tolerance: float) -> list:
-    aggs = []
-    for c in cols:
-        q = exact_quantiles(_x(c), probs) if exact else approx_quantiles(_x(c), probs, tolerance)
-        aggs.append(F.count(_x(c)).alias(stat_name(c, "n")))
-        aggs.append(q.alias(stat_name(c, "q")))
-    return aggs
-
-
 def quantile_table(df: DataFrame, cols: list, probs: list, exact: bool = True, tolerance: float = 0.001) -> DataFrame:
     """One row per column: n_values and the quantiles ``q0..`` at ``probs`` (NULL when empty)."""
-    wide = df.agg(*_quantile_aggs(cols, probs, exact, tolerance))
-    long = to_long(wide, [], cols, {"n_values": "n", "_q": "q"})
+    if exact:
+        long = exact_quantile_table(df, cols, probs).withColumnRenamed("q", "_q")
+    else:
+        aggs = []
+        for c in cols:
+            aggs += [F.count(_x(c)).alias(stat_name(c, "n")), approx_quantiles(_x(c), probs, tolerance).alias(stat_name(c, "q"))]
+        long = to_long(df.agg(*aggs), [], cols, {"n_values": "n", "_q": "q"})
     return long.select("column_name", "n_values", *[F.col("_q")[i].alias(f"q{i}") for i in range(len(probs))])
 
 
@@ -153,9 +149,10 @@ def describe_numeric(df: DataFrame, cols: list) -> DataFrame:
         x = _x(c)
         aggs += [F.count(x).alias(stat_name(c, "count")), F.avg(x).alias(stat_name(c, "mean")),
                  F.stddev_samp(x).alias(stat_name(c, "std")), F.min(x).alias(stat_name(c, "min")),
-                 exact_quantiles(x, [0.25, 0.5, 0.75]).alias(stat_name(c, "q")), F.max(x).alias(stat_name(c, "max"))]
-    long = to_long(df.agg(*aggs), [], cols,
-                   {"count": "count", "mean": "mean", "std": "std", "min": "min", "_q": "q", "max": "max"})
+                 F.max(x).alias(stat_name(c, "max"))]
+    long = to_long(df.agg(*aggs), [], cols, {"count": "count", "mean": "mean", "std": "std", "min": "min", "max": "max"})
+    q = exact_quantile_table(df, cols, [0.25, 0.5, 0.75]).select("column_name", F.col("q").alias("_q"))
+    long = long.join(q, "column_name")
     return long.select("column_name", "count", "mean", "std", "min", F.col("_q")[0].alias("q25"),
                        F.col("_q")[1].alias("q50"), F.col("_q")[2].alias("q75"), "max")
 
@@ -163,8 +160,9 @@ def describe_numeric(df: DataFrame, cols: list) -> DataFrame:
 def profile_table(df: DataFrame, factor: float = 1.5) -> DataFrame:
     """One row per column: type, kind, one-hot hint, missing count, range, moments, quartiles, outliers.
 
-    Two passes over the data: one wide aggregation for every statistic, then the
-    outlier count against broadcast fences.
+    One wide aggregation for the moments and ranges, the exact quartiles (counting
+    passes and a bounded ranking, see ``exact_quantile_table``), then the outlier
+    count against broadcast fences.
     """
     nums = numeric_columns(df)
     missing = null_counts(df).select("column_name", "n_missing")
@@ -172,13 +170,13 @@ def profile_table(df: DataFrame, factor: float = 1.5) -> DataFrame:
     for c in nums:
         x = _x(c)
         aggs += [F.min(x).alias(stat_name(c, "min")), F.max(x).alias(stat_name(c, "max")),
-                 F.avg(x).alias(stat_name(c, "mean")), F.var_pop(x).alias(stat_name(c, "var")),
-                 exact_quantiles(x, [0.25, 0.75]).alias(stat_name(c, "q"))]
+                 F.avg(x).alias(stat_name(c, "mean")), F.var_pop(x).alias(stat_name(c, "var"))]
     schema = schema_profile(df).select("position", "column_name", "spark_type", "kind", "encoding")
     out = schema.join(missing, "column_name")
     if nums:
-        num = to_long(df.agg(*aggs), [], nums, {"min": "min", "max": "max", "mean": "mean", "variance": "var",
-                                                  "_q": "q"})
+        num = to_long(df.agg(*aggs), [], nums, {"min": "min", "max": "max", "mean": "mean", "variance": "var"})
+        num = num.join(exact_quantile_table(df, nums, [0.25, 0.75]).select("column_name", F.col("q").alias("_q")),
+                       "column_name")
         num = num.select("column_name", "min", "max", "mean", "variance", F.col("_q")[0].alias("q1"),
                          F.col("_q")[1].alias("q3"))
         outl = count_outside(df, iqr_fences(num.select("column_name", "q1", "q3"), factor), nums)

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from tabsight.functions.cleaning import all_present
 from tabsight.operators.joins import join_null_safe
-from tabsight.operators.quantiles import exact_quantiles
+from tabsight.operators.quantiles import exact_quantile_table
 from tabsight.operators.reshape import qcol, stat_name, to_long
 
 
@@ -152,8 +152,9 @@ def central_tendency(df: DataFrame, col: str, by: list, order_key: str) -> DataF
     """
     by = list(by)
     vals = df.select(*by, _x(col).alias("_x"), F.col(order_key).alias("_k")).where(F.col("_x").isNotNull())
-    stats = vals.groupBy(*by).agg(F.count("_x").alias("n_values"), F.avg("_x").alias("mean"),
-                                  exact_quantiles("_x", [0.5])[0].alias("median"))
+    stats = vals.groupBy(*by).agg(F.count("_x").alias("n_values"), F.avg("_x").alias("mean"))
+    medians = exact_quantile_table(vals, ["_x"], [0.5], by=by).select(*by, F.col("q")[0].alias("median"))
+    stats = join_null_safe(stats, medians, by)
     per_value = vals.groupBy(*by, "_x").agg(F.count(F.lit(1)).alias("_c"), F.min("_k").alias("_first"))
     modes = per_value.groupBy(*by).agg(
         F.min(F.struct((-F.col("_c")).alias("c"), F.col("_first").alias("f"), F.col("_x").alias("x"))).alias("_m"))

@@ -15,6 +15,7 @@ from tabsight.operators import clean, evaluate, profile, stats
 from tabsight.operators.counting import pair_sum_count, top_letter, top_letter_by_group
 from tabsight.operators.linalg import least_squares, matrix_power, matrix_power_sweep, matrix_rank
 from tabsight.operators.neighbors import k_sweep_accuracy, knn_join, majority_vote
+from tabsight.operators.quantiles import exact_quantile_table
 from tabsight.operators.sampling import exact_split
 from tabsight.operators.sequence import with_successor
 
@@ -280,3 +281,42 @@ def test_matrix_power_overflow_raises(spark):
     cells = spark.createDataFrame([(1, 1, 0, 0, big)], "matrix_id long, size long, row_idx long, col_idx long, value long")
     with pytest.raises(Exception):
         matrix_power(cells, 2).collect()
+
+
+def _numpy_quantiles(values, probs):
+    v = np.array([x for x in values if x is not None and not math.isnan(x)], dtype=float)
+    return None if len(v) == 0 else [float(np.quantile(v, p)) for p in probs]
+
+
+@pytest.mark.parametrize("accuracy,max_inside", [(100_000, 2_000_000), (100, 40)])
+def test_exact_quantile_table_matches_numpy(spark, tmp_path, accuracy, max_inside):
+    # groups: a hot one with heavy ties, a NULL key, a tiny one; y is empty in group 'c'
+    rng = np.random.default_rng(7)
+    rows = []
+    for i in range(6000):
+        g = "a" if i % 3 else ("b" if i % 2 else None)
+        x = float(rng.integers(0, 40)) if i % 5 else float(rng.normal())
+        y = NAN if i % 11 == 0 else (None if i % 13 == 0 else float(rng.exponential()))
+        rows.append((g, x, y))
+    rows += [("c", 1.0, None), ("c", 4.0, NAN)]
+    df = spark.createDataFrame(rows, "g string, x double, y double")
+    probs = [0.0, 0.1, 0.25, 0.5, 0.75, 0.999, 1.0]
+    got = {(r["g"], r["column_name"]): r for r in exact_quantile_table(
+        df, ["x", "y"], probs, by=["g"], work_dir=str(tmp_path), accuracy=accuracy, max_inside=max_inside).collect()}
+    assert len(got) == 8
+    for g in ["a", "b", None, "c"]:
+        for c, i in [("x", 1), ("y", 2)]:
+            vals = [r[i] for r in rows if r[0] == g]
+            want = _numpy_quantiles(vals, probs)
+            row = got[(g, c)]
+            assert row["n_values"] == sum(1 for v in vals if v is not None and not math.isnan(v))
+            if want is None:
+                assert row["q"] is None
+            else:
+                assert row["q"] == pytest.approx(want, rel=1e-12, abs=1e-12)
+
+
+def test_mode_values_ties_go_to_smallest(spark):
+    df = spark.createDataFrame([("b", 2), ("a", 2), ("b", 1), ("a", 1), (None, None), (None, 3)], "s string, n int")
+    row = clean.mode_values(df, ["s", "n"]).collect()[0]
+    assert (row["s"], row["n"]) == ("a", 1)
