@@ -4,7 +4,8 @@ Every row gets the hash ``md5('<seed>:' || key)`` (lower-case hex). The test set
 the ``ceil(fraction * n)`` rows with the smallest hashes, ties by key. Instead of
 sorting the table, rows are counted per 16-bit hash prefix (65,536 buckets, a
 constant-size table whatever n is); the running count locates the one bucket that
-holds the cut, and only that bucket's rows are ranked.
+holds the cut. That bucket is counted again by the next 16 bits, and only the rows
+of the one sub-bucket holding the cut (about n / 2^32 rows) are ranked.
 """
 
 from __future__ import annotations
@@ -26,30 +27,51 @@ def exact_split(df: DataFrame, key: str, test_fraction: float | str = 0.3, seed=
     """``df`` with ``split`` = 'test' for exactly ``ceil(test_fraction * n)`` rows, else 'train'.
 
     The fraction is taken as the decimal it is written as (0.3 is 3/10), so 10 rows give
-    3 test rows, never 4. The hashed input is read four times (bucket counts and three
-    parts); with ``work_dir`` it is written there once first, so an expensive input
+    3 test rows, never 4. The hashed input is read five times (bucket counts, the cut bucket's
+    counts and three parts); with ``work_dir`` it is written there once first, so an expensive input
     (such as a de-duplication) is computed only once.
     """
     frac = Fraction(str(test_fraction))
     hashed = (df.withColumn("_h", split_hash(F.col(key), seed))
-              .withColumn("_b", F.conv(F.substring("_h", 1, PREFIX_HEX_DIGITS), 16, 10).cast("int")))
+              .withColumn("_b", _prefix(0)))
     if work_dir:
         hashed.write.mode("errorifexists").parquet(f"{work_dir}/hashed")
         hashed = df.sparkSession.read.parquet(f"{work_dir}/hashed")
-    counts = hashed.groupBy("_b").agg(F.count(F.lit(1)).alias("_c"))
-    running = Window.orderBy("_b").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    total = Window.partitionBy()
-    cum = (counts.withColumn("_cum", F.sum("_c").over(running))
-           .withColumn("_n", F.sum("_c").over(total))
-           .withColumn("_t", F.expr(f"(_n * {frac.numerator} + {frac.denominator - 1}) div {frac.denominator}")))
-    cut = (cum.where(F.col("_cum") >= F.col("_t"))
-           .agg(F.min(F.struct("_b", (F.col("_t") - (F.col("_cum") - F.col("_c"))).alias("need"))).alias("_cut"))
-           .select(F.col("_cut._b").alias("_cut_b"), F.col("_cut.need").alias("_need")))
-    joined = hashed.crossJoin(F.broadcast(cut))  # one row: the boundary bucket and how many of it are test
-    below = joined.where(F.col("_b") < F.col("_cut_b")).withColumn(split_col, F.lit("test"))
-    above = joined.where(F.col("_b") > F.col("_cut_b")).withColumn(split_col, F.lit("train"))
-    inside = joined.where(F.col("_b") == F.col("_cut_b"))
+    n_test = F.expr(f"(_n * {frac.numerator} + {frac.denominator - 1}) div {frac.denominator}")
+    cut1 = _cut(hashed.groupBy("_b").agg(F.count(F.lit(1)).alias("_c")), n_test)
+    # one row: the boundary bucket and how many of its rows are test rows
+    level1 = hashed.crossJoin(F.broadcast(cut1.select(F.col("_cut").alias("_cut1"), F.col("_need").alias("_need1"))))
+    in_bucket = level1.where(F.col("_b") == F.col("_cut1")).withColumn("_b2", _prefix(PREFIX_HEX_DIGITS))
+    cut2 = _cut(in_bucket.groupBy(F.col("_b2").alias("_b"), "_need1").agg(F.count(F.lit(1)).alias("_c")),
+                F.col("_need1"))
+    joined = level1.crossJoin(F.broadcast(cut2.select(F.col("_cut").alias("_cut2"), F.col("_need").alias("_need2"))))
+    b2 = _prefix(PREFIX_HEX_DIGITS)
+    first_part = (F.col("_b") < F.col("_cut1")) | ((F.col("_b") == F.col("_cut1")) & (b2 < F.col("_cut2")))
+    last_part = (F.col("_b") > F.col("_cut1")) | ((F.col("_b") == F.col("_cut1")) & (b2 > F.col("_cut2")))
+    below = joined.where(first_part).withColumn(split_col, F.lit("test"))
+    above = joined.where(last_part).withColumn(split_col, F.lit("train"))
+    inside = joined.where((F.col("_b") == F.col("_cut1")) & (b2 == F.col("_cut2")))
     rank = F.row_number().over(Window.partitionBy("_b").orderBy("_h", key))
-    inside = inside.withColumn(split_col, F.when(rank <= F.col("_need"), F.lit("test")).otherwise(F.lit("train")))
+    inside = inside.withColumn(split_col, F.when(rank <= F.col("_need2"), F.lit("test")).otherwise(F.lit("train")))
     out_cols = df.columns + [split_col]
     return below.select(*out_cols).unionByName(above.select(*out_cols)).unionByName(inside.select(*out_cols))
+
+
+def _prefix(skip: int) -> F.Column:
+    """The 16 bits of the hash after its first ``skip`` hex digits, as an int."""
+    return F.conv(F.substring("_h", skip + 1, PREFIX_HEX_DIGITS), 16, 10).cast("int")
+
+
+def _cut(counts: DataFrame, target: F.Column) -> DataFrame:
+    """From per-bucket counts ``_c`` (at most 65,536 rows), the bucket holding rank ``target``.
+
+    ``target`` may use ``_n``, the total count. Returns one row: ``_cut`` (the bucket)
+    and ``_need`` (how many of its rows fall before the cut); none when no rows.
+    """
+    running = Window.orderBy("_b").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    cum = (counts.withColumn("_cum", F.sum("_c").over(running))
+           .withColumn("_n", F.sum("_c").over(Window.partitionBy()))
+           .withColumn("_t", target))
+    best = cum.where(F.col("_cum") >= F.col("_t")).agg(
+        F.min(F.struct("_b", (F.col("_t") - (F.col("_cum") - F.col("_c"))).alias("need"))).alias("_m"))
+    return best.select(F.col("_m._b").alias("_cut"), F.col("_m.need").alias("_need"))

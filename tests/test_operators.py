@@ -167,6 +167,18 @@ def test_split_sizes_are_exact(spark):
     assert [r["split"] for r in ordered] == ["test"] * 1500 + ["train"] * 3500
 
 
+def test_split_cut_inside_crowded_buckets_matches_sorting(spark):
+    import hashlib
+
+    # 300,000 keys put several rows in every 16-bit bucket, so the cut needs the second level
+    n = 300_000
+    out = exact_split(spark.range(n).withColumnRenamed("id", "key"), "key", "0.3", "42")
+    test_keys = {r[0] for r in out.where("split = 'test'").select("key").collect()}
+    ordered = sorted((hashlib.md5(f"42:{k}".encode()).hexdigest(), k) for k in range(n))
+    assert test_keys == {k for _, k in ordered[:90_000]}
+    assert out.count() == n
+
+
 def test_knn_matches_brute_force_with_ties_and_outliers(spark):
     rng = np.random.default_rng(3)
     pts = np.round(rng.normal(size=(400, 3)) * [3, 1, 2], 0)
