@@ -38,21 +38,22 @@ def exact_split(df: DataFrame, key: str, test_fraction: float | str = 0.3, seed=
         hashed.write.mode("errorifexists").parquet(f"{work_dir}/hashed")
         hashed = df.sparkSession.read.parquet(f"{work_dir}/hashed")
     n_test = F.expr(f"(_n * {frac.numerator} + {frac.denominator - 1}) div {frac.denominator}")
-    cut1 = _cut(hashed.groupBy("_b").agg(F.count(F.lit(1)).alias("_c")), n_test)
-    # one row: the boundary bucket and how many of its rows are test rows
-    level1 = hashed.crossJoin(F.broadcast(cut1.select(F.col("_cut").alias("_cut1"), F.col("_need").alias("_need1"))))
-    in_bucket = level1.where(F.col("_b") == F.col("_cut1")).withColumn("_b2", _prefix(PREFIX_HEX_DIGITS))
-    cut2 = _cut(in_bucket.groupBy(F.col("_b2").alias("_b"), "_need1").agg(F.count(F.lit(1)).alias("_c")),
-                F.col("_need1"))
-    joined = level1.crossJoin(F.broadcast(cut2.select(F.col("_cut").alias("_cut2"), F.col("_need").alias("_need2"))))
+    # each cut is one row (the boundary bucket and how many of its rows are test rows)
+    cut1 = _cut(hashed.groupBy("_b").agg(F.count(F.lit(1)).alias("_c")), n_test).collect()
+    if not cut1:
+        return hashed.select(*df.columns, F.lit("test").alias(split_col))  # no rows
+    b1, need1 = cut1[0]["_cut"], cut1[0]["_need"]
     b2 = _prefix(PREFIX_HEX_DIGITS)
-    first_part = (F.col("_b") < F.col("_cut1")) | ((F.col("_b") == F.col("_cut1")) & (b2 < F.col("_cut2")))
-    last_part = (F.col("_b") > F.col("_cut1")) | ((F.col("_b") == F.col("_cut1")) & (b2 > F.col("_cut2")))
-    below = joined.where(first_part).withColumn(split_col, F.lit("test"))
-    above = joined.where(last_part).withColumn(split_col, F.lit("train"))
-    inside = joined.where((F.col("_b") == F.col("_cut1")) & (b2 == F.col("_cut2")))
+    in_bucket = hashed.where(F.col("_b") == b1)
+    cut2 = _cut(in_bucket.groupBy(b2.alias("_b")).agg(F.count(F.lit(1)).alias("_c")), F.lit(need1)).collect()[0]
+    c2, need2 = cut2["_cut"], cut2["_need"]
+    first_part = (F.col("_b") < b1) | ((F.col("_b") == b1) & (b2 < c2))
+    last_part = (F.col("_b") > b1) | ((F.col("_b") == b1) & (b2 > c2))
+    below = hashed.where(first_part).withColumn(split_col, F.lit("test"))
+    above = hashed.where(last_part).withColumn(split_col, F.lit("train"))
+    inside = hashed.where((F.col("_b") == b1) & (b2 == c2))
     rank = F.row_number().over(Window.partitionBy("_b").orderBy("_h", key))
-    inside = inside.withColumn(split_col, F.when(rank <= F.col("_need2"), F.lit("test")).otherwise(F.lit("train")))
+    inside = inside.withColumn(split_col, F.when(rank <= need2, F.lit("test")).otherwise(F.lit("train")))
     out_cols = df.columns + [split_col]
     return below.select(*out_cols).unionByName(above.select(*out_cols)).unionByName(inside.select(*out_cols))
 
@@ -66,7 +67,8 @@ def _cut(counts: DataFrame, target: F.Column) -> DataFrame:
     """From per-bucket counts ``_c`` (at most 65,536 rows), the bucket holding rank ``target``.
 
     ``target`` may use ``_n``, the total count. Returns one row: ``_cut`` (the bucket)
-    and ``_need`` (how many of its rows fall before the cut); none when no rows.
+    and ``_need`` (how many of its rows fall before the cut); none when there are no
+    rows. The counts table is bounded, so its window runs in one task.
     """
     running = Window.orderBy("_b").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     cum = (counts.withColumn("_cum", F.sum("_c").over(running))
