@@ -13,7 +13,9 @@ ever sorting a column or a group in one task:
 3. Only the values inside the brackets (a bounded number per bracket) are counted per
    distinct value and ranked, which picks the exact neighbours of ``p * (m - 1)``.
 
-Small groups skip the summaries: their bracket is their whole range. The bracket
+Small groups need no summaries: their bracket is their whole range, and when every
+group is small one ``percentile`` aggregation (at most ``accuracy`` values held per
+group) gives the same numbers. The bracket
 tables are written to the shared work folder between passes, so each pass reads the
 data once and the lineage stays short.
 
@@ -143,6 +145,12 @@ def exact_quantile_table(df: DataFrame, cols: list, probs: list, by: list | tupl
     probe = sorted({min(1.0, max(0.0, p + d)) for p in probs for d in (-eps, eps)})
     first = _write(values.groupBy(*keys).agg(
         F.count("_x").alias("_m"), F.percentile_approx("_x", probe, accuracy).alias("_a")), f"{root}/summary")
+    names = F.array(*[F.lit(c) for c in cols])
+    if first.where(F.col("_m") > accuracy).limit(1).count() == 0:
+        # every group is small: Spark's percentile holds at most `accuracy` values per group
+        out = values.groupBy(*keys).agg(F.count("_x").alias("_m"), exact_quantiles("_x", probs).alias("_qs"))
+        return out.select(*by, F.element_at(names, F.col("_ci") + 1).alias("column_name"),
+                          F.col("_m").alias("n_values"), F.when(F.col("_m") > 0, F.col("_qs")).alias("q"))
     small = F.col("_m") <= F.lit(accuracy)
     per_prob = []
     for j, p in enumerate(probs):
@@ -199,7 +207,6 @@ def exact_quantile_table(df: DataFrame, cols: list, probs: list, by: list | tupl
     picked = picked.select(*keys, "_j", (F.col("_v0") + F.col("_frac") * (F.col("_v1") - F.col("_v0"))).alias("_q"))
     per_col = picked.groupBy(*keys).agg(F.map_from_entries(F.collect_list(F.struct("_j", "_q"))).alias("_qs"))
     out = join_null_safe(first.select(*keys, "_m"), per_col, keys, "left")
-    names = F.array(*[F.lit(c) for c in cols])
     return out.select(*by, F.element_at(names, F.col("_ci") + 1).alias("column_name"),
                       F.col("_m").alias("n_values"),
                       F.when(F.col("_m") > 0, F.array(*[F.col("_qs")[j] for j in range(len(probs))])).alias("q"))
