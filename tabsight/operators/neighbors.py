@@ -158,7 +158,11 @@ def knn_join(queries: DataFrame, train: DataFrame, key: str, features: list, k:
             c = F.floor(qv / size[i])
             edge += [qv - (c - 1) * size[i], (c + 2) * size[i] - qv]
         margin = F.least(*edge) * F.lit(1 - 1e-9)
-        summary = top.groupBy(*qkeys, "_lvl").agg(F.count(F.lit(1)).alias("_found"), F.max("distance").alias("_kth"))
+        # a query's candidates share one partition (by query vector): summarise them with window
+        # aggregates over the same partitioning instead of an aggregate joined back
+        per_query = Window.partitionBy(*qkeys)
+        top = top.withColumn("_found", F.count(F.lit(1)).over(per_query)).withColumn(
+            "_kth", F.max("distance").over(per_query))
         ok = (F.col("_lvl") >= cover) | ((F.col("_found") >= k) & (F.col("_kth") < margin))
         # unsettled queries that found k rows know a radius that holds their answer: jump to
         # the first level whose cells are wider than it; the others grow one level
@@ -168,8 +172,8 @@ def knn_join(queries: DataFrame, train: DataFrame, key: str, features: list, k:
         nxt_lvl = F.least(F.lit(cover), F.greatest(F.col("_lvl") + 1,
                                                   F.when(F.col("_found") >= k, jump)
                                                   .otherwise(F.col("_lvl") + LONELY_STEP)))
-        summary = summary.select(*qkeys, ok.alias("_ok"), nxt_lvl.cast("int").alias("_next"))
-        level_out = top.join(summary, qkeys)
+        level_out = top.select(*qkeys, "_lvl", "_tid", "_tlabel", "distance", "rank", ok.alias("_ok"),
+                               nxt_lvl.cast("int").alias("_next"))
         level_out.write.mode("errorifexists").parquet(f"{root}/pass-{step}")
         level_out = spark.read.parquet(f"{root}/pass-{step}")
         settled.append(level_out.where("_ok").drop("_ok", "_next", "_lvl"))
