@@ -20,8 +20,12 @@ def memo_top_letter(spark, tables_dir, out_dir=None) -> DataFrame:
 
 
 def customer_top_letter(spark, tables_dir, out_dir=None) -> DataFrame:
-    """Most frequent letter over each customer's memos read in time order."""
-    memos = read_table(spark, tables_dir, "memos").distinct()
+    """Most frequent letter over each customer's memos read in time order.
+
+    memo_id identifies a memo, so the memos are used as they are: no de-duplication
+    shuffle of the memo text.
+    """
+    memos = read_table(spark, tables_dir, "memos")
     n_memos = memos.groupBy("customer_code").agg(F.count(F.lit(1)).alias("n_memos"))
     best = top_letter_by_group(memos.where(F.col("body").isNotNull()), "customer_code", ["written_at", "memo_id"], "body")
     return (n_memos.join(best, n_memos["customer_code"].eqNullSafe(best["customer_code"]), "left")
