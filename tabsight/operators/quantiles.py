@@ -143,10 +143,19 @@ def exact_quantile_table(df: DataFrame, cols: list, probs: list, by: list | tupl
     # pass 1: counts and summaries; brackets from probes just outside each target rank
     eps = 3.0 / accuracy
     probe = sorted({min(1.0, max(0.0, p + d)) for p in probs for d in (-eps, eps)})
-    first = _write(values.groupBy(*keys).agg(
-        F.count("_x").alias("_m"), F.percentile_approx("_x", probe, accuracy).alias("_a")), f"{root}/summary")
+    summary = values.groupBy(*keys).agg(F.count("_x").alias("_m"),
+                                        F.percentile_approx("_x", probe, accuracy).alias("_a"))
+    if by:
+        first = _write(summary, f"{root}/summary")
+        all_small = first.where(F.col("_m") > accuracy).limit(1).count() == 0
+    else:
+        # without groups the summary has one row per column: keep it on the driver
+        rows = summary.collect()
+        all_small = all(r["_m"] <= accuracy for r in rows)
+        if not all_small:
+            first = spark.createDataFrame(rows, summary.schema)
     names = F.array(*[F.lit(c) for c in cols])
-    if first.where(F.col("_m") > accuracy).limit(1).count() == 0:
+    if all_small:
         # every group is small: Spark's percentile holds at most `accuracy` values per group
         out = values.groupBy(*keys).agg(F.count("_x").alias("_m"), exact_quantiles("_x", probs).alias("_qs"))
         return out.select(*by, F.element_at(names, F.col("_ci") + 1).alias("column_name"),

@@ -328,6 +328,18 @@ def test_exact_quantile_table_matches_numpy(spark, tmp_path, accuracy, max_insid
                 assert row["q"] == pytest.approx(want, rel=1e-12, abs=1e-12)
 
 
+def test_exact_quantile_table_without_groups_narrows_large_columns(spark, tmp_path):
+    rng = np.random.default_rng(3)
+    xs = [float(v) for v in rng.normal(size=5000)] + [NAN, None]
+    df = spark.createDataFrame([(x, 1.0 if x is None else None) for x in xs], "x double, empty double")
+    probs = [0.25, 0.5, 0.75]
+    got = {r["column_name"]: r for r in exact_quantile_table(
+        df, ["x", "empty"], probs, work_dir=str(tmp_path), accuracy=50, max_inside=30).collect()}
+    assert got["x"]["n_values"] == 5000 and got["empty"]["n_values"] == 1
+    assert got["x"]["q"] == pytest.approx(_numpy_quantiles(xs, probs), rel=1e-12, abs=1e-12)
+    assert got["empty"]["q"] == [1.0, 1.0, 1.0]
+
+
 def test_mode_values_ties_go_to_smallest(spark):
     df = spark.createDataFrame([("b", 2), ("a", 2), ("b", 1), ("a", 1), (None, None), (None, 3)], "s string, n int")
     row = clean.mode_values(df, ["s", "n"]).collect()[0]
