@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 LETTER_PATTERN = r"\p{L}"
@@ -69,3 +69,16 @@ def top_letter_by_group(df: DataFrame, group: str, doc_order: list, text: str) -
                                                        F.col("_ch").alias("ch"))).alias("_b"))
     return best.select(group, F.col("_b.ch").alias("letter"), (-F.col("_b.n")).alias("n"))
 
+
+
+def letter_histogram(df: DataFrame, key: str, text: str, texts_col: str = "n_texts") -> DataFrame:
+    """Every letter over all texts: occurrences ``n``, texts holding it, and its share.
+
+    ``key`` identifies a text. Per-(text, letter) counts are combined in the tasks, so a
+    common letter is a hot key only for partial counts. The share divides by all letters
+    of all texts (one row per distinct letter meets in the final window).
+    """
+    per_text = letter_counts(df, [key], text)
+    hist = per_text.groupBy(F.col("_ch").alias("letter")).agg(
+        F.sum("_n").cast("long").alias("n"), F.count(F.lit(1)).cast("long").alias(texts_col))
+    return hist.withColumn("share", F.col("n") / F.sum("n").over(Window.partitionBy()))

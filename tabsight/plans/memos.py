@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tabsight.operators.counting import top_letter, top_letter_by_group
+from tabsight.operators.counting import letter_histogram, top_letter, top_letter_by_group
 from tabsight.sources.tables import read_table
 
 
@@ -30,3 +30,12 @@ def customer_top_letter(spark, tables_dir, out_dir=None) -> DataFrame:
     best = top_letter_by_group(memos.where(F.col("body").isNotNull()), "customer_code", ["written_at", "memo_id"], "body")
     return (n_memos.join(best, n_memos["customer_code"].eqNullSafe(best["customer_code"]), "left")
             .select(n_memos["customer_code"], "n_memos", "letter", F.coalesce(F.col("n"), F.lit(0)).cast("long").alias("n")))
+
+
+def memo_letter_histogram(spark, tables_dir, out_dir=None) -> DataFrame:
+    """How often every letter occurs over all memos, in how many memos, and its share of all letters.
+
+    The frequencies that the top-letter jobs pick from, over the whole memo table.
+    """
+    memos = read_table(spark, tables_dir, "memos")
+    return letter_histogram(memos, "memo_id", "body", texts_col="n_memos")

@@ -12,7 +12,7 @@ from tabsight.functions.labels import encode_label, threshold_label
 from tabsight.functions.text import parse_vector
 from tabsight.functions.vectors import cosine, dot, euclidean, l2_norm, minkowski
 from tabsight.operators import clean, evaluate, profile, stats
-from tabsight.operators.counting import pair_sum_count, top_letter, top_letter_by_group
+from tabsight.operators.counting import letter_histogram, pair_sum_count, top_letter, top_letter_by_group
 from tabsight.operators.linalg import least_squares, matrix_power, matrix_power_sweep, matrix_rank
 from tabsight.operators.neighbors import k_sweep_accuracy, knn_join, majority_vote
 from tabsight.operators.quantiles import exact_quantile_table
@@ -344,3 +344,11 @@ def test_mode_values_ties_go_to_smallest(spark):
     df = spark.createDataFrame([("b", 2), ("a", 2), ("b", 1), ("a", 1), (None, None), (None, 3)], "s string, n int")
     row = clean.mode_values(df, ["s", "n"]).collect()[0]
     assert (row["s"], row["n"]) == ("a", 1)
+
+
+def test_letter_histogram_counts_letters_and_texts(spark):
+    rows = [(1, "aAb a!"), (2, "bé 3"), (3, None), (4, ""), (5, "ΣΣ")]
+    df = spark.createDataFrame(rows, "id long, t string")
+    got = {r["letter"]: (r["n"], r["n_texts"], r["share"]) for r in letter_histogram(df, "id", "t").collect()}
+    assert got == {"a": (2, 1, 2 / 8), "A": (1, 1, 1 / 8), "b": (2, 2, 2 / 8), "é": (1, 1, 1 / 8),
+                   "Σ": (2, 1, 2 / 8)}
