@@ -70,22 +70,24 @@ def null_counts(df: DataFrame) -> DataFrame:
     return out.select("column_name", "n_missing", "n_rows")
 
 
-def quantile_table(df: DataFrame, cols: list, probs: list, exact: bool = True, tolerance: float = 0.001) -> DataFrame:
-    """One row per column: n_values and the quantiles ``q0..`` at ``probs`` (NULL when empty)."""
+def quantile_table(df: DataFrame, cols: list, probs: list, exact: bool = True, tolerance: float = 0.001,
+                   by: list | tuple = ()) -> DataFrame:
+    """One row per (group, column): n_values and the quantiles ``q0..`` at ``probs`` (NULL when empty)."""
+    by = list(by)
     if exact:
-        long = exact_quantile_table(df, cols, probs).withColumnRenamed("q", "_q")
+        long = exact_quantile_table(df, cols, probs, by=by).withColumnRenamed("q", "_q")
     else:
         aggs = []
         for c in cols:
             aggs += [F.count(_x(c)).alias(stat_name(c, "n")), approx_quantiles(_x(c), probs, tolerance).alias(stat_name(c, "q"))]
-        long = to_long(df.agg(*aggs), [], cols, {"n_values": "n", "_q": "q"})
-    return long.select("column_name", "n_values", *[F.col("_q")[i].alias(f"q{i}") for i in range(len(probs))])
+        long = to_long(df.groupBy(*[qcol(b) for b in by]).agg(*aggs), by, cols, {"n_values": "n", "_q": "q"})
+    return long.select(*by, "column_name", "n_values", *[F.col("_q")[i].alias(f"q{i}") for i in range(len(probs))])
 
 
-def quartiles(df: DataFrame, cols: list) -> DataFrame:
-    """Exact interpolated Q1, median, Q3 and IQR per column."""
-    q = quantile_table(df, cols, [0.25, 0.5, 0.75])
-    return q.select("column_name", "n_values", F.col("q0").alias("q1"), F.col("q1").alias("median"),
+def quartiles(df: DataFrame, cols: list, by: list | tuple = ()) -> DataFrame:
+    """Exact interpolated Q1, median, Q3 and IQR per column (and group)."""
+    q = quantile_table(df, cols, [0.25, 0.5, 0.75], by=by)
+    return q.select(*by, "column_name", "n_values", F.col("q0").alias("q1"), F.col("q1").alias("median"),
                     F.col("q2").alias("q3"), (F.col("q2") - F.col("q0")).alias("iqr"))
 
 

@@ -23,6 +23,8 @@ from tabsight.sources.tables import read_clean
 KEY = "record_id"
 HORMONES = ["tsh", "t3", "tt4", "t4u", "fti", "tbg"]
 CENTROID_HORMONES = ["tsh", "t3", "tt4", "t4u", "fti"]
+# continuous measurements: age and the six laboratory values
+MEASUREMENTS = ["age", "tsh", "t3", "tt4", "t4u", "fti", "tbg"]
 SPLIT_SEED = "42"
 TEST_FRACTION = "0.3"
 
@@ -62,6 +64,16 @@ def patient_quartiles(spark, tables_dir, out_dir=None) -> DataFrame:
     return profile.quartiles(df, all_numeric(df))
 
 
+def lab_quartiles_by_referral(spark, tables_dir, out_dir=None) -> DataFrame:
+    """Exact interpolated quartiles and IQR of age and each lab value per referral source.
+
+    One referral source may hold a large share of the records; its quantiles are found
+    from counted brackets, never by gathering its values in one task.
+    """
+    df = read_patients(spark, tables_dir)
+    return profile.quartiles(df, MEASUREMENTS, by=["referral_source"])
+
+
 def patient_iqr_outliers(spark, tables_dir, out_dir=None) -> DataFrame:
     """Values strictly outside the 1.5 IQR fences per numeric column."""
     df = read_patients(spark, tables_dir)
