@@ -125,6 +125,14 @@ def knn_join(queries: DataFrame, train: DataFrame, key: str, features: list, k:
     pending = spark.read.parquet(f"{root}/pending-0")
 
     plan = _grid_plan(spark, pending, entries, d)
+    if plan["n"] == 0:
+        # no training rows: no query has a neighbour
+        types = t_rows.schema
+        return q_rows.limit(0).select(
+            F.col("_qid").alias(query_key), F.lit(None).cast("int").alias("rank"),
+            F.lit(None).cast(types["_tid"].dataType).alias("neighbour_id"),
+            F.lit(None).cast(types["_tlabel"].dataType).alias("neighbour_label"),
+            F.lit(None).cast("double").alias("distance"))
     grid, base, ranges = plan["grid"], plan["base"], plan["ranges"]
     # the first level whose block around any query spans all data
     cover = 0
@@ -138,8 +146,8 @@ def knn_join(queries: DataFrame, train: DataFrame, key: str, features: list, k:
     pending = pending.withColumn("_lvl", F.lit(0))
     settled = []
     step = 0
-    while True:
-        levels = sorted(r[0] for r in pending.select("_lvl").distinct().collect())
+    levels = [0]
+    while levels:
         t_cells = reduce(lambda a, b: a.unionByName(b), [
             entries.select(F.lit(lv).alias("_lvl"), *[F.floor(F.col(names[i]) / F.lit(base[i] * GROWTH ** lv))
                                                      .alias(f"_c{i}") for i in grid], "_tid", "_tlabel", *names)
@@ -184,8 +192,8 @@ def knn_join(queries: DataFrame, train: DataFrame, key: str, features: list, k:
             lonely.select(*names, F.least(F.col("_lvl") + LONELY_STEP, F.lit(cover)).alias("_lvl")))
         nxt.write.mode("errorifexists").parquet(f"{root}/pending-{step + 1}")
         pending = spark.read.parquet(f"{root}/pending-{step + 1}")
-        if pending.limit(1).count() == 0:
-            break
+        # the levels still pending (none: every query is settled)
+        levels = sorted(r[0] for r in pending.select("_lvl").distinct().collect())
         step += 1
 
     answers = reduce(lambda a, b: a.unionByName(b), settled)

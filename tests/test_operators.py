@@ -352,3 +352,10 @@ def test_letter_histogram_counts_letters_and_texts(spark):
     got = {r["letter"]: (r["n"], r["n_texts"], r["share"]) for r in letter_histogram(df, "id", "t").collect()}
     assert got == {"a": (2, 1, 2 / 8), "A": (1, 1, 1 / 8), "b": (2, 2, 2 / 8), "é": (1, 1, 1 / 8),
                    "Σ": (2, 1, 2 / 8)}
+
+
+def test_knn_with_an_empty_side_returns_no_rows(spark, tmp_path):
+    q = spark.createDataFrame([(1, 0.0, 1.0), (2, 3.0, 4.0)], "id long, a double, b double")
+    t = spark.createDataFrame([(10, 0.5, 1.0, "X")], "id long, a double, b double, label string")
+    assert knn_join(q, t.limit(0), "id", ["a", "b"], k=2, work_dir=str(tmp_path)).collect() == []
+    assert knn_join(q.limit(0), t, "id", ["a", "b"], k=2, work_dir=str(tmp_path)).collect() == []
