@@ -167,10 +167,14 @@ def test_split_sizes_are_exact(spark):
     assert [r["split"] for r in ordered] == ["test"] * 1500 + ["train"] * 3500
 
 
-def test_split_cut_inside_crowded_buckets_matches_sorting(spark):
+@pytest.mark.parametrize("max_ranked", [1_000_000, 0])
+def test_split_cut_inside_crowded_buckets_matches_sorting(spark, monkeypatch, max_ranked):
     import hashlib
 
-    # 300,000 keys put several rows in every 16-bit bucket, so the cut needs the second level
+    from tabsight.operators import sampling
+
+    # 300,000 keys put several rows in every 16-bit bucket; max_ranked = 0 forces the second level
+    monkeypatch.setattr(sampling, "MAX_RANKED", max_ranked)
     n = 300_000
     out = exact_split(spark.range(n).withColumnRenamed("id", "key"), "key", "0.3", "42")
     test_keys = {r[0] for r in out.where("split = 'test'").select("key").collect()}
