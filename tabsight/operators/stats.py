@@ -148,7 +148,9 @@ def central_tendency(df: DataFrame, col: str, by: list, order_key: str) -> DataF
     """Per group: n_values, mean, exact median and mode of ``col``.
 
     A mode tie goes to the value seen first, i.e. the value whose smallest
-    ``order_key`` is smallest. Missing and NaN values are skipped.
+    ``order_key`` is smallest. Missing and NaN values are skipped. The median comes
+    from ``exact_quantile_table`` and the mode from per-value counts, so a hot group
+    is never gathered in one task.
     """
     by = list(by)
     vals = df.select(*by, _x(col).alias("_x"), F.col(order_key).alias("_k")).where(F.col("_x").isNotNull())
