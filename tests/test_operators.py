@@ -363,3 +363,13 @@ def test_knn_with_an_empty_side_returns_no_rows(spark, tmp_path):
     t = spark.createDataFrame([(10, 0.5, 1.0, "X")], "id long, a double, b double, label string")
     assert knn_join(q, t.limit(0), "id", ["a", "b"], k=2, work_dir=str(tmp_path)).collect() == []
     assert knn_join(q.limit(0), t, "id", ["a", "b"], k=2, work_dir=str(tmp_path)).collect() == []
+
+
+def test_grouped_quantile_table_exact_and_approx_agree_on_odd_groups(spark):
+    # odd group sizes: the approximate median targets rank ceil(m / 2), the middle value
+    rows = [("a", float(v)) for v in [5, 1, 9, 3, 7]] + [("b", float(v)) for v in [2, 8, 4]] + [("b", NAN), (None, 6.0)]
+    df = spark.createDataFrame(rows, "g string, x double")
+    exact = {r["g"]: (r["n_values"], r["q0"]) for r in profile.quantile_table(df, ["x"], [0.5], by=["g"]).collect()}
+    approx = {r["g"]: (r["n_values"], r["q0"]) for r in
+              profile.quantile_table(df, ["x"], [0.5], exact=False, tolerance=0.001, by=["g"]).collect()}
+    assert exact == approx == {"a": (5, 5.0), "b": (3, 4.0), None: (1, 6.0)}
