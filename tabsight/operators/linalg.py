@@ -14,7 +14,6 @@ repeated squaring; 64-bit overflow raises under ANSI mode instead of wrapping.
 
 from __future__ import annotations
 
-from functools import partial
 
 import numpy as np
 import pandas as pd
@@ -96,9 +95,13 @@ def qr_factors(df: DataFrame, cols: list, target: str | None = None, by: list =
                           + [T.StructField(f"r{j}", T.DoubleType()) for j in range(width)]
                           + [T.StructField("n", T.LongType()), T.StructField("_part", T.LongType())])
     out_cols = schema.fieldNames()
-    local = rows.mapInPandas(partial(_local_factors, group_cols=by, value_cols=vnames, width=width,
-                                     out_cols=out_cols), schema)
-    merge = partial(_merge, group_cols=by, width=width, out_cols=out_cols)
+    def factor(batches):
+        return _local_factors(batches, group_cols=by, value_cols=vnames, width=width, out_cols=out_cols)
+
+    def merge(pdf: pd.DataFrame) -> pd.DataFrame:
+        return _merge(pdf, group_cols=by, width=width, out_cols=out_cols)
+
+    local = rows.mapInPandas(factor, schema)
     first = local.groupBy(*by, (F.col("_part") % MERGE_FAN_IN).alias("_bucket")).applyInPandas(merge, schema)
     return first.groupBy(*by).applyInPandas(merge, schema).drop("_part")
 
@@ -150,8 +153,10 @@ def _fit(df, cols, target, by, names):
     schema = T.StructType([factors.schema[b] for b in by] + [
         T.StructField("feature", T.StringType()), T.StructField("weight", T.DoubleType()),
         T.StructField("rank", T.IntegerType()), T.StructField("n_rows", T.LongType())])
-    solve = partial(_solve, group_cols=by, d=len(cols), with_target=target is not None,
-                    feature_names=names, out_cols=schema.fieldNames())
+    def solve(pdf: pd.DataFrame) -> pd.DataFrame:
+        return _solve(pdf, group_cols=by, d=len(cols), with_target=target is not None,
+                      feature_names=names, out_cols=schema.fieldNames())
+
     if by:
         return factors.groupBy(*by).applyInPandas(solve, schema)
     # a global fit: the factor of an empty table has no row, so add a zero row to keep one group
