@@ -16,7 +16,8 @@ def text_slices(batch: pa.RecordBatch, most_bytes: int = 32 << 20) -> Iterator[p
     at = 0
     while at < batch.num_rows:
         to = max(at + 1, int(np.searchsorted(sizes, (sizes[at - 1] if at else 0) + most_bytes, side="right")))
-        yield batch.slice(at, to - at)
+        # Copied, not sliced: Arrow's ascii_lower misreads large strings that begin inside a buffer.
+        yield batch if to - at == batch.num_rows else batch.take(pa.array(np.arange(at, to)))
         at = to
 
 
