@@ -1,14 +1,16 @@
 """Near duplicates: an exact size-aware join of documents on the Jaccard similarity of 5-word shingles.
 
 1. Documents with the same set form a class; classes stand for their documents from here on.
-2. Two sets that are similar enough share a shingle among the first quarter of each, in any common
-   order. An order with frequent shingles last finds the few classes that can have a partner.
+2. Two sets that are similar enough share at least an eighth of their size among the first three
+   eighths of each, in any common order. An order with frequent shingles last finds the few classes
+   that can have a partner.
 3. For those, the exact number of classes per shingle gives the final order, rarest first. Small
    sets are then indexed by pairs of their first shingles, large ones by single shingles (inverted
    lists); the boundary is the size at which the counted costs of both ways are least.
 4. In each list every class is compared with one hub, the set with the fewest shingles of its own.
    What this links is one component, so only pairs of classes in different components remain to
-   be compared. So a large group of near copies never yields all its pairs, yet no link is lost.
+   be compared, and bitmaps of the sets rule out most of these. So a large group of near copies
+   never yields all its pairs, yet no link is lost.
 """
 
 from __future__ import annotations
@@ -36,6 +38,11 @@ def _needed(n: np.ndarray | int):
     return -(-PERCENT * n // 100)
 
 
+def _surplus(n: np.ndarray | int):
+    """Shared shingles that a longer first part of a set must hold beyond one."""
+    return n // 8
+
+
 def _class_of(shingles: np.ndarray) -> int:
     """64-bit name of a set."""
     with np.errstate(over="ignore"):
@@ -70,24 +77,28 @@ def _add(rows: pa.Table) -> pa.Table:
 
 
 def _first_shingles(rarity: np.ndarray):
-    """Rows (key, class) of the first quarter of each set, where rare shingles stand first; a class once per task."""
+    """Rows (key, class, least) of the first part of each set, where rare shingles stand first; a class once per task.
+
+    ``least`` is the number of these keys that a set shares when it has a partner, however small that is.
+    """
 
     def emit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         done = set()
         for _, sets in _sets(batches):
-            keys, classes = [], []
+            keys, classes, least = [], [], []
             for shingles in sets:
                 n, name = len(shingles), _class_of(shingles)
                 if n < 3 or name in done:  # smaller sets are linked with equal ones only
                     continue
                 done.add(name)
                 place = rarity[(shingles >> np.uint64(64 - _SKETCH_BITS)).astype(np.int64)] << np.uint64(58)
-                first = n - _needed(n)
+                first = n - _needed(n) + _surplus(n)
                 keys.append(shingles[np.argpartition(place | (shingles & np.uint64((1 << 58) - 1)), first)[:first + 1]])
                 classes.append(np.full(first + 1, name))
+                least.append(np.full(first + 1, 1 + _surplus(_needed(n)), dtype=np.int32))
             if keys:
-                yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(keys).view(np.int64)), pa.array(np.concatenate(classes))],
-                                                 ["key", "class"])
+                yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(keys).view(np.int64)), pa.array(np.concatenate(classes)),
+                                                  pa.array(np.concatenate(least))], ["key", "class", "least"])
 
     return emit
 
@@ -121,9 +132,12 @@ def _bits(rows: DataFrame) -> np.ndarray:
 
 
 def _cost_boundary(sets: DataFrame) -> int:
-    """Largest size whose sets are cheaper to index by pairs than by lists, from the counted costs of each size."""
+    """Largest size up to which sets are cheaper to index by pairs than by lists, from the counted costs of each size.
+
+    A pair costs one row. An entry of a list costs its part in sorting the list, which grows with the list's length.
+    """
     pairs = F.col("first") * (F.col("first") + 1) / 2  # of one more than ``first`` shingles
-    lists = F.aggregate(F.slice("keys", 1, F.col("first")), F.lit(0).cast("long"), lambda total, x: total + x["df"])
+    lists = F.aggregate(F.slice("keys", 1, F.col("first")), F.lit(0.0), lambda total, x: total + F.log2(x["df"] + 1.0))
     costs = sets.groupBy("n").agg(F.sum(pairs).alias("pairs"), F.sum(lists).alias("lists"))
     upto = Window.orderBy("n").rowsBetween(Window.unboundedPreceding, 0)
     best = costs.select("n", F.sum(F.col("pairs") - F.col("lists")).over(upto).alias("cost")).orderBy("cost", "n").first()
@@ -145,6 +159,20 @@ def _index(sets: DataFrame, boundary: int) -> DataFrame:
     return pairs.select("key", *named).unionByName(lists.select("key", *named))
 
 
+_BITMAP = [f"bits_{k}" for k in range(16)]
+
+
+def _bitmaps(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """class and 1,024 bits of its shared shingles: each bit that differs is a shingle that only one of two sets has."""
+    for batch in batches:
+        keys = batch.column("keys")
+        row = np.repeat(np.arange(batch.num_rows), np.diff(keys.offsets.to_numpy()))
+        place = keys.flatten().to_numpy().view(np.uint64) & np.uint64(1023)
+        bits = np.zeros((batch.num_rows, 16), dtype=np.uint64)
+        np.bitwise_or.at(bits, (row, (place >> np.uint64(6)).astype(np.int64)), np.uint64(1) << (place & np.uint64(63)))
+        yield pa.RecordBatch.from_arrays([batch.column("class"), *(pa.array(x.copy()) for x in bits.view(np.int64).T)], ["class", *_BITMAP])
+
+
 def _linked(pairs: DataFrame, sets: DataFrame) -> DataFrame:
     """The pairs (a, b) of classes whose sets are similar enough, by their exact intersection."""
     held = sets.select("class", "n", F.transform("keys", lambda x: x["key"]).alias("keys"))
@@ -175,9 +203,10 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     classes = kept(rows.where("n > 0").groupBy("class").agg(F.min("doc_id").alias("doc_id"), F.max("n").alias("n")), "classes")
     in_list = Window.partitionBy("key").orderBy("class")
     near = [f("class").over(in_list) for f in (F.lag, F.lead)]
-    shared = (texts.mapInArrow(_first_shingles(rarity), "key long, class long")
-              .select("class", near[0].alias("before"), near[1].alias("after"))
-              .where("before <> class OR after <> class").select("class").distinct())
+    shared = (texts.mapInArrow(_first_shingles(rarity), "key long, class long, least int")
+              .select("class", "least", near[0].alias("before"), near[1].alias("after"))
+              .where("before <> class OR after <> class").groupBy("class").agg(F.count("*").alias("n_shared"), F.max("least").alias("least"))
+              .where("n_shared >= least").select("class"))
     chosen = spark.sparkContext.broadcast(_bits(kept(classes.join(shared, "class"), "candidates")))
 
     members = texts.mapInArrow(_whole_sets(chosen), "key long, class long, n int").withColumn(
@@ -197,10 +226,15 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
         "component", F.coalesce("component", "class"))
     every = Window.partitionBy("key")
     apart = placed.withColumn("one", F.min("component").over(every) == F.max("component").over(every)).where("NOT one").drop("one")
-    apart = kept(apart, "apart")
-    a, b = (apart.select("key", *(F.col(c).alias(f"{c}_{x}") for c in ("class", "component", "n", "shared"))) for x in "ab")
-    fewest = F.ceil((F.col("n_a") + F.col("n_b")) * PERCENT / (100 + PERCENT))
-    rest = (a.join(b, "key").where((F.col("component_a") < F.col("component_b")) & (fewest <= F.least("shared_a", "shared_b")))
+    bitmaps = (sets.join(apart.select("class").distinct(), "class", "left_semi")
+               .select("class", F.transform("keys", lambda x: x["key"]).alias("keys"))
+               .mapInArrow(_bitmaps, "class long, " + ", ".join(f"{x} long" for x in _BITMAP)))
+    apart = kept(apart.join(bitmaps, "class"), "apart")
+    a, b = (apart.select("key", *(F.col(c).alias(f"{c}_{x}") for c in ("class", "component", "n", "shared", *_BITMAP))) for x in "ab")
+    both, own = F.col("n_a") + F.col("n_b"), F.col("n_a") - F.col("shared_a") + F.col("n_b") - F.col("shared_b")
+    differing = sum((F.bit_count(F.col(f"{x}_a").bitwiseXOR(F.col(f"{x}_b"))) for x in _BITMAP), own)
+    possible = (100 + PERCENT) * differing <= (100 - PERCENT) * both
+    rest = (a.join(b, (a["key"] == b["key"]) & (F.col("component_a") < F.col("component_b")) & possible)
             .select(F.col("class_a").alias("a"), F.col("class_b").alias("b")).distinct())
     links = links.unionByName(kept(_linked(rest, sets), "other-links"))
 
