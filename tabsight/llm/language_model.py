@@ -24,7 +24,7 @@ from tabsight.session import new_run_dir
 #: Characters of training text per shard of the trie.
 SHARD_CHARS = 12_000_000
 #: Bytes of text that a task handles at a time.
-SLICE_BYTES = 12 << 20
+SLICE_BYTES = 6 << 20
 FOLDS = 5
 
 #: Hashes of the marks before the first word and after the last.
