@@ -12,6 +12,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 THRESHOLD = 0.8
+#: Rows of templates, one per size that a match can have, that are sent to all tasks; more are joined by a shuffle.
+SMALL = 10_000
 
 #: Short notices by which texts state their licence.
 NOTICES = {
@@ -65,7 +67,10 @@ def scan_licences(docs: DataFrame, templates: DataFrame, threshold: float = THRE
     # One row per size that a matching text can have: the join on size compares no template outside the bounds.
     known = known.where("n_known > 0").withColumn("n", F.explode(F.sequence(
         F.ceil(F.col("n_known") * ratio - 1e-9).cast("int"), F.floor(F.col("n_known") / ratio + 1e-9).cast("int"))))
-    most = known.agg(F.max("n")).first()[0] or 0
+    most, rows = known.agg(F.max("n"), F.count("*")).first()
+    most = most or 0
+    if rows <= SMALL:
+        known = F.broadcast(known)
     parts = F.when(F.contains("text", F.lit("\n")), F.array_append(F.split("text", "\n"), F.col("text"))).otherwise(
         F.array("text"))
     words = docs.select("doc_id", F.posexplode(parts).alias("part", "line")).select("doc_id", "part", _words("line").alias("words"))
