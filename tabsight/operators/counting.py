@@ -19,7 +19,7 @@ def pair_sum_count(df: DataFrame, col: str, target: int = 10) -> DataFrame:
     b = vals.select(F.col("_v").alias("_w"), F.col("_c").alias("_d"))
     cross = (vals.join(b, (F.col("_w") == F.lit(target) - F.col("_v")) & (F.col("_v") < F.col("_w")))
              .agg(F.sum(F.col("_c") * F.col("_d")).alias("_p1")))
-    same = vals.where(F.col("_v") * 2 == F.lit(target)).agg(F.sum(F.col("_c") * (F.col("_c") - 1) / 2).alias("_p2"))
+    same = vals.where(F.col("_v") * 2 == F.lit(target)).agg(F.sum(F.expr("_c * (_c - 1) div 2")).alias("_p2"))
     total = vals.agg(F.sum("_c").alias("_n"))
     out = total.crossJoin(cross).crossJoin(same)  # three one-row aggregates
     return out.select(F.coalesce(F.col("_n"), F.lit(0)).cast("long").alias("n_values"),

@@ -59,7 +59,10 @@ def accuracy_for(tolerance: float) -> int:
     The summary's guarantee is ``m / accuracy``; a factor of ten leaves room for the
     rounding of the target rank.
     """
-    return int(min(max(10.0 / tolerance, 100.0), 1_000_000.0))
+    accuracy = int(max(10.0 / tolerance, 100.0))
+    if accuracy > 2**31 - 1:
+        raise ValueError(f"approximate quantiles cannot keep a tolerance of {tolerance}; use exact ones")
+    return accuracy
 
 
 def approx_quantiles(c, probs, tolerance: float = 0.001) -> Column:
@@ -68,11 +71,6 @@ def approx_quantiles(c, probs, tolerance: float = 0.001) -> Column:
     return F.percentile_approx(c.cast("double"), [float(p) for p in probs], accuracy_for(tolerance))
 
 
-def target_rank(p: float, m: int) -> int:
-    """1-based rank ``ceil(p * m)`` that an approximate quantile aims at."""
-    return max(1, math.ceil(p * m))
-
-
 
 def _value(c: str) -> Column:
     """The column as double, NaN read as missing."""

@@ -7,14 +7,18 @@ channel; NULL lowest). Because "greater wins" is a maximum, merging is idempoten
 grouped into merge steps; applying all pending dates in one step equals applying them
 one by one, with one shuffle instead of one per date.
 
-Each step writes a new version of the target under ``<root>/target/v=<n>`` and appends
-one row (version, last merged date) to ``<root>/merge_log``; nothing is overwritten.
+Each step writes the target to a new folder below ``<root>/target`` and then appends one row
+(version, last merged date, folder) to ``<root>/merge_log``. The log names the current table, so
+a run that stops between both writes leaves the old one in place and can be repeated. The last
+merged date is merged again by the next step, for rows that arrived later on that day.
 """
 
 from __future__ import annotations
 
 import datetime
+import uuid
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -32,38 +36,49 @@ def merge_into(target: DataFrame | None, batch: DataFrame) -> DataFrame:
 
 
 def merge_state(spark: SparkSession, root: str) -> tuple:
-    """(version, last merged date) of the target at ``root``; (0, None) before the first merge."""
+    """(version, last merged date, folder) of the target at ``root``; (0, None, None) before the first merge."""
     try:
-        last = spark.read.parquet(f"{root}/merge_log").orderBy(F.desc("version")).first()
-    except Exception:
-        return 0, None
-    return (last["version"], last["last_date"]) if last else (0, None)
+        log = spark.read.parquet(f"{root}/merge_log")
+    except AnalysisException as missing:
+        if missing.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return 0, None, None
+    return tuple(log.orderBy(F.desc("version")).select("version", "last_date", "folder").first())
 
 
 def merge_dates(spark: SparkSession, rows: DataFrame, root: str, upto: datetime.date | None = None) -> DataFrame:
-    """Merge every batch (loaded_at date) after the recorded last date, up to ``upto``, in one step.
+    """Merge every batch (loaded_at date) from the recorded last date on, up to ``upto``, in one step.
 
     Returns the target table after the merge.
     """
-    version, last = merge_state(spark, root)
+    version, last, folder = merge_state(spark, root)
     day = F.to_date("loaded_at")
+    target = spark.read.parquet(f"{root}/target/{folder}") if folder else None
     batch = rows
     if last is not None:
-        batch = batch.where(day > F.lit(last))
+        batch = batch.where(day >= F.lit(last))
     if upto is not None:
         batch = batch.where(day <= F.lit(upto))
-    bounds = batch.agg(F.max(day).alias("d")).first()
-    if bounds is None or bounds["d"] is None:
-        return spark.read.parquet(f"{root}/target/v={version}") if version else rows.limit(0)
-    target = spark.read.parquet(f"{root}/target/v={version}") if version else None
-    merged = merge_into(target, batch)
-    merged.write.mode("errorifexists").parquet(f"{root}/target/v={version + 1}")
-    spark.createDataFrame([(version + 1, bounds["d"])], "version long, last_date date").write.mode("append").parquet(
-        f"{root}/merge_log")
-    return spark.read.parquet(f"{root}/target/v={version + 1}")
+    newest = batch.agg(F.max(day)).first()[0]
+    if newest is None:
+        return rows.limit(0) if target is None else target
+    folder = f"v{version + 1}-{uuid.uuid4().hex[:12]}"
+    merge_into(target, batch).write.mode("errorifexists").parquet(f"{root}/target/{folder}")
+    spark.createDataFrame([(version + 1, max(newest, last or newest), folder)], "version long, last_date date, folder string").write.mode(
+        "append").parquet(f"{root}/merge_log")
+    return spark.read.parquet(f"{root}/target/{folder}")
 
 
 def bill_upsert_merge(spark, tables_dir, out_dir=None) -> DataFrame:
-    """Merge all bills, batch per loaded_at date in date order, into a current table keyed by bill_id."""
-    root = run_folder(spark, "bill_merge", out_dir)
-    return merge_dates(spark, read_bills(spark, tables_dir), root)
+    """Merge all bills, in date order, into a current table keyed by bill_id.
+
+    With ``out_dir`` the table there is kept between runs, and a run merges what arrived since. A new table is begun
+    with the older half of the dates, and the rest is merged into it.
+    """
+    root = f"{out_dir.rstrip('/')}/bill_merge" if out_dir else run_folder(spark, "bill_merge", None)
+    bills = read_bills(spark, tables_dir)
+    if merge_state(spark, root)[1] is None:
+        middle = bills.select(F.to_date("loaded_at").alias("day")).agg(F.expr("percentile_disc(0.5) WITHIN GROUP (ORDER BY unix_date(day))")).first()[0]
+        if middle is not None:
+            merge_dates(spark, bills, root, upto=datetime.date(1970, 1, 1) + datetime.timedelta(days=int(middle)))
+    return merge_dates(spark, bills, root)

@@ -12,5 +12,5 @@ SELECT book, sheet, row_num::INT AS row_num,
        max(txt) FILTER (WHERE field = 'customer') AS customer,
        max(num) FILTER (WHERE field = 'candies') AS candies, max(num) FILTER (WHERE field = 'mangoes_kg') AS mangoes_kg,
        max(num) FILTER (WHERE field = 'milk_packets') AS milk_packets, max(num) FILTER (WHERE field = 'payment_rs') AS payment_rs,
-       count(*) FILTER (WHERE field IS NOT NULL AND ((field = 'customer' AND txt IS NULL) OR (field <> 'customer' AND num IS NULL)))::INT AS bad_cells
+       count(*) FILTER (WHERE field IS NOT NULL AND (number IS NOT NULL OR coalesce(text, '') <> '') AND ((field = 'customer' AND txt IS NULL) OR (field <> 'customer' AND num IS NULL)))::INT AS bad_cells
 FROM d GROUP BY book, sheet, row_num

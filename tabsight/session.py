@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-import os
+import re
 import uuid
 
 from pyspark.sql import SparkSession
@@ -52,16 +52,15 @@ def ensure_checkpoint_dir(spark: SparkSession, fallback: str) -> str:
 def work_dir(spark: SparkSession) -> str:
     """Shared folder for job outputs and intermediate tables.
 
-    It is the checkpoint folder when the cluster names one, else a folder under the
-    session's warehouse location; both are visible to every executor on a cluster.
+    It is the checkpoint folder that the cluster names. A local session without one uses a folder under its
+    warehouse location; any other session must name a folder that all executors see.
     """
     base = checkpoint_dir(spark)
     if not base:
+        if not re.match(r"local(\[|$)", spark.sparkContext.master):
+            raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
         base = spark.conf.get("spark.sql.warehouse.dir")
-    base = base.rstrip("/")
-    if base.startswith("file:"):
-        base = base[len("file:"):]
-    return base + "/tabsight-work"
+    return base.rstrip("/") + "/tabsight-work"
 
 
 def new_run_dir(spark: SparkSession, name: str, out_dir: str | None = None) -> str:
@@ -71,7 +70,3 @@ def new_run_dir(spark: SparkSession, name: str, out_dir: str | None = None) -> s
     """
     root = (out_dir or work_dir(spark)).rstrip("/")
     return f"{root}/{name}/run-{uuid.uuid4().hex[:12]}"
-
-
-def table_path(sf_dir: str, name: str) -> str:
-    return os.path.join(sf_dir, f"{name}.parquet")

@@ -373,3 +373,23 @@ def test_grouped_quantile_table_exact_and_approx_agree_on_odd_groups(spark):
     approx = {r["g"]: (r["n_values"], r["q0"]) for r in
               profile.quantile_table(df, ["x"], [0.5], exact=False, tolerance=0.001, by=["g"]).collect()}
     assert exact == approx == {"a": (5, 5.0), "b": (3, 4.0), None: (1, 6.0)}
+
+
+def test_pair_counts_stay_exact_above_doubles(spark):
+    from tabsight.operators.counting import pair_sum_count
+
+    # 200 million equal rows: their pairs exceed what a double holds exactly.
+    rows = spark.range(200_000_001).selectExpr("5L AS v")
+    assert pair_sum_count(rows, "v").first().pairs == 200_000_001 * 200_000_000 // 2
+
+
+def test_empty_workbook_cells_are_not_bad(spark):
+    from tabsight.plans.workbooks import land_cells
+
+    cell = "book string, sheet string, row_num int, col_num int, kind string, text string, number double"
+    rows = [("b", "Purchase data", 1, 1, "s", "Customer", None), ("b", "Purchase data", 1, 2, "s", "Candies (#)", None),
+            ("b", "Purchase data", 2, 1, "s", None, None), ("b", "Purchase data", 2, 2, "n", None, None),
+            ("b", "Purchase data", 3, 1, "s", "Ann", None), ("b", "Purchase data", 3, 2, "s", "n/a", None)]
+    landed, quarantine = land_cells(spark.createDataFrame(rows, cell))
+    assert {r.row_num: r.bad_cells for r in landed.collect()} == {2: 0, 3: 1}
+    assert [r.text for r in quarantine.collect()] == ["n/a"]

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import glob
+import datetime
 import os
 import tempfile
 
@@ -77,7 +78,7 @@ def test_merge_is_idempotent_and_order_free(spark, data_root):
     dates = sorted(r[0] for r in bills.select(day).distinct().collect())
     middle = dates[len(dates) // 2]
     merge.merge_dates(spark, bills, root, upto=middle)
-    version, last = merge.merge_state(spark, root)
+    version, last, _ = merge.merge_state(spark, root)
     assert version == 1 and last == middle
     final = merge.merge_dates(spark, bills, root)
     # re-applying a batch that is already merged changes nothing
@@ -87,3 +88,18 @@ def test_merge_is_idempotent_and_order_free(spark, data_root):
     want = batch_bills.current_bills(bills)
     ok, why = rows_equal([tuple(r) for r in final.collect()], [tuple(r) for r in want.collect()])
     assert ok, why
+
+
+def test_merge_takes_later_rows_of_a_merged_date_and_restarts(spark, tmp_path):
+    columns = "bill_id long, customer_code string, shop_id long, billed_at timestamp_ntz, loaded_at timestamp_ntz, candies long, " \
+              "mangoes_kg double, milk_packets long, payment_rs double, channel string, note string"
+    at = lambda hour, day=1: datetime.datetime(2024, 5, day, hour)
+    bill = lambda i, loaded, paid: (i, "c", 1, at(0), loaded, 1, 1.0, 1, paid, "till", None)
+    first = [bill(1, at(8), 10.0), bill(2, at(9), 20.0)]
+    merge.merge_dates(spark, spark.createDataFrame(first, columns), str(tmp_path))
+    # A run that stopped after writing the table and before the log leaves a folder that nothing names.
+    spark.createDataFrame(first, columns).write.parquet(str(tmp_path / "target" / "v2-stopped"))
+    later = first + [bill(1, at(18), 11.0), bill(3, at(19), 30.0), bill(4, at(1, 2), 40.0)]
+    found = merge.merge_dates(spark, spark.createDataFrame(later, columns), str(tmp_path)).collect()
+    assert {r.bill_id: r.payment_rs for r in found} == {1: 11.0, 2: 20.0, 3: 30.0, 4: 40.0}
+    assert merge.merge_state(spark, str(tmp_path))[:2] == (2, datetime.date(2024, 5, 2))
