@@ -38,9 +38,10 @@ class _Model:
     def __init__(self, symbols: int, order0_bits: int, lanes: int):
         self.symbols, self.bits = symbols, order0_bits
         self.units = 1 << (_TOTAL_BITS - order0_bits)
-        self.counts = np.zeros(symbols, dtype=np.int64)
+        self.counts, self.uncounted = np.zeros(symbols, dtype=np.int64), []
         self.next_refresh, self.step = 1, 0
         self.cumulative = (np.arange(symbols + 1, dtype=np.int64) * (1 << order0_bits) // symbols).astype(np.int32)
+        self.symbol_at = None  # the order-0 symbol of every unit of mass, made when a decoder asks for it
         self.tables = [(np.zeros(size, dtype=np.int32), np.zeros(size, dtype=np.uint8))
                        for size in (symbols + 1, 1 << _PAIR_BITS)]
         self.outcomes = np.tile(np.array([1, 1, 4], dtype=np.int64), (2 * (_MOST + 1) ** 2, 1))
@@ -73,7 +74,9 @@ class _Model:
         start1, size1 = self.interval(self.one)
         start2, size2 = self.interval(self.two)
         rest = value - self.mass2 * (value >= start2) - self.mass1 * (value >= start1)
-        x = np.searchsorted(self.cumulative, rest // self.weight0, side="right") - 1
+        if self.symbol_at is None:
+            self.symbol_at = np.repeat(np.arange(self.symbols, dtype=np.int32), np.diff(self.cumulative))
+        x = self.symbol_at.take(rest // self.weight0, mode="clip")  # what lies outside is an order-1 or order-2 hit
         x = np.where((value >= start1) & (value < start1 + size1), self.one, x)
         return np.where((value >= start2) & (value < start2 + size2), self.two, x)
 
@@ -85,10 +88,12 @@ class _Model:
             right = said == x
             named[slot] = np.where(right | (was > 1), said, x)
             sure[slot] = np.where(right, np.minimum(was + 1, _MOST), np.maximum(was >> 1, 1))
-        self.counts += np.bincount(x, minlength=self.symbols)
+        self.uncounted.append(x)
         self.step += 1
         if self.step == self.next_refresh:  # after 1, 2, 4, 8, 16, 24, 32 ... steps
             self.next_refresh += min(self.step, 8)
+            self.counts += np.bincount(np.concatenate(self.uncounted), minlength=self.symbols)
+            self.uncounted, self.symbol_at = [], None
             seen = np.concatenate([[0], np.cumsum(self.counts)])
             spread = (1 << self.bits) - self.symbols  # every symbol keeps one unit
             self.cumulative = (np.arange(self.symbols + 1) + seen * spread // seen[-1]).astype(np.int32)

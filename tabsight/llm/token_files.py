@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from tabsight.llm.id_coder import BLOCK_IDS, decode_ids, encode_ids
 from tabsight.llm.text_codes import text_slices
-from tabsight.llm.token_ids import TokenEncoder
+from tabsight.llm.token_ids import TokenEncoder, shared_encoder
 from tabsight.session import new_run_dir
 
 _RECORD = "<4sIQI"  # magic, documents, ids, crc32 of the index
@@ -38,7 +38,7 @@ def write_token_files(docs: DataFrame, path: str, tokenizer_path: str) -> None:
     """
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = TokenEncoder(tokenizer_path)
+        encoder = shared_encoder(tokenizer_path)
         for batch in batches:
             for part in text_slices(batch):
                 yield pa.RecordBatch.from_arrays([pa.array(_records(encoder, part), pa.binary())], ["record"])

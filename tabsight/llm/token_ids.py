@@ -1,15 +1,16 @@
-"""Token ids of whole texts, with every distinct word of a batch encoded once.
+"""Token ids of whole texts, with every distinct word encoded once.
 
 A byte-level BPE tokenizer splits a text into pieces before it merges bytes, and a single
 space that has a visible character on at least one side always begins a new piece. So a text
 can be cut at its spaces, the distinct parts encoded once, and the ids put together again:
 the result equals encoding the whole text. Texts with a space inside a longer run of white
-space are encoded whole.
+space are encoded whole. Ids of words are remembered for later batches, up to a fixed number.
 """
 
 from __future__ import annotations
 
 import os
+from functools import lru_cache
 from itertools import chain
 
 import numpy as np
@@ -21,6 +22,8 @@ _BLANK = r"[\s\x0b\x1c-\x1f\x{85}\p{Z}]"
 _INNER_SPACE = rf"{_BLANK} (?:{_BLANK}|\z)"
 #: Distinct parts that go to the tokenizer as one string.
 _JOINED = 2_000
+#: Distinct parts remembered by one encoder (about 40 bytes each); beyond that it starts anew.
+_MOST_KNOWN = 1_000_000
 
 
 class TokenEncoder:
@@ -35,6 +38,11 @@ class TokenEncoder:
         self.vocabulary_size = max(vocabulary.values()) + 1
         self._begins_with_space = np.zeros(self.vocabulary_size, dtype=bool)
         self._begins_with_space[[i for token, i in vocabulary.items() if token.startswith("Ġ")]] = True
+        self._forget()
+
+    def _forget(self) -> None:
+        self._known = pa.array([], pa.large_string())
+        self._known_ids = np.zeros(0, dtype=np.uint32), np.zeros(0, dtype=np.int64)
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """(ids of all texts one after the other, number of ids per text); a null text has none."""
@@ -47,13 +55,13 @@ class TokenEncoder:
         distinct = coded.dictionary
         firsts, first_of = np.unique(part_of[offsets[:-1]], return_inverse=True)
         exact = texts.filter(pa.array(whole))
-        plain, order = self._space_led(distinct)
+        order = self._space_led(distinct)
+        led = self._known_ids
         rest = self._ids(distinct.take(pa.array(firsts)).to_pylist() + exact.to_pylist())
         part_of = order[part_of]
-        part_of[offsets[:-1]] = len(distinct) + first_of
-        part_of[offsets[:-1][whole]] = len(distinct) + len(firsts) + np.arange(len(exact))
-        pool = np.concatenate([plain[0], rest[0]])
-        return _gather(pool, np.concatenate([plain[1], rest[1]]), part_of, offsets)
+        part_of[offsets[:-1]] = len(self._known) + first_of
+        part_of[offsets[:-1][whole]] = len(self._known) + len(firsts) + np.arange(len(exact))
+        return _gather(np.concatenate([led[0], rest[0]]), np.concatenate([led[1], rest[1]]), part_of, offsets)
 
     def count(self, texts: pa.Array) -> np.ndarray:
         """Number of ids per text."""
@@ -65,22 +73,39 @@ class TokenEncoder:
         sizes = np.fromiter(map(len, ids), dtype=np.int64, count=len(ids))
         return np.fromiter(chain.from_iterable(ids), dtype=np.uint32, count=int(sizes.sum())), sizes
 
-    def _space_led(self, distinct: pa.Array) -> tuple[tuple[np.ndarray, np.ndarray], np.ndarray]:
-        """Ids of each distinct part with a space before it, and where each part's ids stand.
+    def _space_led(self, distinct: pa.Array) -> np.ndarray:
+        """Place among the known parts of each distinct part with a space before it; unknown ones are encoded."""
+        unknown = distinct.filter(pc.invert(pc.is_in(distinct, value_set=self._known)))
+        if len(self._known) + len(unknown) > _MOST_KNOWN:
+            self._forget()
+            unknown = distinct
+        if len(unknown):
+            words, ids, sizes = self._encode_parts(unknown)
+            self._known = pa.concat_arrays([self._known, words])
+            self._known_ids = np.concatenate([self._known_ids[0], ids]), np.concatenate([self._known_ids[1], sizes])
+        return pc.index_in(distinct, value_set=self._known).to_numpy(zero_copy_only=False).astype(np.int64)
+
+    def _encode_parts(self, distinct: pa.Array) -> tuple[pa.Array, np.ndarray, np.ndarray]:
+        """(parts in a new order, ids of all of them with a space before each, number of ids per part).
 
         Plain parts are joined to long strings: there, an id whose token begins with a space
         begins the next part.
         """
         odd = pc.or_(pc.match_substring_regex(distinct, _BLANK), pc.equal(pc.binary_length(distinct), 0))
-        odd = pc.or_(odd, pc.match_substring(distinct, "<|")).to_numpy(zero_copy_only=False)
-        plain, strange = np.flatnonzero(~odd), np.flatnonzero(odd)
-        words = distinct.take(pa.array(plain)).to_pylist()
+        odd = pc.or_(odd, pc.match_substring(distinct, "<|"))
+        plain, strange = distinct.filter(pc.invert(odd)), distinct.filter(odd)
+        words = plain.to_pylist()
         ids, _ = self._ids([" " + " ".join(words[i:i + _JOINED]) for i in range(0, len(words), _JOINED)])
         starts = np.flatnonzero(self._begins_with_space[ids])
-        other, sizes = self._ids([" " + x for x in distinct.take(pa.array(strange)).to_pylist()])
-        order = np.empty(len(distinct), dtype=np.int64)
-        order[np.concatenate([plain, strange])] = np.arange(len(distinct))
-        return (np.concatenate([ids, other]), np.concatenate([np.diff(starts, append=len(ids)), sizes])), order
+        other, sizes = self._ids([" " + x for x in strange.to_pylist()])
+        return (pa.concat_arrays([plain, strange]), np.concatenate([ids, other]),
+                np.concatenate([np.diff(starts, append=len(ids)), sizes]))
+
+
+@lru_cache(maxsize=1)
+def shared_encoder(tokenizer_path: str) -> TokenEncoder:
+    """The encoder of this process, so that later tasks find its words known."""
+    return TokenEncoder(tokenizer_path)
 
 
 def _gather(pool: np.ndarray, sizes: np.ndarray, part_of: np.ndarray,
