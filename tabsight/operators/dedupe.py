@@ -21,8 +21,7 @@ def latest_per_key(df: DataFrame, keys: list, order: list, cols: list | None = N
     broken by the whole row, so exact repeats collapse and the choice is deterministic.
     """
     cols = list(cols or df.columns)
-    rest = [c for c in cols if c not in keys]
-    ordering = F.struct(*[qcol(c).alias(f"o{i}") for i, c in enumerate(order)],
-                        F.struct(*[qcol(c) for c in rest]).alias("row"))
-    best = df.groupBy(*[qcol(k) for k in keys]).agg(F.max(ordering).alias("_best"))
-    return best.select(*[qcol(k) for k in keys], *[F.col("_best.row")[c].alias(c) for c in rest]).select(*cols)
+    compared = list(dict.fromkeys(c for c in [*order, *cols] if c not in keys))
+    best = df.groupBy(*[qcol(k) for k in keys]).agg(
+        F.max(F.struct(*[qcol(c).alias(f"c{i}") for i, c in enumerate(compared)])).alias("_best"))
+    return best.select(*[qcol(c) if c in keys else F.col(f"_best.c{compared.index(c)}").alias(c) for c in cols])

@@ -7,66 +7,42 @@ channel; NULL lowest). Because "greater wins" is a maximum, merging is idempoten
 grouped into merge steps; applying all pending dates in one step equals applying them
 one by one, with one shuffle instead of one per date.
 
-Each step writes the target to a new folder below ``<root>/target`` and then appends one row
-(version, last merged date, folder) to ``<root>/merge_log``. The log names the current table, so
-a run that stops between both writes leaves the old one in place and can be repeated. The last
-merged date is merged again by the next step, for rows that arrived later on that day.
+The table remembers the last merged date. That date is merged again by the next step, for rows
+that arrived later on that day. A step rewrites only the parts of the table that its bills fall in.
 """
 
 from __future__ import annotations
 
 import datetime
-import uuid
 
-from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tabsight.operators.dedupe import latest_per_key
-from tabsight.plans.bills import CURRENT_ORDER, read_bills
+from tabsight.operators.upserts import StoredTable
+from tabsight.plans.bills import current_bills, read_bills
 from tabsight.plans.common import run_folder
 
-KEY = "bill_id"
 
+def merged_bills(root: str) -> StoredTable:
+    """The merged table below ``root``: one row per bill_id, the greater one wins."""
+    return StoredTable(root, ["bill_id"], current_bills)
 
-def merge_into(target: DataFrame | None, batch: DataFrame) -> DataFrame:
-    """The target after upserting ``batch`` by bill_id (greater row wins)."""
-    rows = batch if target is None else target.unionByName(batch)
-    return latest_per_key(rows, [KEY], CURRENT_ORDER, batch.columns)
 
-
-def merge_state(spark: SparkSession, root: str) -> tuple:
-    """(version, last merged date, folder) of the target at ``root``; (0, None, None) before the first merge."""
-    try:
-        log = spark.read.parquet(f"{root}/merge_log")
-    except AnalysisException as missing:
-        if missing.getCondition() != "PATH_NOT_FOUND":
-            raise
-        return 0, None, None
-    return tuple(log.orderBy(F.desc("version")).select("version", "last_date", "folder").first())
-
-
-def merge_dates(spark: SparkSession, rows: DataFrame, root: str, upto: datetime.date | None = None) -> DataFrame:
-    """Merge every batch (loaded_at date) from the recorded last date on, up to ``upto``, in one step.
+def merge_dates(rows: DataFrame, root: str, upto: datetime.date | None = None) -> DataFrame:
+    """Merge every batch (loaded_at date) from the remembered last date on, up to ``upto``, in one step.
 
     Returns the target table after the merge.
     """
-    version, last, folder = merge_state(spark, root)
-    day = F.to_date("loaded_at")
-    target = spark.read.parquet(f"{root}/target/{folder}") if folder else None
-    batch = rows
+    table = merged_bills(root)
+    last, day, batch = table.state(rows.sparkSession)[1], F.to_date("loaded_at"), rows
     if last is not None:
         batch = batch.where(day >= F.lit(last))
     if upto is not None:
         batch = batch.where(day <= F.lit(upto))
     newest = batch.agg(F.max(day)).first()[0]
-    if newest is None:
-        return rows.limit(0) if target is None else target
-    folder = f"v{version + 1}-{uuid.uuid4().hex[:12]}"
-    merge_into(target, batch).write.mode("errorifexists").parquet(f"{root}/target/{folder}")
-    spark.createDataFrame([(version + 1, max(newest, last or newest), folder)], "version long, last_date date, folder string").write.mode(
-        "append").parquet(f"{root}/merge_log")
-    return spark.read.parquet(f"{root}/target/{folder}")
+    if newest is not None:
+        table.upsert(batch, newest)
+    return table.rows(rows)
 
 
 def bill_upsert_merge(spark, tables_dir, out_dir=None) -> DataFrame:
@@ -77,8 +53,8 @@ def bill_upsert_merge(spark, tables_dir, out_dir=None) -> DataFrame:
     """
     root = f"{out_dir.rstrip('/')}/bill_merge" if out_dir else run_folder(spark, "bill_merge", None)
     bills = read_bills(spark, tables_dir)
-    if merge_state(spark, root)[1] is None:
+    if merged_bills(root).state(spark)[1] is None:
         middle = bills.select(F.to_date("loaded_at").alias("day")).agg(F.expr("percentile_disc(0.5) WITHIN GROUP (ORDER BY unix_date(day))")).first()[0]
         if middle is not None:
-            merge_dates(spark, bills, root, upto=datetime.date(1970, 1, 1) + datetime.timedelta(days=int(middle)))
-    return merge_dates(spark, bills, root)
+            merge_dates(bills, root, upto=datetime.date(1970, 1, 1) + datetime.timedelta(days=int(middle)))
+    return merge_dates(bills, root)

@@ -1,10 +1,7 @@
-"""Streaming jobs over arriving bills: the current bills table and summaries kept from it.
+"""Streaming jobs over arriving bills: the current bills, their labels, and totals per customer and day.
 
-``ingest_bills`` keeps an exactly-once log of distinct loads (see
-:mod:`tabsight.streaming.changelog`); the current bills are the latest load of each
-bill_id. The per-customer and per-day summaries and the labelled table are computed
-from the current bills, so a correction moves its bill's amounts and a re-sent row
-changes nothing.
+Each job upserts every micro-batch into a stored table keyed by bill_id, where the latest load of a bill wins. So a
+correction moves its bill's amounts, however late it comes, and a re-sent row changes nothing.
 """
 
 from __future__ import annotations
@@ -12,79 +9,74 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tabsight.functions.cleaning import clean_doubles
 from tabsight.functions.labels import threshold_label
-from tabsight.plans.bills import PAYMENT, RICH_THRESHOLD
+from tabsight.operators.upserts import StoredTable
+from tabsight.plans.bills import PAYMENT, RICH_THRESHOLD, current_bills
 from tabsight.plans.common import run_folder
 from tabsight.sources.tables import table_location
-from tabsight.streaming.changelog import current_from_log, run_distinct_log
-
-KEY = "bill_id"
-# rows equal in these columns are copies of one load
-IDENTITY = ["bill_id", "loaded_at"]
-# a later load wins; then the larger payment and quantities, then note and channel
-STREAM_ORDER = ["loaded_at", "payment_rs", "candies", "milk_packets", "mangoes_kg", "note", "channel"]
-BILL_COLUMNS = ["bill_id", "customer_code", "shop_id", "billed_at", "loaded_at", "candies", "mangoes_kg",
-                "milk_packets", "payment_rs", "channel", "note"]
-LATE_AFTER = "INTERVAL 24 HOURS"
-
+from tabsight.streaming.tables import stream_source, upsert_stream
 
-def ingest_bills(spark: SparkSession, source: str, state_dir: str) -> DataFrame:
-    """Bring the load log at ``state_dir`` up to date with ``source``; return the log.
-
-    ``state_dir`` holds the log (``loads``) and the stream checkpoint (``checkpoint``);
-    run again with the same folder to continue from where the last run stopped.
-    """
-    return run_distinct_log(spark, source, IDENTITY, f"{state_dir}/loads", f"{state_dir}/checkpoint")
+KEY = ["bill_id"]
+LATE_AFTER = "INTERVAL 24 HOURS"
 
 
-def current_bills(log: DataFrame) -> DataFrame:
-    """One row per bill_id: its latest load."""
-    return current_from_log(log, [KEY], STREAM_ORDER).select(*BILL_COLUMNS)
+def bills_table(root: str) -> StoredTable:
+    """The current bills: one row per bill_id."""
+    return StoredTable(root, KEY, current_bills)
 
 
-def customer_spend(log: DataFrame) -> DataFrame:
-    """Per customer of a current bill: n_bills, total_payment (NULL if none), n_rich."""
-    cur = current_bills(log)
-    return cur.groupBy("customer_code").agg(
+def customer_table(root: str) -> StoredTable:
+    """Current bills with, per customer, n_bills, total_payment (NULL if none is present) and n_rich."""
+    return StoredTable(root, KEY, current_bills, [F.col("customer_code")], [
         F.count(F.lit(1)).alias("n_bills"), F.sum(PAYMENT).alias("total_payment"),
-        F.count_if(F.col(PAYMENT) > RICH_THRESHOLD).alias("n_rich"))
+        F.count_if(F.col(PAYMENT) > RICH_THRESHOLD).alias("n_rich")])
 
 
-def daily_bills(log: DataFrame) -> DataFrame:
-    """Per billing date of current bills: n_bills, total_payment, n_late (loaded over 24 h later)."""
-    cur = current_bills(log)
+def daily_table(root: str) -> StoredTable:
+    """Current bills with, per billing date, n_bills, total_payment and n_late (loaded over 24 h later)."""
     late = F.col("loaded_at") > F.col("billed_at") + F.expr(LATE_AFTER)
-    return cur.groupBy(F.to_date("billed_at").alias("bill_date")).agg(
-        F.count(F.lit(1)).alias("n_bills"), F.sum(PAYMENT).alias("total_payment"), F.count_if(late).alias("n_late"))
+    return StoredTable(root, KEY, current_bills, [F.to_date("billed_at").alias("bill_date")], [
+        F.count(F.lit(1)).alias("n_bills"), F.sum(PAYMENT).alias("total_payment"), F.count_if(late).alias("n_late")])
 
 
-def labelled_bills(log: DataFrame) -> DataFrame:
-    """Current bills with their RICH/POOR category."""
-    cur = current_bills(log)
-    return cur.select(KEY, "customer_code", "loaded_at", PAYMENT,
-                      threshold_label(PAYMENT, RICH_THRESHOLD).alias("customer_category"))
+def arriving_bills(spark: SparkSession, source: str) -> DataFrame:
+    """The stream of bills at ``source``, NaN turned into NULL."""
+    return clean_doubles(stream_source(spark, source, spark.read.parquet(source).schema))
 
 
-def _log(spark, tables_dir, out_dir, name) -> DataFrame:
-    state = run_folder(spark, name, out_dir)
-    return ingest_bills(spark, table_location(tables_dir, "bills"), state)
+def _like(rows: DataFrame) -> DataFrame:
+    return rows.sparkSession.createDataFrame([], rows.schema)
 
 
 def bill_stream_ingest(spark, tables_dir, out_dir=None) -> DataFrame:
     """Stream the bills into the current bills table (one row per bill_id, latest load wins)."""
-    return current_bills(_log(spark, tables_dir, out_dir, "bill_stream"))
+    table = bills_table(run_folder(spark, "bill_stream", out_dir))
+    rows = arriving_bills(spark, table_location(tables_dir, "bills"))
+    upsert_stream(rows, table)
+    return table.rows(_like(rows))
 
 
 def stream_customer_spend(spark, tables_dir, out_dir=None) -> DataFrame:
     """Stream the bills and keep per customer the current bills' count, total and RICH count."""
-    return customer_spend(_log(spark, tables_dir, out_dir, "customer_spend_stream"))
+    table = customer_table(run_folder(spark, "customer_spend_stream", out_dir))
+    rows = arriving_bills(spark, table_location(tables_dir, "bills"))
+    upsert_stream(rows, table)
+    return table.summary(_like(rows))
 
 
 def stream_daily_bills(spark, tables_dir, out_dir=None) -> DataFrame:
     """Stream the bills and keep per billing day the current bills' count, total and late arrivals."""
-    return daily_bills(_log(spark, tables_dir, out_dir, "daily_bills_stream"))
+    table = daily_table(run_folder(spark, "daily_bills_stream", out_dir))
+    rows = arriving_bills(spark, table_location(tables_dir, "bills"))
+    upsert_stream(rows, table)
+    return table.summary(_like(rows))
 
 
 def bill_label_stream(spark, tables_dir, out_dir=None) -> DataFrame:
     """Stream the bills and keep the labelled table, corrections replacing earlier labels."""
-    return labelled_bills(_log(spark, tables_dir, out_dir, "bill_label_stream"))
+    table = bills_table(run_folder(spark, "bill_label_stream", out_dir))
+    rows = arriving_bills(spark, table_location(tables_dir, "bills")).withColumn(
+        "customer_category", threshold_label(PAYMENT, RICH_THRESHOLD))
+    upsert_stream(rows, table)
+    return table.rows(_like(rows)).select("bill_id", "customer_code", "loaded_at", PAYMENT, "customer_category")

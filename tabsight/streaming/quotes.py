@@ -2,30 +2,26 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tabsight.operators.upserts import StoredTable
 from tabsight.plans.common import run_folder
 from tabsight.sources.tables import table_location
-from tabsight.streaming.changelog import run_distinct_log
+from tabsight.streaming.tables import stream_source, upsert_stream
 
-# rows equal in these columns are copies of one quote
-IDENTITY = ["ticker", "trade_date"]
 
-
-def ingest_quotes(spark: SparkSession, source: str, state_dir: str) -> DataFrame:
-    """Bring the log of distinct quotes at ``state_dir`` up to date with ``source``."""
-    return run_distinct_log(spark, source, IDENTITY, f"{state_dir}/quotes", f"{state_dir}/checkpoint")
-
-
-def loss_rate(log: DataFrame) -> DataFrame:
-    """Per ticker: distinct rows, loss rows (change below 0) and their ratio."""
-    out = log.groupBy("ticker").agg(F.count(F.lit(1)).alias("n_rows"), F.count_if(F.col("chg_pct") < 0).alias("n_loss"))
-    return out.withColumn("probability",
-                          F.try_divide(F.col("n_loss").cast("double"), F.col("n_rows").cast("double")))
+def quotes_table(root: str) -> StoredTable:
+    """The distinct quotes with, per ticker, the number of rows and of loss rows (change below 0)."""
+    loss = (F.col("chg_pct") < 0) & ~F.isnan("chg_pct")
+    return StoredTable(root, ["ticker", "trade_date"], DataFrame.distinct, [F.col("ticker")],
+                       [F.count(F.lit(1)).alias("n_rows"), F.count_if(loss).alias("n_loss")])
 
 
 def stream_quote_loss_rate(spark, tables_dir, out_dir=None) -> DataFrame:
     """Stream the quotes and keep per ticker the share of loss sessions, repeats counted once."""
-    state = run_folder(spark, "quote_loss_stream", out_dir)
-    return loss_rate(ingest_quotes(spark, table_location(tables_dir, "quotes"), state))
+    source = table_location(tables_dir, "quotes")
+    like = spark.read.parquet(source)
+    table = quotes_table(run_folder(spark, "quote_loss_stream", out_dir))
+    upsert_stream(stream_source(spark, source, like.schema), table)
+    return table.summary(like).withColumn("probability", F.col("n_loss") / F.col("n_rows"))

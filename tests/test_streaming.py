@@ -9,10 +9,13 @@ import tempfile
 
 from pyspark.sql import functions as F
 
+from tabsight.operators.dedupe import latest_per_key
+from tabsight.operators.upserts import StoredTable
 from tabsight.plans import bills as batch_bills
 from tabsight.plans import merge
 from tabsight.streaming import bills as stream_bills
 from tabsight.streaming import quotes as stream_quotes
+from tabsight.streaming.tables import upsert_stream
 from tests.compare import rows_equal
 
 
@@ -41,24 +44,42 @@ def test_bill_stream_restarts_without_loss_or_doubles(spark, data_root):
     state = os.path.join(scratch, "state")
     # first run sees one file, the second run the rest plus the first file again (a re-send)
     _deliver(staged, "part-0", inbox)
-    stream_bills.ingest_bills(spark, inbox, state)
-    first = stream_bills.customer_spend(spark.read.parquet(f"{state}/loads")).count()
-    assert first > 0
+    table = stream_bills.customer_table(state)
+
+    def run():
+        upsert_stream(stream_bills.arriving_bills(spark, inbox), table)
+        return table.state(spark)[0]
+
+    assert run() == 1
+    like = batch_bills.read_bills(spark, tables)
+    assert table.summary(like).count() > 0
     for p in (1, 2):
         _deliver(staged, f"part-{p}", inbox)
     raw.where(F.pmod(F.hash("loaded_at"), F.lit(3)) == 0).coalesce(1).write.parquet(os.path.join(staged, "resent"))
     _deliver(staged, "resent", inbox)
-    log = stream_bills.ingest_bills(spark, inbox, state)
-    again = stream_bills.ingest_bills(spark, inbox, state)
-    assert log.count() == again.count()
-    assert log.count() == log.select("bill_id", "loaded_at").distinct().count()
-    want = batch_bills.current_bills(batch_bills.read_bills(spark, tables))
-    ok, why = rows_equal([tuple(r) for r in stream_bills.current_bills(log).collect()], [tuple(r) for r in want.collect()])
+    assert run() == 2
+    assert run() == 2  # nothing new has arrived
+    want = batch_bills.current_bills(like)
+    ok, why = rows_equal([tuple(r) for r in table.rows(like).collect()], [tuple(r) for r in want.collect()])
+    assert ok, why
+    spend = want.groupBy("customer_code").agg(F.count(F.lit(1)), F.sum("payment_rs"), F.count_if(F.col("payment_rs") > 200))
+    ok, why = rows_equal([tuple(r) for r in table.summary(like).collect()], [tuple(r) for r in spend.collect()])
     assert ok, why
-    spend = {r["customer_code"]: r for r in stream_bills.customer_spend(log).collect()}
-    batch = want.groupBy("customer_code").agg(F.count(F.lit(1)).alias("n"), F.count_if(F.col("payment_rs") > 200).alias("r"))
-    for r in batch.collect():
-        assert spend[r["customer_code"]]["n_bills"] == r["n"] and spend[r["customer_code"]]["n_rich"] == r["r"]
+
+
+def test_upsert_rewrites_only_touched_parts_and_moves_corrected_amounts(spark, tmp_path):
+    table = StoredTable(str(tmp_path), ["id"], lambda rows: latest_per_key(rows, ["id"], ["at"]), [F.col("who")],
+                        [F.count(F.lit(1)).alias("n"), F.sum("paid").alias("paid")], parts=4)
+    rows = lambda *x: spark.createDataFrame(list(x), "id long, at int, who string, paid double")
+    assert table.rows(rows()).count() == table.summary(rows()).count() == 0
+    table.upsert(rows(*((i, 1, "a" if i < 20 else "b", 1.0) for i in range(40))))
+    before = {x.part: x.folder for x in table.state(spark)[2]}
+    assert len(before) == 4
+    correction = rows((3, 2, "b", 5.0))
+    for _ in range(2):  # the second time changes nothing
+        table.upsert(correction)
+        assert {x.who: (x.n, x.paid) for x in table.summary(rows()).collect()} == {"a": (19, 19.0), "b": (21, 25.0)}
+    assert sum(before[x.part] != x.folder for x in table.state(spark)[2]) == 1
 
 
 def test_quote_stream_counts_repeats_once(spark, data_root):
@@ -77,12 +98,13 @@ def test_merge_is_idempotent_and_order_free(spark, data_root):
     day = F.to_date("loaded_at")
     dates = sorted(r[0] for r in bills.select(day).distinct().collect())
     middle = dates[len(dates) // 2]
-    merge.merge_dates(spark, bills, root, upto=middle)
-    version, last, _ = merge.merge_state(spark, root)
+    merge.merge_dates(bills, root, upto=middle)
+    version, last, _ = merge.merged_bills(root).state(spark)
     assert version == 1 and last == middle
-    final = merge.merge_dates(spark, bills, root)
+    final = merge.merge_dates(bills, root)
     # re-applying a batch that is already merged changes nothing
-    replay = merge.merge_into(final, bills.where(day == F.lit(middle)))
+    merge.merged_bills(root).upsert(bills.where(day == F.lit(middle)))
+    replay = merge.merged_bills(root).rows(bills)
     ok, why = rows_equal([tuple(r) for r in replay.collect()], [tuple(r) for r in final.collect()])
     assert ok, why
     want = batch_bills.current_bills(bills)
@@ -96,10 +118,10 @@ def test_merge_takes_later_rows_of_a_merged_date_and_restarts(spark, tmp_path):
     at = lambda hour, day=1: datetime.datetime(2024, 5, day, hour)
     bill = lambda i, loaded, paid: (i, "c", 1, at(0), loaded, 1, 1.0, 1, paid, "till", None)
     first = [bill(1, at(8), 10.0), bill(2, at(9), 20.0)]
-    merge.merge_dates(spark, spark.createDataFrame(first, columns), str(tmp_path))
+    merge.merge_dates(spark.createDataFrame(first, columns), str(tmp_path))
     # A run that stopped after writing the table and before the log leaves a folder that nothing names.
-    spark.createDataFrame(first, columns).write.parquet(str(tmp_path / "target" / "v2-stopped"))
+    spark.createDataFrame(first, columns).write.parquet(str(tmp_path / "v2-stopped" / "rows" / "part=0"))
     later = first + [bill(1, at(18), 11.0), bill(3, at(19), 30.0), bill(4, at(1, 2), 40.0)]
-    found = merge.merge_dates(spark, spark.createDataFrame(later, columns), str(tmp_path)).collect()
+    found = merge.merge_dates(spark.createDataFrame(later, columns), str(tmp_path)).collect()
     assert {r.bill_id: r.payment_rs for r in found} == {1: 11.0, 2: 20.0, 3: 30.0, 4: 40.0}
-    assert merge.merge_state(spark, str(tmp_path))[:2] == (2, datetime.date(2024, 5, 2))
+    assert merge.merged_bills(str(tmp_path)).state(spark)[:2] == (2, datetime.date(2024, 5, 2))
