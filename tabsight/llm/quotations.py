@@ -10,7 +10,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tabsight.llm.components import connected_components
 from tabsight.session import new_run_dir
 
 _QUOTED = r"^\s*((?:>\s*)+)(.*)$"
@@ -47,6 +46,22 @@ def _latest_writers(lines: DataFrame) -> DataFrame:
     return found.select("message_id", F.coalesce("near", "carried").alias("writer")).where("writer IS NOT NULL")
 
 
+def _first_messages(answers: DataFrame, root: str) -> DataFrame:
+    """message_id, first: the message that began the conversation of each answer.
+
+    Every message answers one earlier message at most, so each round doubles the steps taken towards the first one and
+    gives one row per answer.
+    """
+    now, k = answers.select("message_id", F.col("answers").alias("first")), 0
+    while True:
+        further = now.select(F.col("message_id").alias("first"), F.col("first").alias("next"))
+        (now.join(further, "first", "left").select("message_id", F.coalesce("next", "first").alias("first"), F.expr("next IS NOT NULL").alias("moved"))
+         .write.parquet(f"{root}/first-{k}"))
+        now, k = answers.sparkSession.read.parquet(f"{root}/first-{k}"), k + 1
+        if not now.where("moved").head(1):
+            return now.select("message_id", "first")
+
+
 def link_quotations(messages: DataFrame) -> DataFrame:
     """conversation_id, message_id, answers, quote_levels, text: messages without their quotes, by conversation.
 
@@ -61,8 +76,8 @@ def link_quotations(messages: DataFrame) -> DataFrame:
     votes = _latest_writers(lines).groupBy("message_id", "writer").count()
     votes.groupBy("message_id").agg(F.max_by("writer", F.struct("count", "writer")).alias("answers")).write.parquet(f"{root}/answers")
     answers = spark.read.parquet(f"{root}/answers")
-    groups = connected_components(answers.select(F.col("message_id").alias("a"), F.col("answers").alias("b")))
+    firsts = _first_messages(answers, root)
     own = F.transform(F.array_sort(F.collect_list(F.when(F.col("level") == 0, F.struct("place", "line")))), lambda x: x["line"])
     texts = lines.groupBy("message_id").agg(F.trim(F.array_join(own, "\n")).alias("text"), F.max("level").alias("quote_levels"))
-    return (texts.join(answers, "message_id", "left").join(groups.withColumnRenamed("node", "message_id"), "message_id", "left")
-            .select(F.coalesce("component", "message_id").alias("conversation_id"), "message_id", "answers", "quote_levels", "text"))
+    return (texts.join(answers, "message_id", "left").join(firsts, "message_id", "left")
+            .select(F.coalesce("first", "message_id").alias("conversation_id"), "message_id", "answers", "quote_levels", "text"))
