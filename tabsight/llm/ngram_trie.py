@@ -17,16 +17,14 @@ import numpy as np
 
 #: Share of a count that goes to unseen successors.
 DISCOUNT = 0.75
-#: Pairs and triples of words seen less often than this are left to the lower orders.
-MIN_COUNT = 2
 
 _MAGIC = b"NTRI"
 _HEADER = "<4sIQQQ"  # magic, shard, body bytes, tokens, distinct words
-_STEP = 8 / 255  # of the logarithmic scale: from 10**-8 to 1
+_STEP = 10.2 / 255  # of the logarithmic scale: low enough for a pair seen once after a word of a billion tokens
 
 
 def quantise(p: np.ndarray) -> np.ndarray:
-    """Codes of probabilities: 0 for less than 10**-8, else the next lower of 255 values up to 1."""
+    """Codes of probabilities: 0 for less than 10**-10.16, else the next lower of 255 values up to 1."""
     with np.errstate(divide="ignore"):
         return np.clip(np.floor(np.log10(p) / _STEP + 1e-9) + 255, 0, 255).astype(np.uint8)
 
@@ -132,27 +130,19 @@ def build_shard(shard: int, b: np.ndarray, a: np.ndarray, c: np.ndarray, n: np.n
     ba, bc, b = ba[starts], bc[starts], b[starts]
     pairs, pair = np.unique(bc, return_inverse=True)
     seen = np.bincount(pair, triple, minlength=len(pairs)).astype(np.int64)
-    kept = np.flatnonzero(seen >= MIN_COUNT)
-    place = np.full(len(pairs), -1)
-    place[kept] = np.arange(len(kept))
-    pairs, owner = pairs[kept], (pairs[kept] >> np.uint64(32)).astype(np.int64)
-    p2 = quantise((seen[kept] - DISCOUNT) / total[owner])
+    owner = (pairs >> np.uint64(32)).astype(np.int64)
+    p2 = quantise((seen - DISCOUNT) / total[owner])
     rest2 = np.maximum(quantise(1 - np.bincount(owner, LEVELS[p2], minlength=len(words))), 1)
     first = np.searchsorted(owner, np.arange(len(words) + 1))  # monotone pointers from words to their successors
     contexts, context = np.unique(ba, return_inverse=True)
     of_context = np.bincount(context, triple, minlength=len(contexts))
-    strong = triple >= MIN_COUNT
-    used = np.unique(context[strong])
-    number = np.full(len(contexts), -1)
-    number[used] = np.arange(len(used))
-    context, b, triple, relative = number[context[strong]], b[strong], triple[strong], place[pair[strong]] - first[b[strong]]
-    p3 = quantise((triple - DISCOUNT) / of_context[used][context])
-    rest3 = np.maximum(quantise(1 - np.bincount(context, LEVELS[p3], minlength=len(used))), 1)
-    middle = (contexts[used] >> np.uint64(32)).astype(np.int64)
+    p3 = quantise((triple - DISCOUNT) / of_context[context])
+    rest3 = np.maximum(quantise(1 - np.bincount(context, LEVELS[p3], minlength=len(contexts))), 1)
+    middle = (contexts >> np.uint64(32)).astype(np.int64)
     room = np.cumsum(np.concatenate([[0], (first[middle + 1] - first[middle])]))  # pointers from contexts
-    keys = room[context] + relative
+    keys = room[context] + pair - first[b]
     order = np.argsort(keys, kind="stable")
-    body = b"".join([*map(Monotone.encode, (words, pairs, first, contexts[used], room, keys[order]))])
+    body = b"".join([*map(Monotone.encode, (words, pairs, first, contexts, room, keys[order]))])
     body += b"".join(x.tobytes() for x in (total.astype("<u8"), rest2, p2, rest3, p3[order]))
     return struct.pack(_HEADER, _MAGIC, shard, len(body), int(total.sum()), len(words)) + body
 

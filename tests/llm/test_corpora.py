@@ -139,7 +139,7 @@ def test_trie_scores_equal_counted_probabilities(spark):
     def probability(a, b, c):
         p = (one[c] + 0.5) / (n + 0.5 * (v + 1))
         for counts, context, total in ((two, (b,), after[b]), (three, (a, b), after2[a, b])):
-            kept = {k[-1]: coded((x - 0.75) / total) for k, x in counts.items() if k[:-1] == context and x >= 2}
+            kept = {k[-1]: coded((x - 0.75) / total) for k, x in counts.items() if k[:-1] == context}
             if kept:
                 p = kept.get(c, 0) + max(coded(1 - sum(kept.values())), LEVELS[1]) * p
         return p
