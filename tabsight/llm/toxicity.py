@@ -1,6 +1,6 @@
 """Toxicity scores from a word classifier that is trained not to react to identity terms.
 
-The classifier is a logistic regression over the distinct words of a text. For every labelled text
+The classifier is a logistic regression over the distinct words of a text and their beginnings. For every labelled text
 that names a group of people, counterfactual texts name another group of the same kind instead.
 Training penalises the squared change of the score between both, so a neutral mention of a group
 does not raise the score, even where toxic examples mention it more often.
@@ -9,6 +9,7 @@ does not raise the score, even where toxic examples mention it more often.
 from __future__ import annotations
 
 import zlib
+from collections import Counter
 from collections.abc import Iterator
 
 import numpy as np
@@ -35,21 +36,36 @@ IDENTITY_TERMS = [
 ]
 
 
-def _features(text: str | None) -> np.ndarray:
-    """Distinct places in the weight vector of a text's words and of their beginnings, which inflected words share."""
-    words = set(words_of(text))
+def _places(words: set[bytes]) -> np.ndarray:
     begun = {word[:_BEGINNING] + b"-" for word in words}
     return np.unique(np.fromiter(map(zlib.crc32, words | begun), dtype=np.int64) & ((1 << _BITS) - 1))
 
 
-def _place(term: str) -> int:
-    return zlib.crc32(words_of(term)[0]) & ((1 << _BITS) - 1)
+def _features(text: str | None) -> np.ndarray:
+    """Distinct places in the weight vector of a text's words and of their beginnings, which inflected words share."""
+    return _places(set(words_of(text)))
+
+
+def _changes(text: str | None) -> list[list[int]]:
+    """For each counterfactual of a text, the places p that its features gain, and ~p for those that they lose.
+
+    Where a text names both groups, exchanging them leaves its features as they are; that gives no counterfactual.
+    """
+    words, changes = set(words_of(text)), []
+    for group in IDENTITY_TERMS:
+        terms = {words_of(term)[0] for term in group}
+        for old in sorted(terms & words):
+            for new in sorted(terms - words):
+                before, after = _places(words), _places(words - {old} | {new})
+                changes.append([*np.setdiff1d(after, before).tolist(), *(~np.setdiff1d(before, after)).tolist()])
+    return changes
 
 
-def fit_classifier(rows: list[np.ndarray], labels: np.ndarray, terms: list[list[str]] | None = None,
+def fit_classifier(rows: list[np.ndarray], labels: np.ndarray, changes: list[list[int]],
                    fairness: float = 1.0, prior: float = 4.0, steps: int = 150) -> np.ndarray:
     """Weights of the words, and the constant last, fitted to feature lists and 0/1 labels.
 
+    ``changes`` has the gained and lost features of every counterfactual text, as ``_changes`` gives them.
     ``prior`` pulls weights to zero, the less the more texts there are.
     ``fairness`` weighs the mean squared change of the score over all counterfactual texts. Features of fewer than
     ``_SEEN`` texts have no weight. The rarer label weighs more, by the root of the ratio of both numbers. Without both labels only the constant differs from zero.
@@ -64,18 +80,13 @@ def fit_classifier(rows: list[np.ndarray], labels: np.ndarray, terms: list[list[
     often = np.bincount(words, minlength=1 << _BITS) >= _SEEN
     names, column = np.unique(words[often[words]], return_inverse=True)
     row = row[often[words]]
-    # A counterfactual text differs from its original by one word taken out and one put in.
-    out, into = [], []
-    for group in terms if terms is not None else IDENTITY_TERMS:
-        places = [k if k < len(names) and names[k] == p else -1 for p in map(_place, group) for k in [int(np.searchsorted(names, p))]]
-        for old in places:
-            for new in places:
-                if old != new and old >= 0:
-                    times = int((column == old).sum())
-                    out.append((old, times))
-                    into.append(new)
-    old, times = (np.array([x[k] for x in out], dtype=np.int64) for k in (0, 1))
-    new = np.array(into, dtype=np.int64)
+    alike = Counter(map(tuple, changes))
+    times = np.array([*alike.values()], dtype=np.float64)
+    signed = np.array([x for change in alike for x in change], dtype=np.int64)
+    swap, sign = np.repeat(np.arange(len(alike)), [len(x) for x in alike]), np.where(signed < 0, -1.0, 1.0)
+    place = np.where(signed < 0, ~signed, signed)
+    at = np.searchsorted(names, place)
+    at[np.append(names, -1)[at] != place] = len(names)
     weight = np.where(labels == 1, np.sqrt((1 - share) / share), 1.0)
     weight /= weight.sum()
     w, constant = np.zeros(len(names) + 1), weights[-1]  # the last place is a word without a weight
@@ -84,10 +95,9 @@ def fit_classifier(rows: list[np.ndarray], labels: np.ndarray, terms: list[list[
         p = 1 / (1 + np.exp(-np.bincount(row, w[column], minlength=len(rows)) - constant))
         error = (p - labels) * weight
         gradient = np.bincount(column, error[row], minlength=len(w)) + prior / len(labels) * w
-        if len(out):
-            change = 2 * fairness * times / times.sum() * (w[old] - w[new])
-            np.add.at(gradient, old, change)
-            np.add.at(gradient, new, -change)
+        if len(alike):
+            change = np.bincount(swap, sign * w[at], minlength=len(alike))  # of the whole score
+            gradient += np.bincount(at, sign * (2 * fairness * times / times.sum() * change)[swap], minlength=len(w))
         gradient[-1] = 0
         # Adam steps
         first, second = 0.9 * first + 0.1 * gradient, 0.999 * second + 0.001 * gradient ** 2
@@ -101,9 +111,10 @@ def fit_classifier(rows: list[np.ndarray], labels: np.ndarray, terms: list[list[
 
 def _labelled_features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        rows = [_features(x.as_py()) for x in batch.column("text")]
-        yield pa.RecordBatch.from_arrays([batch.column("doc_id"), batch.column("toxic"), pa.array(rows, pa.list_(pa.int32()))],
-                                         ["doc_id", "toxic", "words"])
+        texts = batch.column("text").to_pylist()
+        words, changes = pa.array(map(_features, texts), pa.list_(pa.int32())), pa.array(map(_changes, texts), pa.list_(pa.list_(pa.int32())))
+        yield pa.RecordBatch.from_arrays([batch.column("doc_id"), batch.column("toxic"), words, changes],
+                                         ["doc_id", "toxic", "words", "changes"])
 
 
 def train_classifier(docs: DataFrame, labels: DataFrame, max_labelled: int = MAX_LABELLED) -> np.ndarray:
@@ -114,10 +125,11 @@ def train_classifier(docs: DataFrame, labels: DataFrame, max_labelled: int = MAX
     chosen = (labels.where("doc_id IS NOT NULL AND toxic IS NOT NULL").groupBy("doc_id")
               .agg(F.max("toxic").cast("int").alias("toxic")).orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_labelled))
     rows = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").select(F.col("doc_id").cast("long"), "text", "toxic")
-    table = rows.mapInArrow(_labelled_features, "doc_id long, toxic int, words array<int>").toArrow().sort_by("doc_id")
+    table = rows.mapInArrow(_labelled_features, "doc_id long, toxic int, words array<int>, changes array<array<int>>").toArrow().sort_by("doc_id")
     words = table.column("words").combine_chunks()
     lists = np.split(words.flatten().to_numpy(), words.offsets.to_numpy()[1:-1]) if len(words) else []
-    return fit_classifier(lists, table.column("toxic").to_numpy())
+    changes = [x for row in table.column("changes").to_pylist() for x in row]
+    return fit_classifier(lists, table.column("toxic").to_numpy(), changes)
 
 
 def score_toxicity(docs: DataFrame, weights: np.ndarray) -> DataFrame:

@@ -15,7 +15,7 @@ from tabsight.llm.licences import licence_templates, scan_licences
 from tabsight.llm.quality import fit_quality_trees, quality_verdicts
 from tabsight.llm.token_files import read_token_digests, write_token_files
 from tabsight.llm.token_ids import TokenEncoder
-from tabsight.llm.toxicity import _place, fit_classifier, score_toxicity, train_classifier
+from tabsight.llm.toxicity import _changes, _features, fit_classifier, score_toxicity, train_classifier
 
 ODD = [None, "", " ", "  a", " a  b ", "a\n b", "a \n b\t c   d", "x<|endoftext|> y", "a  ", "don't  I'll", "a \x0b b \x1c c",
        "é ü 😀 á   x", "word " * 30_000]
@@ -107,12 +107,14 @@ def test_boosted_trees_keep_constraints_and_learn():
     assert (fit_boosted_trees(x, y * 0, [0, 0]).score(x) < 0.01).all()
 
 
-def test_identity_terms_get_equal_weights():
+def test_texts_that_name_another_group_score_alike():
     # Made up so that one group is named in more insults than the other.
     texts = ["women fools", "women fools", "women fools", "women fools", "men fools", "women", "men", "men", "men", "men"] * 5
-    rows = [np.array(sorted({_place(w) for w in t.split()})) for t in texts]
-    labels = np.array(["fools" in t for t in texts], dtype=int)
-    gaps = [abs(w[_place("women")] - w[_place("men")]) for w in (fit_classifier(rows, labels, fairness=f) for f in (0.0, 10.0))]
+    labels, changes = np.array(["fools" in t for t in texts], dtype=int), [x for t in texts for x in _changes(t)]
+    gaps = []
+    for fairness in (0.0, 10.0):
+        w = fit_classifier([_features(t) for t in texts], labels, changes, fairness=fairness)
+        gaps.append(abs(w[_features("women")].sum() - w[_features("men")].sum()))
     assert gaps[1] < 0.2 * gaps[0]
 
 
