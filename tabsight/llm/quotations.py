@@ -2,7 +2,9 @@
 
 Lines that begin with ">" are quoted, one level per mark. The text of a quoted line, normalised and
 hashed, leads to the latest earlier message that wrote it. A message answers the one that most of
-its first-level quotes come from; messages that answer each other are one conversation.
+its first-level quotes come from. Where none of these is known, as when the message answered is
+missing, the next deeper level that leads to a message counts. Messages that answer each other are
+one conversation.
 """
 
 from __future__ import annotations
@@ -31,19 +33,19 @@ def parse_lines(messages: DataFrame) -> DataFrame:
 
 
 def _latest_writers(lines: DataFrame) -> DataFrame:
-    """message_id, writer for each first-level quoted line: the latest earlier message with that line of its own.
+    """message_id, level, writer for each quoted line: the latest earlier message with that line of its own.
 
     Messages are looked through in spans of ids, so one frequent passage is many small groups; of each span only
     the last writer is carried on to later ones.
     """
-    rows = lines.where("passage IS NOT NULL AND level <= 1").withColumn("span", F.floor(F.col("message_id") / _SPAN))
+    rows = lines.where("passage IS NOT NULL").withColumn("span", F.floor(F.col("message_id") / _SPAN))
     writer = F.when(F.col("level") == 0, F.col("message_id"))
     inside = Window.partitionBy("passage", "span").orderBy("message_id").rangeBetween(Window.unboundedPreceding, -1)
     earlier = Window.partitionBy("passage").orderBy("span").rowsBetween(Window.unboundedPreceding, -1)
     spans = rows.groupBy("passage", "span").agg(F.max(writer).alias("last")).select(
         "passage", "span", F.max("last").over(earlier).alias("carried"))
-    found = rows.withColumn("near", F.max(writer).over(inside)).where("level = 1").join(spans, ["passage", "span"])
-    return found.select("message_id", F.coalesce("near", "carried").alias("writer")).where("writer IS NOT NULL")
+    found = rows.withColumn("near", F.max(writer).over(inside)).where("level > 0").join(spans, ["passage", "span"])
+    return found.select("message_id", "level", F.coalesce("near", "carried").alias("writer")).where("writer IS NOT NULL")
 
 
 def _first_messages(answers: DataFrame, root: str) -> DataFrame:
@@ -73,8 +75,8 @@ def link_quotations(messages: DataFrame) -> DataFrame:
     known = messages.where("message_id IS NOT NULL").groupBy("message_id").agg(F.coalesce(F.max("text"), F.lit("")).alias("text"))
     parse_lines(known).write.parquet(f"{root}/lines")
     lines = spark.read.parquet(f"{root}/lines")
-    votes = _latest_writers(lines).groupBy("message_id", "writer").count()
-    votes.groupBy("message_id").agg(F.max_by("writer", F.struct("count", "writer")).alias("answers")).write.parquet(f"{root}/answers")
+    votes = _latest_writers(lines).groupBy("message_id", "level", "writer").count()
+    votes.groupBy("message_id").agg(F.max_by("writer", F.struct(-F.col("level"), "count", "writer")).alias("answers")).write.parquet(f"{root}/answers")
     answers = spark.read.parquet(f"{root}/answers")
     firsts = _first_messages(answers, root)
     own = F.transform(F.array_sort(F.collect_list(F.when(F.col("level") == 0, F.struct("place", "line")))), lambda x: x["line"])

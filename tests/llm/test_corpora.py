@@ -167,3 +167,11 @@ def test_quotes_lead_to_conversations(spark):
     found = {r.message_id: tuple(r) for r in link_quotations(spark.createDataFrame(rows, "message_id long, text string")).collect()}
     assert found == {10: (10, 10, None, 0, "Shall we meet?\nAt noon."), 11: (11, 11, None, 0, "Other news."), 12: (10, 12, 10, 1, "Yes."),
                      13: (10, 13, 12, 2, "Fine."), 20: (20, 20, None, 1, "Hm."), 21: (21, 21, None, 0, ""), 9000: (10, 9000, 10, 1, "Too late.")}
+
+
+def test_deeper_quotes_lead_past_a_missing_message(spark):
+    # Made-up mails: the answer to 1 is missing, 5 quotes it and 1 below it; 6 quotes 5, and 2 more often but deeper.
+    rows = [(1, "Is it open?"), (2, "Red.\nBlue."), (5, "> > Is it open?\n> It was lost.\nThanks."), (6, "> > Red.\n> > Blue.\n> Thanks.\nBye."),
+            (7, "> > > Is it open?\n> > Red.\nWell.")]
+    found = {r.message_id: (r.conversation_id, r.answers) for r in link_quotations(spark.createDataFrame(rows, "message_id long, text string")).collect()}
+    assert found == {1: (1, None), 2: (2, None), 5: (1, 1), 6: (1, 5), 7: (2, 2)}
