@@ -1,33 +1,49 @@
-"""Licence scan: lines and whole texts compared with licence templates by Dice over word bigrams.
+"""Licence scan: texts and runs of their words compared with licence templates by Dice over word bigrams.
 
 A text is normalised to lower-case words. Two texts' Dice coefficient is twice the number of
 shared distinct word bigrams over the sum of both numbers. It can only reach the threshold t when
-the sizes a and b satisfy a >= b * t / (2 - t), and the other way round; so sizes alone rule out
-most templates before any bigram is compared. Only built-in expressions are used.
+the sizes a and b satisfy a >= b * t / (2 - t), and the other way round, and when as many bigrams
+are shared. So sizes and shared words alone rule out most templates before any bigram is compared.
+Only built-in expressions are used.
 """
 
 from __future__ import annotations
 
+from pathlib import Path
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 THRESHOLD = 0.8
-#: Rows of templates, one per size that a match can have, that are sent to all tasks; more are joined by a shuffle.
-SMALL = 10_000
+#: Full texts of licences, one file each.
+FULL_TEXTS = Path(__file__).with_name("licence_texts")
 
-#: Short notices by which texts state their licence.
+#: Notices and headers by which texts state their licence.
 NOTICES = {
-    "Apache-2.0": ["Licensed under the Apache License, Version 2.0."],
+    "Apache-2.0": ["Licensed under the Apache License, Version 2.0.",
+                   "Licensed under the Apache License, Version 2.0 (the \"License\"); you may not use this file except in "
+                   "compliance with the License. You may obtain a copy of the License at "
+                   "http://www.apache.org/licenses/LICENSE-2.0 Unless required by applicable law or agreed to in writing, "
+                   "software distributed under the License is distributed on an \"AS IS\" BASIS, WITHOUT WARRANTIES OR "
+                   "CONDITIONS OF ANY KIND, either express or implied. See the License for the specific language governing "
+                   "permissions and limitations under the License."],
     "MIT": ["Released under the MIT License.", "Licensed under the MIT License.",
             "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and "
-            "associated documentation files, to deal in the Software without restriction."],
+            "associated documentation files, to deal in the Software without restriction.",
+            "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and "
+            "associated documentation files (the \"Software\"), to deal in the Software without restriction, including "
+            "without limitation the rights to use, copy, modify, merge, publish, distribute, sublicense, and/or sell "
+            "copies of the Software, and to permit persons to whom the Software is furnished to do so, subject to the "
+            "following conditions:"],
     "GPL-3.0": ["This work is licensed under the GNU General Public License, version 3.",
                 "This program is free software: you can redistribute it and/or modify it under the terms of the GNU "
                 "General Public License as published by the Free Software Foundation, either version 3 of the "
                 "License, or (at your option) any later version."],
     "BSD-3-Clause": ["Redistribution and use in source and binary forms, with or without modification, are permitted "
                      "provided that the following conditions are met."],
-    "MPL-2.0": ["This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0."],
+    "MPL-2.0": ["This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0.",
+                "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0. If a copy of the MPL "
+                "was not distributed with this file, You can obtain one at http://mozilla.org/MPL/2.0/."],
     "CC-BY-4.0": ["Licensed under CC BY 4.0.",
                   "This work is licensed under a Creative Commons Attribution 4.0 International License."],
     "CC-BY-SA-4.0": ["Licensed under CC BY-SA 4.0."],
@@ -40,47 +56,70 @@ def _words(text) -> F.Column:
     return F.filter(F.split(F.lower(text), r"[^\p{L}\p{N}]+"), lambda w: w != "")
 
 
-def _bigrams(words) -> F.Column:
-    """Distinct pairs of neighbouring words; a single word is its own pair."""
+def _pairs(words) -> F.Column:
+    """Pairs of neighbouring words in their order; a single word is its own pair."""
     pairs = F.zip_with(F.slice(words, 1, F.greatest(F.size(words) - 1, F.lit(0))),
                        F.slice(words, 2, F.greatest(F.size(words) - 1, F.lit(0))), lambda a, b: F.concat_ws(" ", a, b))
-    return F.when(F.size(words) > 1, F.array_distinct(pairs)).otherwise(F.transform(words, lambda w: F.concat_ws(" ", w)))
+    return F.when(F.size(words) > 1, pairs).otherwise(words)
 
 
 def licence_templates(spark: SparkSession, notices: dict[str, list[str]] | None = None) -> DataFrame:
-    """licence, notice of each template."""
+    """licence, notice of each template: ``notices``, or all known notices, headers and full texts."""
     rows = [(name, text) for name, texts in (NOTICES if notices is None else notices).items() for text in texts]
+    if notices is None:
+        rows += [(path.stem, path.read_text("utf-8")) for path in sorted(FULL_TEXTS.glob("*.txt"))]
     return spark.createDataFrame(rows, "licence string, notice string")
 
 
+def _measured(templates: DataFrame, ratio: float) -> DataFrame:
+    """licence, known, vocabulary, span, least, most, least_words: bigrams and words of each template, and its bounds.
+
+    A match has from ``least`` to ``most`` distinct bigrams and shares ``least`` of them. These begin with
+    ``least_words`` different words at least: as many as it takes when the words that begin most bigrams come first.
+    """
+    known = (templates.where("licence IS NOT NULL AND notice IS NOT NULL").select("licence", _words("notice").alias("words"))
+             .where(F.size("words") > 0)
+             .select("licence", F.array_distinct(_pairs(F.col("words"))).alias("known"), F.array_distinct("words").alias("vocabulary"),
+                     F.greatest(F.size("words") - 1, F.lit(1)).alias("span"))
+             .withColumn("least", F.ceil(F.size("known") * ratio - 1e-9).cast("int"))
+             .withColumn("most", F.floor(F.size("known") / ratio + 1e-9).cast("int"))
+             .withColumn("begins", F.transform("known", lambda x: F.substring_index(x, " ", 1))))
+    times = F.transform(F.array_distinct("begins"), lambda x: F.size(F.filter("begins", lambda y: x == y)))
+    state = lambda total, n: F.struct(total.cast("int").alias("total"), n.cast("int").alias("n"))
+    words = F.aggregate(F.sort_array(times, asc=False), state(F.lit(0), F.lit(0)), lambda s, x: F.when(
+        s["total"] < F.col("least"), state(s["total"] + x, s["n"] + 1)).otherwise(s), lambda s: s["n"])
+    return known.withColumn("least_words", words).drop("begins")
+
+
 def scan_licences(docs: DataFrame, templates: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
     """doc_id, licence, dice, n_parts: the licences that a document states, with the best match.
 
-    Compared are each line and the whole text, so a notice inside a long document counts, and so does a text that
-    is a licence of several lines; n_parts tells how many of them match. Null texts and texts without words state
-    none. Rows with equal doc_id count as one document, and so do rows without one. Several notices of one licence
-    count once per line.
+    Compared are each line, the whole text, and each run of as many words as the template has that begins with one of
+    its bigrams; so a notice counts that is wrapped over lines or stands within a longer one. n_parts tells how many
+    lines and whole texts match; it is 0 where only a run does. Null texts and texts without words state none. Rows with
+    equal doc_id count as one document, and so do rows without one. Several notices of one licence count once per line.
     """
-    ratio = threshold / (2 - threshold)
-    known = (templates.where("licence IS NOT NULL AND notice IS NOT NULL")
-             .select("licence", _bigrams(_words("notice")).alias("known")).withColumn("n_known", F.size("known")))
-    # One row per size that a matching text can have: the join on size compares no template outside the bounds.
-    known = known.where("n_known > 0").withColumn("n", F.explode(F.sequence(
-        F.ceil(F.col("n_known") * ratio - 1e-9).cast("int"), F.floor(F.col("n_known") / ratio + 1e-9).cast("int"))))
-    most, rows = known.agg(F.max("n"), F.count("*")).first()
-    most = most or 0
-    if rows <= SMALL:
-        known = F.broadcast(known)
-    parts = F.when(F.contains("text", F.lit("\n")), F.array_append(F.split("text", "\n"), F.col("text"))).otherwise(
-        F.array("text"))
-    words = docs.select("doc_id", F.posexplode(parts).alias("part", "line")).select("doc_id", "part", _words("line").alias("words"))
-    # n distinct bigrams hold at most n + 1 distinct words.
-    short = words.where(F.size(F.array_distinct("words")).between(1, most + 1))
-    sized = short.select("doc_id", "part", _bigrams("words").alias("bigrams")).withColumn("n", F.size("bigrams"))
-    dice = 2 * F.size(F.array_intersect("bigrams", "known")) / (F.col("n") + F.col("n_known"))
-    return (sized.join(known, "n").withColumn("dice", dice).where(F.col("dice") >= threshold)
+    known = F.broadcast(_measured(templates, threshold / (2 - threshold)))
+    pairs = F.when(F.size("vocabulary") > 1, _pairs(F.col("words"))).otherwise(F.col("words"))
+    # Nested, so that Spark cannot test the costly condition first.
+    matches = F.when(F.size("words") >= F.col("least"), F.when(
+        F.size(F.array_intersect("words", "vocabulary")) >= F.col("least_words"), F.size(F.array_intersect(pairs, "known")) >= F.col("least")))
+    near = docs.select("doc_id", "text", _words("text").alias("words")).join(known, matches).withColumn("pairs", pairs)
+    hits = F.filter(F.transform("pairs", lambda x, i: F.when(F.array_contains("known", x), i + 1)), lambda i: i.isNotNull())
+    near = near.withColumn("hits", hits)
+    # A run can only match when enough of its bigrams, repeated ones included, are the template's.
+    starts = F.filter("hits", lambda x, i: F.get("hits", i + F.col("least") - 1) < x + F.col("span"))
+    part = lambda k, line, start: F.struct(k.cast("int").alias("part"), line.cast("string").alias("line"), start.cast("int").alias("start"))
+    lines = F.when(F.contains("text", F.lit("\n")), F.array_append(F.split("text", "\n"), F.col("text"))).otherwise(F.array("text"))
+    parts = F.concat(F.transform(lines, lambda x, i: part(i, x, F.lit(None))), F.transform(starts, lambda x: part(F.lit(-1), F.lit(None), x)))
+    compared = near.select("doc_id", "licence", "known", "least", "most", "span", "pairs", F.explode(parts).alias("part"))
+    bigrams = F.array_distinct(F.when(F.col("part.start").isNull(), _pairs(_words("part.line"))).otherwise(
+        F.slice("pairs", F.coalesce("part.start", F.lit(1)), F.col("span"))))
+    dice = 2 * F.size(F.array_intersect("bigrams", "known")) / (F.size("bigrams") + F.size("known"))
+    return (compared.select("doc_id", "licence", "known", "least", "most", F.col("part.part").alias("part"), bigrams.alias("bigrams"))
+            .where(F.size("bigrams").between(F.col("least"), F.col("most"))).withColumn("dice", dice).where(F.col("dice") >= threshold)
             .groupBy("doc_id", "licence", "part").agg(F.max("dice").alias("dice"))
-            .groupBy("doc_id", "licence").agg(F.max("dice").alias("dice"), F.count("*").alias("n_parts")))
+            .groupBy("doc_id", "licence").agg(F.max("dice").alias("dice"), F.count_if(F.col("part") >= 0).alias("n_parts")))
 
 
 def licence_report(spark: SparkSession, sf_dir: str) -> DataFrame:

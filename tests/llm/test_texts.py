@@ -11,7 +11,7 @@ import pytest
 from tabsight.llm.boosted_trees import fit_boosted_trees
 from tabsight.llm.edit_counts import apply_edits, build_count_trees
 from tabsight.llm.id_coder import decode_ids, encode_ids
-from tabsight.llm.licences import licence_templates, scan_licences
+from tabsight.llm.licences import FULL_TEXTS, NOTICES, licence_templates, scan_licences
 from tabsight.llm.quality import fit_quality_trees, quality_verdicts
 from tabsight.llm.token_files import read_token_digests, write_token_files
 from tabsight.llm.token_ids import TokenEncoder
@@ -133,3 +133,12 @@ def test_licences_are_found_in_lines_and_whole_texts(spark):
     found = scan_licences(spark.createDataFrame([(i, t, 0) for i, t in enumerate(texts)], DOCS), licence_templates(spark)).collect()
     assert sorted((r.doc_id, r.licence, r.dice) for r in found) == [(0, "Apache-2.0", 1.0), (1, "MIT", 1.0)]
     assert scan_licences(spark.createDataFrame([(1, texts[0], 0)], DOCS), licence_templates(spark, {})).collect() == []
+
+
+def test_licences_are_found_across_and_within_lines(spark):
+    other = "Some words that state nothing at all. " * 40
+    wrapped = NOTICES["MIT"][-1].replace(" ", "\n# ", 30)
+    texts = [f"{other}\n{wrapped}\n{other}", f"{other} This work is licensed under a Creative Commons Attribution 4.0 International License. {other}",
+             other + (FULL_TEXTS / "BSD-3-Clause.txt").read_text() + other, other]
+    found = scan_licences(spark.createDataFrame([(i, t, 0) for i, t in enumerate(texts)], DOCS), licence_templates(spark)).collect()
+    assert sorted((r.doc_id, r.licence, r.dice) for r in found) == [(0, "MIT", 1.0), (1, "CC-BY-4.0", 1.0), (2, "BSD-3-Clause", 1.0)]
