@@ -165,13 +165,14 @@ def whitened_components(spark: SparkSession, sf_dir: str) -> DataFrame:
     fit = fit_whitening(grid, "x")
     if fit is None:
         fit = Whitening(0, np.zeros(0), np.zeros((0, 0)), np.zeros(0), 0.0)
-    whitened = whiten(grid, "x", fit) if fit.n else grid.withColumn("whitened", F.array().cast("array<double>"))
     sums = F.array(*[F.lit(int(s)).cast("long") for s in fit.sums]).cast("array<long>")
     n = F.lit(fit.n).cast("long")
     apart = F.zip_with("x", sums, lambda x, s: F.try_subtract(F.try_multiply(n, x), s))
     deviation = F.aggregate(apart, F.lit(0).cast("long"), lambda total, d: F.try_add(total, F.try_multiply(d, d)))
+    rows = grid.withColumn("deviation", deviation)  # before the rows become one per component
+    whitened = whiten(rows, "x", fit) if fit.n else rows.withColumn("whitened", F.array().cast("array<double>"))
+    error = identity_error(whiten(grid, "x", fit)) if len(fit.variances) else 0.0
     shares = F.array(*[F.lit(float(v / fit.total)) for v in fit.variances]).cast("array<double>")
-    error = identity_error(whitened) if len(fit.variances) else 0.0
-    return (whitened.select("vec_id", deviation.alias("deviation"), F.posexplode("whitened").alias("at", "whitened"))
+    return (whitened.select("vec_id", "deviation", F.posexplode("whitened").alias("at", "whitened"))
             .select("vec_id", (F.col("at") + 1).alias("component"), n.alias("n"), "deviation", "whitened",
                     F.get(shares, F.col("at")).alias("explained"), F.lit(error).alias("identity_error")))
