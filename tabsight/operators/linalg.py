@@ -2,11 +2,11 @@
 
 Least squares and numerical rank use a tall-skinny QR (TSQR; Demmel, Grigori, Hoemmen
 and Langou, 2012): every task reduces its rows of ``[X | y]`` to a small triangular
-factor, the factors are merged in a two-level tree, and only the final
-``(d+1) x (d+1)`` factor per group is decomposed. X^T X is never formed, so rank
-deficiency is detected as reliably as by an SVD of X itself. The work that grows with
-the rows runs in ``mapInPandas`` on executors; the driver never sees a row, and a
-group's rows are never gathered in one place (each task reduces its share first).
+factor per group, the factors of a group are merged, and only its final
+``(d+1) x (d+1)`` factor is decomposed. X^T X is never formed, so rank
+deficiency is detected as reliably as by an SVD of X itself. Thousands of groups are
+factored and solved by one NumPy call each, and a task holds one batch and a bounded number of
+factors. The driver never sees a row, and a large group's rows are reduced before they are shuffled.
 
 Matrix powers use a coordinate (i, j, value) table and joins on the inner index, with
 repeated squaring; 64-bit overflow raises under ANSI mode instead of wrapping.
@@ -14,6 +14,7 @@ repeated squaring; 64-bit overflow raises under ANSI mode instead of wrapping.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
@@ -24,110 +25,92 @@ from pyspark.sql import types as T
 from tabsight.functions.cleaning import all_present
 from tabsight.operators.reshape import qcol
 
-MERGE_FAN_IN = 256
 EPS = float(np.finfo(np.float64).eps)
+# rows of one group that a single small factorisation takes
+BLOCK_ROWS = 32
+# factor rows that a task holds for its groups before it hands them on
+HELD_ROWS = 100_000
 
 
-def _r_factor(block: np.ndarray, width: int) -> np.ndarray:
-    if block.shape[0] == 0:
-        return np.zeros((0, width))
-    r = np.linalg.qr(block, mode="r")
-    return r[: min(block.shape[0], width)]
+def _factors(groups: np.ndarray, rows: np.ndarray, counts: np.ndarray) -> tuple:
+    """Per group (0, 1, ... in any order) an upper triangular factor of its rows, as many rows as columns, and its count.
 
-
-def _factor_rows(r: np.ndarray, n: int, keys: dict, width: int, out_cols: list) -> pd.DataFrame:
-    """A factor as rows; the row count sits on its first row so that sums count it once."""
-    rows = pd.DataFrame(r, columns=[f"r{j}" for j in range(width)])
-    counts = np.zeros(len(rows), dtype=np.int64)
-    if len(rows):
-        counts[0] = n
-    rows["n"] = counts
-    for k, v in keys.items():
-        rows[k] = v
-    return rows[out_cols]
-
-
-def _local_factors(batches, group_cols, value_cols, width, out_cols):
-    """Per task: one running R factor (and row count) per group."""
-    from pyspark import TaskContext
-
-    ctx = TaskContext.get()
-    part = ctx.partitionId() if ctx else 0
-    state = {}
-    for pdf in batches:
-        if pdf.empty:
-            continue
-        groups = pdf.groupby(group_cols, dropna=False, sort=False) if group_cols else [((), pdf)]
-        for key, sub in groups:
-            key = key if isinstance(key, tuple) else (key,)
-            block = sub[value_cols].to_numpy(dtype=np.float64)
-            r, n = state.get(key, (np.zeros((0, width)), 0))
-            state[key] = (_r_factor(np.vstack([r, block]), width), n + len(block))
-    frames = []
-    for key, (r, n) in state.items():
-        keys = dict(zip(group_cols, key))
-        keys["_part"] = np.int64(part)
-        frames.append(_factor_rows(r, n, keys, width, out_cols))
-    if frames:
-        yield pd.concat(frames, ignore_index=True)
-
-
-def _merge(pdf: pd.DataFrame, group_cols, width, out_cols) -> pd.DataFrame:
-    rs = pdf[[f"r{j}" for j in range(width)]].to_numpy(dtype=np.float64)
-    keys = {c: pdf[c].iloc[0] for c in group_cols}
-    keys["_part"] = np.int64(pdf["_part"].min() % MERGE_FAN_IN)
-    return _factor_rows(_r_factor(rs, width), int(pdf["n"].sum()), keys, width, out_cols)
-
-
-def qr_factors(df: DataFrame, cols: list, target: str | None = None, by: list = ()) -> DataFrame:
-    """Per group, the R factor of [X | y] over the rows where every value is present.
-
-    One row per factor row: the group columns, ``r0..r{w-1}`` and ``n`` (rows used, on
-    the factor's first row, 0 on the others).
+    Groups are cut into blocks of equal height, filled up with zero rows, and all blocks are factored by one call; this
+    repeats on the factors until each group has one.
     """
-    by = list(by)
-    value_cols = list(cols) + ([target] if target else [])
-    width = len(value_cols)
-    vnames = [f"v{j}" for j in range(width)]
-    rows = df.where(all_present(*value_cols)).select(
-        *[qcol(b) for b in by], *[qcol(c).cast("double").alias(v) for c, v in zip(value_cols, vnames)])
-    schema = T.StructType([rows.schema[b] for b in by]
-                          + [T.StructField(f"r{j}", T.DoubleType()) for j in range(width)]
-                          + [T.StructField("n", T.LongType()), T.StructField("_part", T.LongType())])
-    out_cols = schema.fieldNames()
-    def factor(batches):
-        return _local_factors(batches, group_cols=by, value_cols=vnames, width=width, out_cols=out_cols)
-
-    def merge(pdf: pd.DataFrame) -> pd.DataFrame:
-        return _merge(pdf, group_cols=by, width=width, out_cols=out_cols)
-
-    local = rows.mapInPandas(factor, schema)
-    first = local.groupBy(*by, (F.col("_part") % MERGE_FAN_IN).alias("_bucket")).applyInPandas(merge, schema)
-    return first.groupBy(*by).applyInPandas(merge, schema).drop("_part")
-
-
-def _solve(pdf: pd.DataFrame, group_cols, d, with_target, feature_names, out_cols) -> pd.DataFrame:
-    width = d + (1 if with_target else 0)
-    r = pdf[[f"r{j}" for j in range(width)]].to_numpy(dtype=np.float64)
-    n = int(pdf["n"].sum())
-    r = np.vstack([r, np.zeros((max(0, width - r.shape[0]), width))])[:width]
-    rx = r[:d, :d]
-    s = np.linalg.svd(rx, compute_uv=False) if n else np.zeros(d)
-    tol = max(n, d) * EPS * (s.max() if s.size else 0.0)
-    rank = int((s > tol).sum()) if n else 0
-    out = pd.DataFrame({"feature": feature_names})
+    width, n_groups = rows.shape[1], int(groups.max()) + 1
+    totals = np.bincount(groups, weights=counts, minlength=n_groups).astype(np.int64)
+    while True:
+        order = np.argsort(groups, kind="stable")
+        groups, rows = groups[order], rows[order]
+        sizes = np.bincount(groups, minlength=n_groups)
+        blocks = -(-sizes // BLOCK_ROWS)
+        place = np.arange(len(groups)) - np.repeat(np.cumsum(sizes) - sizes, sizes)
+        stacked = np.zeros((int(blocks.sum()), max(BLOCK_ROWS, width), width))
+        stacked[(np.cumsum(blocks) - blocks)[groups] + place // BLOCK_ROWS, place % BLOCK_ROWS] = rows
+        small = np.linalg.qr(stacked, mode="r")
+        if len(small) == n_groups:
+            return small, totals
+        rows, groups = small.reshape(-1, width), np.repeat(np.repeat(np.arange(n_groups), blocks), width)
+
+
+def _reduced(pdf: pd.DataFrame, by: list, names: list) -> pd.DataFrame:
+    """The rows of every group replaced by its factor; the group's row count sits on the factor's first row."""
+    groups = pdf.groupby(by, dropna=False, sort=False).ngroup().to_numpy() if by else np.zeros(len(pdf), dtype=np.int64)
+    small, totals = _factors(groups, pdf[names].to_numpy(dtype=np.float64), pdf["n"].to_numpy())
+    width = len(names)
+    out = pd.DataFrame(small.reshape(-1, width), columns=names)
+    out["n"] = np.where(np.arange(len(out)) % width == 0, np.repeat(totals, width), 0)
+    first = np.unique(groups, return_index=True)[1]
+    for c in by:
+        out[c] = pdf[c].take(np.repeat(first, width)).array
+    return out[pdf.columns]
+
+
+def _fold(batches: Iterator[pd.DataFrame], by: list, names: list) -> Iterator[pd.DataFrame]:
+    """One factor per group for a task's rows, or several when the task has very many groups."""
+    held = None
+    for pdf in batches:
+        if len(pdf):
+            held = _reduced(pdf if held is None else pd.concat([held, pdf], ignore_index=True), by, names)
+            if len(held) > HELD_ROWS:
+                yield held
+                held = None
+    if held is not None:
+        yield held
+
+
+def _whole_groups(batches: Iterator[pd.DataFrame], by: list, names: list) -> Iterator[pd.DataFrame]:
+    """One factor per group of rows that come sorted by group; holds a batch and the last group's factor."""
+    held = None
+    for pdf in batches:
+        if len(pdf):
+            held = _reduced(pdf if held is None else pd.concat([held, pdf], ignore_index=True), by, names)
+            if len(held) > len(names):
+                yield held.iloc[:-len(names)]
+                held = held.iloc[-len(names):]
+    if held is not None:
+        yield held
+
+
+def _solved(factors: pd.DataFrame, by: list, names: list, features: list, with_target: bool) -> pd.DataFrame:
+    """Weights, rank and row count of each group, one row per feature, all groups at once."""
+    width, d = len(names), len(features)
+    r = factors[names].to_numpy(dtype=np.float64).reshape(-1, width, width)
+    n = factors["n"].to_numpy().reshape(-1, width).sum(axis=1)
+    u, s, vt = np.linalg.svd(r[:, :d, :d])
+    kept = s > (np.maximum(n, d) * EPS * s.max(axis=1))[:, None]
     if with_target:
-        z = r[:d, d]
-        u, sv, vt = np.linalg.svd(rx)
-        inv = np.array([1.0 / v if v > tol else 0.0 for v in sv])
-        out["weight"] = vt.T @ (inv * (u.T @ z)) if n else np.full(d, np.nan)
+        inverse = np.divide(1.0, s, out=np.zeros_like(s), where=kept)
+        turned = inverse[:, :, None] * (u.transpose(0, 2, 1) @ r[:, :d, d:])
+        weights = np.where(n[:, None] > 0, (vt.transpose(0, 2, 1) @ turned)[:, :, 0], np.nan)
     else:
-        out["weight"] = np.nan
-    out["rank"] = np.int32(rank)
-    out["n_rows"] = np.int64(n)
-    for c in group_cols:
-        out[c] = pdf[c].iloc[0]
-    return out[out_cols]
+        weights = np.full((len(n), d), np.nan)
+    out = pd.DataFrame({"feature": np.tile(np.array(features, dtype=object), len(n)), "weight": weights.ravel(),
+                        "rank": np.repeat(kept.sum(axis=1), d).astype(np.int32), "n_rows": np.repeat(n, d)})
+    for c in by:
+        out[c] = factors[c].iloc[::width].take(np.repeat(np.arange(len(n)), d)).array
+    return out
 
 
 def least_squares(df: DataFrame, cols: list, target: str, by: list = (), names: list | None = None) -> DataFrame:
@@ -147,22 +130,29 @@ def matrix_rank(df: DataFrame, cols: list, by: list = ()) -> DataFrame:
 
 
 def _fit(df, cols, target, by, names):
-    by = list(by)
-    names = list(names or cols)
-    factors = qr_factors(df, cols, target, by)
-    schema = T.StructType([factors.schema[b] for b in by] + [
-        T.StructField("feature", T.StringType()), T.StructField("weight", T.DoubleType()),
-        T.StructField("rank", T.IntegerType()), T.StructField("n_rows", T.LongType())])
-    def solve(pdf: pd.DataFrame) -> pd.DataFrame:
-        return _solve(pdf, group_cols=by, d=len(cols), with_target=target is not None,
-                      feature_names=names, out_cols=schema.fieldNames())
+    by, features = list(by), list(names or cols)
+    value_cols = list(cols) + ([target] if target else [])
+    vnames = [f"v{j}" for j in range(len(value_cols))]
+    rows = df.where(all_present(*value_cols)).select(
+        *[qcol(b) for b in by], *[qcol(c).cast("double").alias(v) for c, v in zip(value_cols, vnames)],
+        F.lit(1).cast("long").alias("n"))
+    keys = [rows.schema[b] for b in by]
+    schema = T.StructType(keys + [T.StructField("feature", T.StringType()), T.StructField("weight", T.DoubleType()),
+                                  T.StructField("rank", T.IntegerType()), T.StructField("n_rows", T.LongType())])
+
+    def fold(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        return _fold(batches, by, vnames)
+
+    def solve(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for factors in _whole_groups(batches, by, vnames):
+            yield _solved(factors, by, vnames, features, target is not None)[schema.fieldNames()]
 
+    factors = rows.mapInPandas(fold, rows.schema)
     if by:
-        return factors.groupBy(*by).applyInPandas(solve, schema)
-    # a global fit: the factor of an empty table has no row, so add a zero row to keep one group
-    zero = factors.sparkSession.createDataFrame(
-        [tuple([0.0] * (len(cols) + (1 if target else 0)) + [0])], factors.schema)
-    return factors.unionByName(zero).groupBy().applyInPandas(solve, schema)
+        return factors.repartition(*[qcol(b) for b in by]).sortWithinPartitions(*[qcol(b) for b in by]).mapInPandas(solve, schema)
+    # a table without rows has no factor, so add a zero row that counts nothing
+    zero = df.sparkSession.createDataFrame([tuple([0.0] * len(vnames) + [0])], rows.schema)
+    return factors.unionByName(zero).repartition(1).mapInPandas(solve, schema)
 
 
 def clean_cells(cells: DataFrame, matrix: str = "matrix_id", row: str = "row_idx", col: str = "col_idx",

@@ -123,6 +123,22 @@ def iqr_fences(q: DataFrame, factor: float = 1.5) -> DataFrame:
                     (F.col("q3") + F.lit(factor) * iqr).alias("upper_fence"))
 
 
+def fences_by_group(df: DataFrame, cols: list, by: list | tuple = (), factor: float = 1.5) -> DataFrame:
+    """One row per group with ``<column>_low`` and ``<column>_high``: the IQR fences around the exact quartiles."""
+    q = quartiles(df, cols, by=by)
+    ends = {"low": F.col("q1") - F.lit(factor) * F.col("iqr"), "high": F.col("q3") + F.lit(factor) * F.col("iqr")}
+    return q.groupBy(*by).agg(*[F.max(F.when(F.col("column_name") == c, value)).alias(f"{c}_{end}")
+                                for c in cols for end, value in ends.items()])
+
+
+def within_fences(df: DataFrame, cols: list, factor: float = 1.5) -> DataFrame:
+    """The rows whose every column lies within the IQR fences that all rows give."""
+    joined = df.crossJoin(F.broadcast(fences_by_group(df, cols, factor=factor)))  # one row of fences
+    for c in cols:
+        joined = joined.where(qcol(c).between(qcol(f"{c}_low"), qcol(f"{c}_high")))
+    return joined.select(*[qcol(c) for c in df.columns])
+
+
 def iqr_outliers(df: DataFrame, cols: list, factor: float = 1.5, exact: bool = True,
                  tolerance: float = 0.001) -> DataFrame:
     """Per column: Q1, Q3, the IQR fences and the count of values strictly outside them."""

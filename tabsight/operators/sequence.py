@@ -10,9 +10,11 @@ first row of the next non-empty block through a small table with one row per blo
 from __future__ import annotations
 
 from pyspark.ml.feature import Bucketizer
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tabsight.operators.joins import join_null_safe
+
 ROWS_PER_BLOCK = 1_000_000
 
 
@@ -52,3 +54,20 @@ def with_successor(df: DataFrame, key: str, cols: list, suffix: str = "_next") -
                        *[F.col("_nf")[c].alias(c + suffix) for c in other]).where(F.col(key + suffix).isNotNull())
     head = inner.where(F.col(key + suffix).isNotNull()).drop("_blk")
     return head.unionByName(tail)
+
+
+def with_previous(df: DataFrame, by: list, order: str, cols: list, block: Column, suffix: str = "_before") -> DataFrame:
+    """Each row with ``cols`` of the row before it in its group; NULL for a group's first row.
+
+    ``block`` cuts every group into runs: an expression of ``order`` that never falls as ``order`` rises. A run is
+    handled by one task and hands its last row to the next one, so a group may be longer than a task can
+    hold. ``order`` must be unique within a group.
+    """
+    rows = df.withColumn("_run", block)
+    run = Window.partitionBy(*by, "_run").orderBy(order)
+    inner = rows.select("*", F.row_number().over(run).alias("_place"), *[F.lag(c).over(run).alias(c + suffix) for c in cols])
+    lasts = rows.groupBy(*by, "_run").agg(F.max(F.struct(order, *[F.col(c).alias(c + suffix) for c in cols])).alias("_last"))
+    handed = lasts.select(*by, "_run", F.lag("_last").over(Window.partitionBy(*by).orderBy("_run")).alias("_handed"))
+    joined = join_null_safe(inner, handed, [*by, "_run"], "left")
+    before = [F.when(F.col("_place") == 1, F.col("_handed")[c + suffix]).otherwise(F.col(c + suffix)).alias(c + suffix) for c in cols]
+    return joined.select(*df.columns, *before)

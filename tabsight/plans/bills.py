@@ -9,6 +9,8 @@ bills, one row per bill_id with the latest load.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -19,12 +21,14 @@ from tabsight.operators import evaluate, stats
 from tabsight.operators.counting import pair_sum_count
 from tabsight.operators.dedupe import latest_per_key
 from tabsight.operators.linalg import least_squares, matrix_rank
+from tabsight.operators.overlap import set_similarity
 from tabsight.operators.neighbors import k_sweep_accuracy, knn_join, majority_vote
+from tabsight.operators.profile import fences_by_group, within_fences
 from tabsight.operators.quantiles import approx_quantiles
 from tabsight.operators.sampling import exact_split
 from tabsight.operators.sequence import rows_at
 from tabsight.plans.common import run_folder, write_table
-from tabsight.sources.tables import read_clean
+from tabsight.sources.tables import read_clean, read_table
 
 QUANTITIES = ["candies", "mangoes_kg", "milk_packets"]
 PAYMENT = "payment_rs"
@@ -36,6 +40,8 @@ ROW_ORDER = ["bill_id", "loaded_at", "payment_rs", "candies", "milk_packets", "m
 SPLIT_SEED = "42"
 TEST_FRACTION = "0.3"
 K = 3
+# rupees by which a payment may pass its shop's fences unnoticed
+GAP_TOLERANCE = 0.01
 
 
 def read_bills(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -276,3 +282,55 @@ def bill_knn_accuracy_by_k(spark, tables_dir, out_dir=None, max_k: int = 25) ->
     nb = _neighbours(spark, split, root, k=max_k)
     truth = split.where(F.col("split") == "test").select("bill_id", F.col("label").alias("actual"))
     return k_sweep_accuracy(nb, truth, "bill_id", max_k)
+
+
+def shop_customer_overlap(spark, tables_dir, out_dir=None) -> DataFrame:
+    """How far every two shops share their customers: match counts, Jaccard and simple matching."""
+    visits = read_table(spark, tables_dir, "bills").select("shop_id", "customer_code")
+    found = set_similarity(visits, read_table(spark, tables_dir, "shops").select("shop_id"), "shop_id", "customer_code")
+    return found.withColumnsRenamed({"a": "shop_a", "b": "shop_b"})
+
+
+def bill_classifier_comparison(spark, tables_dir, out_dir=None) -> DataFrame:
+    """The 3-NN vote and the least-squares label weights, judged on the same held-out bills."""
+    root = run_folder(spark, "bill_classifiers", out_dir)
+    split = _split_tables(spark, tables_dir, root)
+    is_rich = encode_label(F.col("label"), "RICH").cast("double")
+    fit = least_squares(split.where("split = 'train'").withColumn("_is_rich", is_rich), QUANTITIES, "_is_rich").collect()
+    weights = {r["feature"]: r["weight"] for r in fit}  # three numbers
+    score = reduce(lambda a, b: a + b, [F.col(c) * F.lit(weights[c]) for c in QUANTITIES])
+    linear = split.where("split = 'test'").select("bill_id", F.col("label").alias("actual"),
+                                                  F.when(score > 0.5, "RICH").otherwise("POOR").alias("predicted"))
+    judged = {"knn": _predictions(split, _neighbours(spark, split, root)), "linear": linear}
+    knn, other = [evaluate.binary_metrics(rows, "RICH").select(F.lit(name).alias("method"), "*") for name, rows in judged.items()]
+    return knn.unionByName(other)
+
+
+def unit_prices(rows: DataFrame, by: list, names: list) -> DataFrame:
+    """One row per group of ``rows``: the least-squares price of each quantity (``names``), rank and n_rows."""
+    fit = least_squares(rows, QUANTITIES, PAYMENT, by=by)
+    return fit.groupBy(*by).agg(*[F.max(F.when(F.col("feature") == q, F.col("weight"))).alias(n) for q, n in zip(QUANTITIES, names, strict=True)],
+                                F.max("rank").alias("rank"), F.max("n_rows").alias("n_rows"))
+
+
+def bill_payment_audit(spark, tables_dir, out_dir=None) -> DataFrame:
+    """Every current bill against its shop's unit prices: missing payments estimated, unusual ones flagged.
+
+    Prices are fitted on usual bills only, those within the interquartile fences of all columns. A payment is an outlier
+    when it misses the expected one by more than the shop's usual bills do. Writes the prices and the audit.
+    """
+    root = run_folder(spark, "payment_audit", out_dir)
+    bills = latest_per_key(read_bills(spark, tables_dir).select("bill_id", "shop_id", *CURRENT_ORDER), ["bill_id"], CURRENT_ORDER)
+    current = write_table(bills.select("bill_id", "shop_id", *QUANTITIES, PAYMENT), root + "/current")
+    usual = within_fences(current.where(all_present(*QUANTITIES, PAYMENT)), [*QUANTITIES, PAYMENT])
+    costs = [f"{q}_price" for q in QUANTITIES]
+    prices = write_table(unit_prices(usual, ["shop_id"], costs), root + "/unit_prices")
+    expected = reduce(lambda a, b: a + b, [F.col(q) * F.col(c) for q, c in zip(QUANTITIES, costs, strict=True)])
+    gap = F.col(PAYMENT) - F.col("expected")
+    price = lambda rows: rows.join(prices.select("shop_id", *costs), "shop_id", "left").withColumn("expected", expected).withColumn("gap", gap)
+    fences = write_table(fences_by_group(price(usual), ["gap"], by=["shop_id"]), root + "/gap_fences")
+    audited = price(current).join(fences, "shop_id", "left")
+    odd = (F.col("gap") < F.col("gap_low") - GAP_TOLERANCE) | (F.col("gap") > F.col("gap_high") + GAP_TOLERANCE)
+    status = (F.when(F.col("expected").isNull(), "unpriced").when(F.col(PAYMENT).isNull(), "estimated")
+              .when(odd, "outlier").otherwise("ok"))
+    return write_table(audited.select("bill_id", "shop_id", PAYMENT, "expected", status.alias("status")), root + "/audit")

@@ -15,8 +15,12 @@ from pyspark.sql import functions as F
 from tabsight.functions.vectors import cosine_cols
 from tabsight.operators import clean, profile, stats
 from tabsight.operators.neighbors import knn_join, majority_vote
+from tabsight.operators.conditional import class_odds_by_flag
+from tabsight.operators.encoding import encode_rows, fit_encoder
+from tabsight.operators.overlap import binary_similarity
 from tabsight.operators.sampling import exact_split
 from tabsight.operators.sequence import with_successor
+from tabsight.operators.similar import most_similar
 from tabsight.plans.common import run_folder, write_table
 from tabsight.sources.tables import read_clean
 
@@ -25,6 +29,8 @@ HORMONES = ["tsh", "t3", "tt4", "t4u", "fti", "tbg"]
 CENTROID_HORMONES = ["tsh", "t3", "tt4", "t4u", "fti"]
 # continuous measurements: age and the six laboratory values
 MEASUREMENTS = ["age", "tsh", "t3", "tt4", "t4u", "fti", "tbg"]
+FLAGS = ["on_thyroxine", "query_on_thyroxine", "on_antithyroid_medication", "sick", "pregnant", "thyroid_surgery", "i131_treatment",
+         "query_hypothyroid", "query_hyperthyroid", "lithium", "goitre", "tumor", "hypopituitary", "psych"]
 SPLIT_SEED = "42"
 TEST_FRACTION = "0.3"
 
@@ -214,6 +220,18 @@ def _imputed_features(df: DataFrame) -> tuple:
     return clean.impute_median(df.select(KEY, *cols), cols), cols
 
 
+def similar_patients(spark, tables_dir, out_dir=None, k: int = 5) -> DataFrame:
+    """The k other records most similar to each record, by the cosine of their median-filled feature columns.
+
+    A column without any value counts as 0 everywhere; records that are 0 in all columns are left out.
+    """
+    filled, cols = _imputed_features(read_patients(spark, tables_dir))
+    root = run_folder(spark, "similar_patients", out_dir)
+    vectors = write_table(filled.select(KEY, F.array(*[F.coalesce(F.col(c), F.lit(0.0)) for c in cols]).alias("vector")),
+                          root + "/vectors")
+    return write_table(most_similar(vectors, KEY, "vector", k, work_dir=root), root + "/neighbours")
+
+
 def _binary_counts(a: list, b: list) -> dict:
     def count(x, y):
         terms = [((F.col(p) == x) & (F.col(q) == y)).cast("long") for p, q in zip(a, b)]
@@ -225,10 +243,7 @@ def _binary_counts(a: list, b: list) -> dict:
 
 
 def _similarity_columns(counts: dict) -> list:
-    d = {k: v.cast("double") for k, v in counts.items()}
-    return [v.alias(k) for k, v in counts.items()] + [
-        F.try_divide(d["f11"], d["f11"] + d["f10"] + d["f01"]).alias("jaccard"),
-        F.try_divide(d["f11"] + d["f00"], d["f11"] + d["f00"] + d["f10"] + d["f01"]).alias("smc")]
+    return [v.alias(k) for k, v in counts.items()] + binary_similarity(*[counts[k] for k in ("f11", "f10", "f01", "f00")])
 
 
 def patient_pair_binary_similarity(spark, tables_dir, out_dir=None) -> DataFrame:
@@ -277,3 +292,17 @@ def patient_similarity(spark, tables_dir, out_dir=None) -> DataFrame:
     counts = _binary_counts([f"a_{c}" for c in binary], [f"b_{c}" for c in binary])
     cos = cosine_cols([f"a_v_{c}" for c in cols], [f"b_v_{c}" for c in cols])
     return pair.select("record_a", "record_b", *_similarity_columns(counts), cos.alias("cosine"))
+
+
+def diagnosis_by_flag(spark, tables_dir, out_dir=None) -> DataFrame:
+    """How much more often each diagnosis occurs among records with a clinical flag than among those without it."""
+    df = read_patients(spark, tables_dir)
+    return class_odds_by_flag(df, {c: F.col(c) == 1 for c in FLAGS}, "diagnosis")
+
+
+def patient_model_table(spark, tables_dir, out_dir=None) -> DataFrame:
+    """Feature vectors of the records with the diagnosis as label; writes them and what each position stands for."""
+    df = read_patients(spark, tables_dir)
+    root = run_folder(spark, "patient_model_table", out_dir)
+    encoder = write_table(fit_encoder(df, [c for c in df.columns if c not in (KEY, "diagnosis")]), root + "/encoder")
+    return write_table(encode_rows(df, encoder).select(KEY, "features", "diagnosis"), root + "/records")

@@ -12,10 +12,14 @@ from pyspark.sql import functions as F
 
 from tabsight.functions.cleaning import title_label
 from tabsight.operators import stats
+from tabsight.operators.conditional import conditional_mean, conditional_probability, event_probability
 from tabsight.operators.dedupe import latest_per_key
+from tabsight.operators.sequence import with_previous
 from tabsight.plans.common import run_folder, write_table
 from tabsight.sources.tables import read_clean
 
+# a given change and the one computed from prices agree within this
+CHANGE_TOLERANCE = 0.0001
 QUOTE_COLUMNS = ["ticker", "trade_date", "day", "month", "price", "open", "high", "low", "volume", "chg_pct"]
 
 
@@ -53,8 +57,9 @@ def wednesday_april_quotes(spark, tables_dir, out_dir=None) -> DataFrame:
 def quote_loss_probability(spark, tables_dir, out_dir=None) -> DataFrame:
     """Share of each ticker's rows with a negative change (all rows in the denominator)."""
     quotes = read_quotes(spark, tables_dir)
-    out = quotes.groupBy("ticker").agg(F.count(F.lit(1)).alias("n_rows"), F.count_if(F.col("chg_pct") < 0).alias("n_loss"))
-    return out.withColumn("probability", F.try_divide(F.col("n_loss").cast("double"), F.col("n_rows").cast("double")))
+    loss = F.col("chg_pct") < 0
+    return quotes.groupBy("ticker").agg(F.count(F.lit(1)).alias("n_rows"), F.count_if(loss).alias("n_loss"),
+                                        event_probability(loss).alias("probability"))
 
 
 def profit_given_weekday(spark, tables_dir, out_dir=None) -> DataFrame:
@@ -107,13 +112,25 @@ def stock_price_report(spark, tables_dir, out_dir=None) -> DataFrame:
     quotes = read_quotes(spark, tables_dir).distinct()
     wed, apr = _is("day", "wed"), _is("month", "apr")
     chg = F.col("chg_pct")
-    agg = quotes.groupBy("ticker").agg(
+    report = quotes.groupBy("ticker").agg(
         F.count(F.lit(1)).alias("n_rows"), F.avg("price").alias("price_mean"), F.var_pop("price").alias("price_variance"),
-        F.avg(F.when(wed, F.col("price"))).alias("wednesday_mean"), F.avg(F.when(apr, F.col("price"))).alias("april_mean"),
-        F.count_if(chg < 0).alias("_loss"), F.count_if(wed & (chg > 0)).alias("_wed_profit"),
-        F.count_if(wed).alias("_wed"))
-    report = agg.select("ticker", "n_rows", "price_mean", "price_variance", "wednesday_mean", "april_mean",
-                        F.try_divide(d("_loss"), d("n_rows")).alias("loss_probability"),
-                        F.try_divide(d("_wed_profit"), d("n_rows")).alias("profit_wednesday_joint"),
-                        F.try_divide(d("_wed_profit"), d("_wed")).alias("profit_given_wednesday"))
+        conditional_mean("price", wed).alias("wednesday_mean"), conditional_mean("price", apr).alias("april_mean"),
+        event_probability(chg < 0).alias("loss_probability"), event_probability(wed & (chg > 0)).alias("profit_wednesday_joint"),
+        conditional_probability(chg > 0, wed).alias("profit_given_wednesday"))
     return write_table(report, run_folder(spark, "stock_price_report", out_dir) + "/report")
+
+
+def quote_change_repair(spark, tables_dir, out_dir=None) -> DataFrame:
+    """Each quote's change checked against the ticker's previous price; missing changes are filled. Writes the result.
+
+    A ticker is worked off in quarters that hand their last price on, however long its history is.
+    """
+    quotes = latest_per_key(read_quotes(spark, tables_dir), ["ticker", "trade_date"], ["price", "chg_pct"],
+                            ["ticker", "trade_date", "price", "chg_pct"])
+    rows = with_previous(quotes, ["ticker"], "trade_date", ["price"], F.date_trunc("quarter", "trade_date"))
+    rows = rows.withColumn("computed", F.try_divide("price", "price_before") - 1)
+    given, computed = F.col("chg_pct"), F.col("computed")
+    status = (F.when(given.isNull() & computed.isNull(), "missing").when(given.isNull(), "filled")
+              .when(F.abs(given - computed) > CHANGE_TOLERANCE, "differs").otherwise("ok"))
+    repaired = rows.select("ticker", "trade_date", "price", F.coalesce(given, computed).alias("chg_pct"), status.alias("status"))
+    return write_table(repaired, run_folder(spark, "quote_changes", out_dir) + "/quotes")

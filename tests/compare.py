@@ -8,7 +8,7 @@ import os
 
 import duckdb
 
-TABLES = ["bills", "shops", "quotes", "patients", "vector_lines", "matrix_cells", "memos", "sheet_cells"]
+TABLES = ["bills", "shops", "quotes", "patients", "vector_lines", "matrix_cells", "memos", "sheet_cells", "report_cells"]
 
 
 def duck(tables_dir: str) -> duckdb.DuckDBPyConnection:
