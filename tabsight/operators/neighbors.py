@@ -19,8 +19,9 @@ queries x training cross product with a multi-level grid:
    data. Each pass's answers are written to the shared work folder, which also cuts
    the lineage between passes.
 
-The join is an equi-join on cell coordinates, shuffled by cell; Adaptive Query
-Execution splits a crowded cell (skew join) instead of sending it to one task.
+The join is an equi-join on cell coordinates, shuffled by cell. Cells of higher levels hold many
+entries; one with more than ``ENTRIES_PER_PART`` is cut into parts by a salt. A query meets all
+parts, and each task keeps only its k best candidates before they are brought together.
 """
 
 from __future__ import annotations
@@ -39,6 +40,8 @@ LONELY_STEP = 3
 TARGET_ENTRIES_PER_CELL = 2.0
 MAX_GRID_DIMS = 3
 REFINE_ROUNDS = 3
+# entries of one cell that one task compares; a cell with more is cut into parts
+ENTRIES_PER_PART = 50_000
 
 
 def _greatest(*cols):
@@ -81,19 +84,31 @@ def _grid_plan(spark: SparkSession, q: DataFrame, t: DataFrame, dims: int) -> di
     # refine the grid while that helps (values on a lattice stop improving below its step)
     def occupancy(width):
         cells = t.groupBy(*[F.floor(F.col(names[i]) / F.lit(width)) for i in grid]).agg(F.count(F.lit(1)).alias("c"))
-        return cells.agg((F.sum(F.col("c") * F.col("c")) / F.sum("c")).alias("o")).collect()[0]["o"] or 0.0
+        found = cells.agg((F.sum(F.col("c") * F.col("c")) / F.sum("c")).alias("o"), F.max("c").alias("m")).collect()[0]
+        return found["o"] or 0.0, found["m"] or 0
 
-    seen = occupancy(width)
+    seen, most = occupancy(width)
     for _ in range(REFINE_ROUNDS):
         if seen <= 2 * TARGET_ENTRIES_PER_CELL:
             break
         finer = width / (seen / TARGET_ENTRIES_PER_CELL) ** (1.0 / len(grid))
-        now = occupancy(finer)
+        now, now_most = occupancy(finer)
         if now > 0.7 * seen:
             break
-        width, seen = finer, now
+        width, seen, most = finer, now, now_most
     base = {i: width for i in grid}
-    return {"n": n, "grid": grid, "base": base, "ranges": {i: highs[i] - lows[i] for i in grid}}
+    return {"n": n, "most": most, "grid": grid, "base": base, "ranges": {i: highs[i] - lows[i] for i in grid}}
+
+
+def _in_parts(q_cells: DataFrame, t_cells: DataFrame, place: list, path: str) -> tuple:
+    """Both sides with ``_part``: entries of a crowded cell dealt to parts by their key, queries repeated for each part."""
+    sizes = t_cells.groupBy(*place).agg(F.count(F.lit(1)).alias("_c")).where(F.col("_c") > ENTRIES_PER_PART)
+    sizes.select(*place, F.ceil(F.col("_c") / ENTRIES_PER_PART).cast("int").alias("_parts")).write.mode("errorifexists").parquet(path)
+    crowded = t_cells.sparkSession.read.parquet(path)  # one row per crowded cell
+    parts = F.coalesce(F.col("_parts"), F.lit(1))
+    entries = t_cells.join(crowded, place, "left").withColumn("_part", F.pmod(F.xxhash64("_tid"), parts).cast("int")).drop("_parts")
+    asked = q_cells.join(crowded, place, "left").withColumn("_part", F.explode(F.sequence(F.lit(0), parts - 1))).drop("_parts")
+    return asked, entries
 
 
 def knn_join(queries: DataFrame, train: DataFrame, key: str, features: list, k: int = 3,
@@ -156,7 +171,12 @@ def knn_join(queries: DataFrame, train: DataFrame, key: str, features: list, k:
                                  F.explode(F.array(*[F.array(*[F.lit(x) for x in o]) for o in offsets])).alias("_o"))
         q_cells = q_cells.select("*", *[(F.floor(F.col(f"q{names[i]}") / size[i]) + F.col("_o")[j]).alias(f"_c{i}")
                                         for j, i in enumerate(grid)]).drop("_o")
-        cand = q_cells.join(t_cells, ["_lvl"] + [f"_c{i}" for i in grid]).select(
+        place = ["_lvl"] + [f"_c{i}" for i in grid]
+        # a cell of a level is made of so many cells of the base level, which are known to hold at most plan["most"]
+        if min(plan["n"], plan["most"] * GROWTH ** (max(levels) * len(grid))) > ENTRIES_PER_PART:
+            q_cells, t_cells = _in_parts(q_cells, t_cells, place, f"{root}/crowded-{step}")
+            place = [*place, "_part"]
+        cand = q_cells.join(t_cells, place).select(
             *qkeys, "_lvl", "_tid", "_tlabel", dist.alias("distance"))
         ranked = cand.withColumn("rank", F.row_number().over(Window.partitionBy(*qkeys).orderBy("distance", "_tid")))
         top = ranked.where(F.col("rank") <= k)

@@ -143,6 +143,8 @@ def iqr_outliers(df: DataFrame, cols: list, factor: float = 1.5, exact: bool = T
                  tolerance: float = 0.001) -> DataFrame:
     """Per column: Q1, Q3, the IQR fences and the count of values strictly outside them."""
     q = quartiles(df, cols) if exact else approx_quartiles(df, cols, tolerance)
+    # one row per column, computed once: values are counted against the very fences that are reported
+    q = df.sparkSession.createDataFrame(q.collect(), q.schema)
     out = count_outside(df, iqr_fences(q, factor), cols)
     return out.select("column_name", "q1", "q3", "lower_fence", "upper_fence",
                       F.col("n_outliers").cast("long").alias("n_outliers"))

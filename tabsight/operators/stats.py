@@ -148,17 +148,19 @@ def central_tendency(df: DataFrame, col: str, by: list, order_key: str) -> DataF
     """Per group: n_values, mean, exact median and mode of ``col``.
 
     A mode tie goes to the value seen first, i.e. the value whose smallest
-    ``order_key`` is smallest. Missing and NaN values are skipped. The median comes
+    ``order_key`` is smallest. Missing and NaN values are skipped; a group without any
+    value has a row with n_values 0 and NULL elsewhere. The median comes
     from ``exact_quantile_table`` and the mode from per-value counts, so a hot group
     is never gathered in one task.
     """
     by = list(by)
-    vals = df.select(*by, _x(col).alias("_x"), F.col(order_key).alias("_k")).where(F.col("_x").isNotNull())
-    stats = vals.groupBy(*by).agg(F.count("_x").alias("n_values"), F.avg("_x").alias("mean"))
+    rows = df.select(*by, _x(col).alias("_x"), F.col(order_key).alias("_k"))
+    vals = rows.where(F.col("_x").isNotNull())
+    stats = rows.groupBy(*by).agg(F.count("_x").alias("n_values"), F.avg("_x").alias("mean"))
     medians = exact_quantile_table(vals, ["_x"], [0.5], by=by).select(*by, F.col("q")[0].alias("median"))
-    stats = join_null_safe(stats, medians, by)
+    stats = join_null_safe(stats, medians, by, "left")
     per_value = vals.groupBy(*by, "_x").agg(F.count(F.lit(1)).alias("_c"), F.min("_k").alias("_first"))
     modes = per_value.groupBy(*by).agg(
         F.min(F.struct((-F.col("_c")).alias("c"), F.col("_first").alias("f"), F.col("_x").alias("x"))).alias("_m"))
     modes = modes.select(*by, F.col("_m.x").alias("mode"))
-    return join_null_safe(stats, modes, by).select(*by, "n_values", "mean", "median", "mode")
+    return join_null_safe(stats, modes, by, "left").select(*by, "n_values", "mean", "median", "mode")

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from tabsight.operators.conditional import class_odds_by_flag
 from tabsight.operators.encoding import encode_rows, fit_encoder
 from tabsight.operators.linalg import least_squares, matrix_rank
+from tabsight.operators.neighbors import knn_join
 from tabsight.operators.overlap import set_similarity
 from tabsight.operators.sequence import with_previous
 from tabsight.operators.similar import most_similar
@@ -208,3 +209,60 @@ def test_purchase_report(spark, data_root, scale):
         assert np.allclose([x if x is not None else np.nan for x in (r.candy_cost, r.mango_cost, r.milk_cost)],
                            solve(used[GOODS].to_numpy(), used.payment_rs.to_numpy()), equal_nan=True)
         assert r["rank"] == (np.linalg.matrix_rank(used[GOODS].to_numpy()) if len(used) else 0)
+
+
+def test_neighbours_are_the_same_when_crowded_cells_are_cut(spark, monkeypatch):
+    rng = np.random.default_rng(5)
+    x = np.vstack([rng.normal(size=(400, 3)) * 0.01, rng.normal(size=(200, 3)) * 50])
+    train = spark.createDataFrame([(i, *map(float, v), "a") for i, v in enumerate(x)], "id long, a double, b double, c double, label string")
+    asked = [[0.0, 0.0, 0.0], [90.0, 90.0, 90.0], [0.005, 0.0, 0.01], [-30.0, 1.0, 2.0]]
+    queries = spark.createDataFrame([(i, *q) for i, q in enumerate(asked)], "id long, a double, b double, c double")
+    monkeypatch.setattr("tabsight.operators.neighbors.ENTRIES_PER_PART", 25)
+    got = {}
+    for r in knn_join(queries, train, "id", ["a", "b", "c"], k=4).orderBy("id", "rank").collect():
+        got.setdefault(r.id, []).append(r.neighbour_id)
+    assert got == {i: np.argsort(((x - q) ** 2).sum(axis=1))[:4].tolist() for i, q in enumerate(asked)}
+
+
+@pytest.mark.parametrize("scale", SCALES)
+def test_fits_over_all_rows(spark, data_root, scale):
+    tables, rows = os.path.join(data_root, scale), table(data_root, scale, "bills")
+    full = rows.dropna(subset=[*GOODS, "payment_rs"])
+    weights = lambda found: [{r.feature: r.weight for r in found.collect()}[c] for c in GOODS]
+    assert np.allclose(weights(bills.purchase_unit_costs(spark, tables)), solve(full[GOODS].to_numpy(float), full.payment_rs.to_numpy()))
+    known = rows.dropna(subset=GOODS)
+    assert np.allclose(weights(bills.bill_label_weights(spark, tables)), solve(known[GOODS].to_numpy(float), (known.payment_rs > 200).to_numpy(float)))
+    assert tuple(bills.purchase_matrix_rank(spark, tables).first()) == (len(known), 3)
+    got = {(r.shop_id, r.feature): r for r in bills.shop_unit_costs(spark, tables).collect()}
+    for shop, here in full.groupby("shop_id"):
+        x = here[GOODS].to_numpy(float)
+        assert np.allclose([got[shop, c].weight for c in GOODS], solve(x, here.payment_rs.to_numpy()), atol=1e-6)
+        assert (got[shop, "candies"]["rank"], got[shop, "candies"].n_rows) == (np.linalg.matrix_rank(x), len(x))
+    assert len(got) == 3 * full.shop_id.nunique()
+
+
+def near_rank(values, found, p, tolerance):
+    """Whether ``found`` is one of the values and stands within tolerance x m ranks of ceil(p m)."""
+    values, target = np.sort(values), math.ceil(p * len(values))
+    low, high = np.searchsorted(values, found, "left") + 1, np.searchsorted(values, found, "right")
+    return high >= low and low - tolerance * len(values) <= target <= high + tolerance * len(values)
+
+
+@pytest.mark.parametrize("scale", SCALES)
+def test_approximate_quantiles(spark, data_root, scale):
+    tables, df = os.path.join(data_root, scale), table(data_root, scale, "patients")
+    values = {c: df[c].dropna().to_numpy(float) for c in df.columns if df[c].dtype.kind in "if"}
+    for r in patients.approx_patient_quartiles(spark, tables).collect():
+        assert all(near_rank(values[r.column_name], r[q], p, 0.001) for q, p in (("q1", 0.25), ("median", 0.5), ("q3", 0.75)))
+    rows = patients.approx_patient_outliers(spark, tables).collect()
+    assert {r.column_name for r in rows} == set(values)
+    for r in rows:
+        x = values[r.column_name]
+        assert near_rank(x, r.q1, 0.25, 0.001) and near_rank(x, r.q3, 0.75, 0.001)
+        assert r.lower_fence == r.q1 - 1.5 * (r.q3 - r.q1) and r.upper_fence == r.q3 + 1.5 * (r.q3 - r.q1)
+        assert r.n_outliers == ((x < r.lower_fence) | (x > r.upper_fence)).sum()
+    paid = table(data_root, scale, "bills").dropna(subset=["payment_rs"]).groupby("customer_code").payment_rs
+    medians = bills.approx_payment_median_by_customer(spark, tables).collect()
+    assert {r.customer_code: r.n_values for r in medians} == paid.size().to_dict()
+    groups = {k: v.to_numpy() for k, v in paid}
+    assert all(near_rank(groups[r.customer_code], r.median, 0.5, 0.01) for r in medians)

@@ -92,7 +92,7 @@ def test_histogram_edge_cases(spark):
     h = bins([5.0, 5.0])
     assert h[0]["lo_edge"] == 4.5 and h[9]["hi_edge"] == 5.5 and h[5]["n"] == 2
     h = bins([0.0, 0.3, 1.0, None, NAN])
-    assert [i for i in range(10) if h[i]["n"]] == [0, 2, 9] or [i for i in range(10) if h[i]["n"]] == [0, 3, 9]
+    assert [i for i in range(10) if h[i]["n"]] == [0, 2, 9]  # edge 3 is 3 * 0.1, just above 0.3
     assert sum(r["n"] for r in h.values()) == 3
     for r in h.values():
         assert r["lo_edge"] <= r["hi_edge"]
@@ -106,22 +106,25 @@ def test_value_range_and_central_tendency(spark):
     df = spark.createDataFrame([(1, 2.0), (2, 1.0), (3, 1.0), (4, 2.0), (5, None)], "k long, x double").withColumn("g", F.lit("g"))
     ct = stats.central_tendency(df, "x", ["g"], "k").collect()[0]
     assert (ct["mean"], ct["median"], ct["mode"], ct["n_values"]) == (1.5, 1.5, 2.0, 4)
+    df = spark.createDataFrame([(1, "a", None), (2, "b", NAN), (3, "b", 4.0), (4, None, None)], "k long, g string, x double")
+    ct = {r["g"]: tuple(r)[1:] for r in stats.central_tendency(df, "x", ["g"], "k").collect()}
+    assert ct == {"a": (0, None, None, None), "b": (1, 4.0, 4.0, 4.0), None: (0, None, None, None)}
 
 
 def test_pair_sum_count(spark):
     def pairs(values):
         df = spark.createDataFrame([(v,) for v in values], "v long")
         return pair_sum_count(df, "v", 10).collect()[0]["pairs"]
-    assert pairs([2, 7, 4, 1, 3, 6]) == 2
-    assert pairs([5, 5, 5]) == 3
-    assert pairs([1, 2, None]) == 0
+    assert pairs([-4, 14, 0, 10, 10, 11]) == 3  # negative, zero and a repeated partner
+    assert pairs([5, 5, 5, 5]) == 6
+    assert pairs([5, None, 6]) == 0
 
 
 def test_top_letter(spark):
-    df = spark.createDataFrame([(1, "hippopotamus"), (2, "abba"), (3, "aAA"), (4, "12 !"), (5, None), (6, "éé é")],
+    df = spark.createDataFrame([(1, "Zebra, zoo ooze"), (2, "noon"), (3, "aAA"), (4, "12 !"), (5, None), (6, "éé é")],
                                "id long, t string")
     got = {r["id"]: (r["letter"], r["n"]) for r in top_letter(df, "id", "t").collect()}
-    assert got == {1: ("p", 3), 2: ("b", 2), 3: ("A", 2), 4: (None, 0), 5: (None, 0), 6: ("é", 2)}
+    assert got == {1: ("o", 4), 2: ("o", 2), 3: ("A", 2), 4: (None, 0), 5: (None, 0), 6: ("é", 2)}
 
 
 def test_top_letter_by_group_reads_documents_in_order(spark):
@@ -281,10 +284,10 @@ def test_successor_pairs_cross_blocks(spark, monkeypatch):
 
 
 def test_matrix_powers(spark):
-    cells = spark.createDataFrame([(1, 2, 0, 0, 1), (1, 2, 0, 1, 2), (1, 2, 1, 0, 3), (1, 2, 1, 1, 4), (1, 2, 1, 1, 4)],
+    cells = spark.createDataFrame([(1, 2, 0, 0, -2), (1, 2, 0, 1, 5), (1, 2, 1, 0, 1), (1, 2, 1, 1, 3), (1, 2, 1, 1, 3)],
                                   "matrix_id long, size long, row_idx long, col_idx long, value long")
     sq = {(r["row_idx"], r["col_idx"]): r["value"] for r in matrix_power(cells, 2).collect()}
-    assert sq == {(0, 0): 7, (0, 1): 10, (1, 0): 15, (1, 1): 22}
+    assert sq == {(0, 0): 9, (0, 1): 5, (1, 0): 1, (1, 1): 14}
     ident = {(r["row_idx"], r["col_idx"]): r["value"] for r in matrix_power(cells, 0).collect()}
     assert ident == {(0, 0): 1, (1, 1): 1}
     sweep = {(r["exponent"], r["row_idx"], r["col_idx"]): r["value"] for r in matrix_power_sweep(cells, 3).collect()}
