@@ -17,11 +17,14 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from tabsight.llm.text_codes import text_slices
-from tabsight.llm.token_ids import TokenEncoder
+from tabsight.llm.token_ids import TokenEncoder, shared_encoder
 
 LEAF_CHARS = 400
 _BORDER = r"(?<=\S) (?=\S)"
 _EDITS = "array<struct<at:int, removed:int, inserted:string>>"
+_COUNTS = ["tokens_before", "n_tokens", "encoded_chars"]
+#: Text that a task takes apart at a time.
+MOST_BYTES = 4 << 20
 _TREE = "doc_id long, text string, chars array<int>, tokens array<int>"
 
 
@@ -78,6 +81,40 @@ def apply_edit(text: str, chars: np.ndarray, tokens: np.ndarray, edit: tuple[int
     return new, stop - begin
 
 
+def _with_trees(part: pa.RecordBatch, encoder: TokenEncoder) -> pa.RecordBatch:
+    """doc_id, text, chars, tokens and, where given, edits of a part of a batch."""
+    texts = [x.as_py() or "" for x in part.column("text")]
+    leaves = [_leaves(x) for x in texts]
+    counts = encoder.count(pa.array([x for some in leaves for x in some], pa.large_string()))
+    ends = np.cumsum([len(x) for x in leaves])
+    kind, edits = pa.list_(pa.int32()), [x for x in part.schema.names if x == "edits"]
+    chars = pa.array([_sums(np.array([len(x) for x in some])) for some in leaves], kind)
+    tokens = pa.array([_sums(x) for x in np.split(counts, ends[:-1])], kind)
+    return pa.RecordBatch.from_arrays([part.column("doc_id").cast(pa.int64()), pa.array(texts), chars, tokens, *(part.column(x) for x in edits)],
+                                      ["doc_id", "text", "chars", "tokens", *edits])
+
+
+def _with_edits(batch: pa.RecordBatch, encoder: TokenEncoder) -> pa.RecordBatch:
+    """The documents after their edits: doc_id, text, chars, tokens, tokens_before, n_tokens, encoded_chars."""
+
+    def count(texts: list[str]) -> list[int]:
+        return [len(x.ids) for x in encoder.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+
+    rows = []
+    for text, chars, tokens, edits in zip(*(batch.column(x) for x in ("text", "chars", "tokens", "edits")), strict=True):
+        text, done = text.as_py(), 0
+        chars, tokens = (x.values.to_numpy().copy() for x in (chars, tokens))
+        before = int(tokens[1])
+        for e in edits.as_py() or []:
+            text, more = apply_edit(text, chars, tokens, (e["at"] or 0, e["removed"] or 0, e["inserted"] or ""), count)
+            done += more
+        rows.append((text, chars, tokens, before, int(tokens[1]), done))
+    kinds = [pa.string(), pa.list_(pa.int32()), pa.list_(pa.int32()), pa.int64(), pa.int64(), pa.int64()]
+    columns = zip(*rows) if rows else [[]] * len(kinds)
+    return pa.RecordBatch.from_arrays([batch.column("doc_id"), *(pa.array(list(x), k) for x, k in zip(columns, kinds, strict=True))],
+                                      ["doc_id", "text", "chars", "tokens", *_COUNTS])
+
+
 def build_count_trees(docs: DataFrame, tokenizer_path: str) -> DataFrame:
     """doc_id, text, chars, tokens: each document with its trees; tokens[1] is its token count.
 
@@ -86,19 +123,9 @@ def build_count_trees(docs: DataFrame, tokenizer_path: str) -> DataFrame:
     edits = [x for x in docs.columns if x == "edits"]
 
     def build(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = TokenEncoder(tokenizer_path)
         for batch in batches:
-            for part in text_slices(batch):
-                texts = [x.as_py() or "" for x in part.column("text")]
-                leaves = [_leaves(x) for x in texts]
-                counts = encoder.count(pa.array([x for some in leaves for x in some], pa.large_string()))
-                ends = np.cumsum([len(x) for x in leaves])
-                chars = [_sums(np.array([len(x) for x in some])) for some in leaves]
-                tokens = [_sums(x) for x in np.split(counts, ends[:-1])]
-                kind = pa.list_(pa.int32())
-                yield pa.RecordBatch.from_arrays(
-                    [part.column("doc_id").cast(pa.int64()), pa.array(texts), pa.array(chars, kind), pa.array(tokens, kind),
-                     *(part.column(x) for x in edits)], ["doc_id", "text", "chars", "tokens", *edits])
+            for part in text_slices(batch, MOST_BYTES):
+                yield _with_trees(part, shared_encoder(tokenizer_path))
 
     return docs.select("doc_id", "text", *edits).mapInArrow(build, _TREE + "".join(f", {x} {_EDITS}" for x in edits))
 
@@ -111,24 +138,23 @@ def apply_edits(trees: DataFrame, tokenizer_path: str) -> DataFrame:
     """
 
     def edit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = TokenEncoder(tokenizer_path)
+        for batch in batches:
+            for part in text_slices(batch, MOST_BYTES):
+                yield _with_edits(part, shared_encoder(tokenizer_path))
+
+    return trees.mapInArrow(edit, _TREE + "".join(f", {x} long" for x in _COUNTS))
 
-        def count(texts: list[str]) -> list[int]:
-            return [len(x.ids) for x in encoder.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
 
+def count_edited(docs: DataFrame, tokenizer_path: str) -> DataFrame:
+    """doc_id, tokens_before, n_tokens, encoded_chars of documents with ``edits``, where the trees are not kept.
+
+    Equals ``apply_edits`` of ``build_count_trees``, but texts and trees stay within one step.
+    """
+
+    def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            rows = []
-            for text, chars, tokens, edits in zip(*(batch.column(x) for x in ("text", "chars", "tokens", "edits")), strict=True):
-                text, done = text.as_py(), 0
-                chars, tokens = (x.values.to_numpy().copy() for x in (chars, tokens))
-                before = int(tokens[1])
-                for e in edits.as_py() or []:
-                    text, more = apply_edit(text, chars, tokens, (e["at"] or 0, e["removed"] or 0, e["inserted"] or ""), count)
-                    done += more
-                rows.append((text, chars, tokens, before, int(tokens[1]), done))
-            kinds = [pa.string(), pa.list_(pa.int32()), pa.list_(pa.int32()), pa.int64(), pa.int64(), pa.int64()]
-            columns = zip(*rows) if rows else [[]] * len(kinds)
-            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), *(pa.array(list(x), k) for x, k in zip(columns, kinds, strict=True))],
-                                             ["doc_id", "text", "chars", "tokens", "tokens_before", "n_tokens", "encoded_chars"])
-
-    return trees.mapInArrow(edit, _TREE + ", tokens_before long, n_tokens long, encoded_chars long")
+            for part in text_slices(batch, MOST_BYTES):
+                encoder = shared_encoder(tokenizer_path)
+                yield _with_edits(_with_trees(part, encoder), encoder).select(["doc_id", *_COUNTS])
+
+    return docs.select("doc_id", "text", "edits").mapInArrow(work, "doc_id long" + "".join(f", {x} long" for x in _COUNTS))

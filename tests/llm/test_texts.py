@@ -9,7 +9,7 @@ import pyarrow as pa
 import pytest
 
 from tabsight.llm.boosted_trees import fit_boosted_trees
-from tabsight.llm.edit_counts import apply_edits, build_count_trees
+from tabsight.llm.edit_counts import apply_edits, build_count_trees, count_edited
 from tabsight.llm.id_coder import decode_ids, encode_ids
 from tabsight.llm.licences import FULL_TEXTS, NOTICES, licence_templates, scan_licences
 from tabsight.llm.quality import fit_quality_trees, quality_verdicts
@@ -73,7 +73,9 @@ def test_counts_after_edits_equal_counts_of_the_edited_text(spark, tokenizer_pat
     rows = [(1, text, edits), (2, None, [(0, 3, "new text")]), (3, "", None), (4, text, []), (5, "a b", [(0, 3, "")])]
     docs = spark.createDataFrame(rows, "doc_id long, text string, edits array<struct<at:int,removed:int,inserted:string>>")
     tokenizer = TokenEncoder(tokenizer_path).tokenizer
-    for row in apply_edits(build_count_trees(docs, tokenizer_path), tokenizer_path).collect():
+    edited = apply_edits(build_count_trees(docs, tokenizer_path), tokenizer_path)
+    assert sorted(count_edited(docs, tokenizer_path).collect()) == sorted(edited.select("doc_id", "tokens_before", "n_tokens", "encoded_chars").collect())
+    for row in edited.collect():
         want = dict((i, t or "") for i, t, _ in rows)[row.doc_id]
         for at, removed, inserted in dict((i, e) for i, _, e in rows)[row.doc_id] or []:
             want = want[:at] + (inserted or "") + want[min(at, len(want)) + removed:]
