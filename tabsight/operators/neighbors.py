@@ -112,13 +112,14 @@ def _in_parts(q_cells: DataFrame, t_cells: DataFrame, place: list, path: str) ->
 
 
 def knn_join(queries: DataFrame, train: DataFrame, key: str, features: list, k: int = 3,
-             label: str = "label", work_dir: str | None = None, query_key: str | None = None) -> DataFrame:
+             label: str = "label", work_dir: str | None = None, query_key: str | None = None,
+             decimals: int | None = None) -> DataFrame:
     """The k nearest training rows of every query row.
 
     ``queries`` and ``train`` must have ``key`` and the ``features`` columns, all present;
     ``train`` also has ``label``. Returns (``query_key``, rank, neighbour_id,
     neighbour_label, distance) with rank counting from 1; fewer than k rows when the
-    training set is smaller than k.
+    training set is smaller than k. With ``decimals``, distances are rounded before they are compared.
     """
     spark = queries.sparkSession
     query_key = query_key or key
@@ -155,6 +156,9 @@ def knn_join(queries: DataFrame, train: DataFrame, key: str, features: list, k:
         cover += 1
     dist = F.sqrt(reduce(lambda a, b: a + b, [(F.col(f"q{f}") - F.col(f)) * (F.col(f"q{f}") - F.col(f))
                                              for f in names]))
+    if decimals is not None:
+        dist = F.round(dist, decimals)
+    rounding = 0.0 if decimals is None else 10.0 ** -decimals
     qkeys = [f"q{f}" for f in names]
     offsets = [list(o) for o in itertools.product((-1, 0, 1), repeat=len(grid))]
     size = {i: F.lit(base[i]) * F.pow(F.lit(float(GROWTH)), F.col("_lvl")) for i in grid}
@@ -185,7 +189,7 @@ def knn_join(queries: DataFrame, train: DataFrame, key: str, features: list, k:
             qv = F.col(f"q{names[i]}")
             c = F.floor(qv / size[i])
             edge += [qv - (c - 1) * size[i], (c + 2) * size[i] - qv]
-        margin = F.least(*edge) * F.lit(1 - 1e-9)
+        margin = F.least(*edge) * F.lit(1 - 1e-9) - F.lit(rounding)
         # a query's candidates share one partition (by query vector): summarise them with window
         # aggregates over the same partitioning instead of an aggregate joined back
         per_query = Window.partitionBy(*qkeys)
@@ -194,7 +198,7 @@ def knn_join(queries: DataFrame, train: DataFrame, key: str, features: list, k:
         ok = (F.col("_lvl") >= cover) | ((F.col("_found") >= k) & (F.col("_kth") < margin))
         # unsettled queries that found k rows know a radius that holds their answer: jump to
         # the first level whose cells are wider than it; the others grow one level
-        radius = F.col("_kth") * F.lit(1 + 1e-6)
+        radius = F.col("_kth") * F.lit(1 + 1e-6) + F.lit(rounding)
         jump = _greatest(*[F.floor(F.log(float(GROWTH), F.greatest(radius / F.lit(base[i]), F.lit(1e-300))))
                             + 1 for i in grid])
         nxt_lvl = F.least(F.lit(cover), F.greatest(F.col("_lvl") + 1,

@@ -18,6 +18,7 @@ from tabsight.functions.cleaning import all_present
 from tabsight.functions.labels import encode_label, threshold_label
 from tabsight.functions.vectors import minkowski_cols
 from tabsight.operators import evaluate, stats
+from tabsight.operators.clean import minmax_scale
 from tabsight.operators.counting import pair_sum_count
 from tabsight.operators.dedupe import latest_per_key
 from tabsight.operators.linalg import least_squares, matrix_rank
@@ -26,6 +27,7 @@ from tabsight.operators.neighbors import k_sweep_accuracy, knn_join, majority_vo
 from tabsight.operators.profile import fences_by_group, within_fences
 from tabsight.operators.quantiles import approx_quantiles
 from tabsight.operators.sampling import exact_split
+from tabsight.operators.segments import segment_rows
 from tabsight.operators.sequence import rows_at
 from tabsight.plans.common import run_folder, write_table
 from tabsight.sources.tables import read_clean, read_table
@@ -334,3 +336,23 @@ def bill_payment_audit(spark, tables_dir, out_dir=None) -> DataFrame:
     status = (F.when(F.col("expected").isNull(), "unpriced").when(F.col(PAYMENT).isNull(), "estimated")
               .when(odd, "outlier").otherwise("ok"))
     return write_table(audited.select("bill_id", "shop_id", PAYMENT, "expected", status.alias("status")), root + "/audit")
+
+
+def customer_segments(spark, tables_dir, out_dir=None, k: int = 4) -> DataFrame:
+    """Customers in k segments by the mean quantities of their usual bills; writes each segment's centroid and spread.
+
+    Usual bills lie within the interquartile fences of each quantity. Quantities are compared on a scale from the smallest
+    to the largest customer mean.
+    """
+    root = run_folder(spark, "customer_segments", out_dir)
+    current = latest_per_key(read_bills(spark, tables_dir).select("bill_id", "customer_code", *CURRENT_ORDER), ["bill_id"], CURRENT_ORDER)
+    current = write_table(current.where(all_present(*QUANTITIES)).select("customer_code", *QUANTITIES), root + "/current")
+    means = within_fences(current, QUANTITIES).groupBy("customer_code").agg(
+        F.count("*").alias("n_bills"), *[F.avg(c).alias(c) for c in QUANTITIES])
+    means = write_table(means, root + "/means")
+    scaled = [f"{c}_scaled" for c in QUANTITIES]
+    rows = minmax_scale(means.select("*", *[F.col(c).alias(s) for c, s in zip(QUANTITIES, scaled, strict=True)]), scaled)
+    found = segment_rows(write_table(rows, root + "/scaled"), scaled, k, "candies").drop(*scaled)
+    found = write_table(found, root + "/customers")
+    write_table(stats.class_profile(found, QUANTITIES, "segment"), root + "/segments")
+    return found

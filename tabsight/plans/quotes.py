@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from tabsight.functions.cleaning import title_label
 from tabsight.operators import stats
 from tabsight.operators.conditional import conditional_mean, conditional_probability, event_probability
+from tabsight.operators.correlation import most_correlated
 from tabsight.operators.dedupe import latest_per_key
 from tabsight.operators.sequence import with_previous
 from tabsight.plans.common import run_folder, write_table
@@ -134,3 +135,9 @@ def quote_change_repair(spark, tables_dir, out_dir=None) -> DataFrame:
               .when(F.abs(given - computed) > CHANGE_TOLERANCE, "differs").otherwise("ok"))
     repaired = rows.select("ticker", "trade_date", "price", F.coalesce(given, computed).alias("chg_pct"), status.alias("status"))
     return write_table(repaired, run_folder(spark, "quote_changes", out_dir) + "/quotes")
+
+
+def similar_tickers(spark, tables_dir, out_dir=None, k: int = 5) -> DataFrame:
+    """The k other tickers whose daily changes correlate most with each ticker's, over the dates both have."""
+    changes = latest_per_key(read_quotes(spark, tables_dir), ["ticker", "trade_date"], ["chg_pct"], ["ticker", "trade_date", "chg_pct"])
+    return most_correlated(changes, "ticker", "trade_date", "chg_pct", k).withColumnRenamed("other", "other_ticker")
