@@ -8,7 +8,7 @@ grouped into merge steps; applying all pending dates in one step equals applying
 one by one, with one shuffle instead of one per date.
 
 The table remembers the last merged date. That date is merged again by the next step, for rows
-that arrived later on that day. A step rewrites only the parts of the table that its bills fall in.
+that arrived later on that day. A step writes about as much as its bills take.
 """
 
 from __future__ import annotations
@@ -25,7 +25,7 @@ from tabsight.plans.common import run_folder
 
 def merged_bills(root: str) -> StoredTable:
     """The merged table below ``root``: one row per bill_id, the greater one wins."""
-    return StoredTable(root, ["bill_id"], current_bills)
+    return StoredTable(root, current_bills)
 
 
 def merge_dates(rows: DataFrame, root: str, upto: datetime.date | None = None) -> DataFrame:

@@ -17,18 +17,17 @@ from tabsight.plans.common import run_folder
 from tabsight.sources.tables import table_location
 from tabsight.streaming.tables import stream_source, upsert_stream
 
-KEY = ["bill_id"]
 LATE_AFTER = "INTERVAL 24 HOURS"
 
 
 def bills_table(root: str) -> StoredTable:
     """The current bills: one row per bill_id."""
-    return StoredTable(root, KEY, current_bills)
+    return StoredTable(root, current_bills)
 
 
 def customer_table(root: str) -> StoredTable:
     """Current bills with, per customer, n_bills, total_payment (NULL if none is present) and n_rich."""
-    return StoredTable(root, KEY, current_bills, [F.col("customer_code")], [
+    return StoredTable(root, current_bills, [F.col("customer_code")], [
         F.count(F.lit(1)).alias("n_bills"), F.sum(PAYMENT).alias("total_payment"),
         F.count_if(F.col(PAYMENT) > RICH_THRESHOLD).alias("n_rich")])
 
@@ -36,7 +35,7 @@ def customer_table(root: str) -> StoredTable:
 def daily_table(root: str) -> StoredTable:
     """Current bills with, per billing date, n_bills, total_payment and n_late (loaded over 24 h later)."""
     late = F.col("loaded_at") > F.col("billed_at") + F.expr(LATE_AFTER)
-    return StoredTable(root, KEY, current_bills, [F.to_date("billed_at").alias("bill_date")], [
+    return StoredTable(root, current_bills, [F.to_date("billed_at").alias("bill_date")], [
         F.count(F.lit(1)).alias("n_bills"), F.sum(PAYMENT).alias("total_payment"), F.count_if(late).alias("n_late")])
 
 

@@ -14,7 +14,7 @@ from tabsight.streaming.tables import stream_source, upsert_stream
 def quotes_table(root: str) -> StoredTable:
     """The distinct quotes with, per ticker, the number of rows and of loss rows (change below 0)."""
     loss = (F.col("chg_pct") < 0) & ~F.isnan("chg_pct")
-    return StoredTable(root, ["ticker", "trade_date"], DataFrame.distinct, [F.col("ticker")],
+    return StoredTable(root, DataFrame.distinct, [F.col("ticker")],
                        [F.count(F.lit(1)).alias("n_rows"), F.count_if(loss).alias("n_loss")])
 
 

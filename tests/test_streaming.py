@@ -67,19 +67,29 @@ def test_bill_stream_restarts_without_loss_or_doubles(spark, data_root):
     assert ok, why
 
 
-def test_upsert_rewrites_only_touched_parts_and_moves_corrected_amounts(spark, tmp_path):
-    table = StoredTable(str(tmp_path), ["id"], lambda rows: latest_per_key(rows, ["id"], ["at"]), [F.col("who")],
-                        [F.count(F.lit(1)).alias("n"), F.sum("paid").alias("paid")], parts=4)
+def test_upserts_write_their_own_size_and_move_corrected_amounts(spark, tmp_path):
+    table = StoredTable(str(tmp_path), lambda rows: latest_per_key(rows, ["id"], ["at"]), [F.col("who")],
+                        [F.count(F.lit(1)).alias("n"), F.sum("paid").alias("paid")], fan_in=4)
     rows = lambda *x: spark.createDataFrame(list(x), "id long, at int, who string, paid double")
-    assert table.rows(rows()).count() == table.summary(rows()).count() == 0
+    totals = lambda: {x.who: (x.n, x.paid) for x in table.summary(rows()).collect()}
+    assert table.rows(rows()).count() == table.summary(rows()).count() == 0 and table.unused(spark) == []
+    table.upsert(rows())
+    assert table.state(spark) == (0, None, [])
     table.upsert(rows(*((i, 1, "a" if i < 20 else "b", 1.0) for i in range(40))))
-    before = {x.part: x.folder for x in table.state(spark)[2]}
-    assert len(before) == 4
-    correction = rows((3, 2, "b", 5.0))
+    assert totals() == {"a": (20, 20.0), "b": (20, 20.0)}
     for _ in range(2):  # the second time changes nothing
-        table.upsert(correction)
-        assert {x.who: (x.n, x.paid) for x in table.summary(rows()).collect()} == {"a": (19, 19.0), "b": (21, 25.0)}
-    assert sum(before[x.part] != x.folder for x in table.state(spark)[2]) == 1
+        table.upsert(rows((3, 2, "b", 5.0)))
+        assert totals() == {"a": (19, 19.0), "b": (21, 25.0)}
+    assert [x.n_rows for x in table.state(spark)[2]] == [40, 1, 1]
+    for at in (3, 4):
+        table.upsert(rows((3, at, "b", 6.0), (50 + at, 1, "b", 0.0)))
+    # the four small layers have become one, the large one is as it was
+    assert [x.n_rows for x in table.state(spark)[2]] == [40, 3] and len(table.unused(spark)) == 4
+    before = totals()
+    # A merge of layers that stopped before its file in the log leaves a folder that nothing names.
+    rows((3, 99, "c", 1.0)).write.parquet(str(tmp_path / "v5-stopped" / "rows"))
+    table.compact(spark, rows(), everything=True)
+    assert [x.n_rows for x in table.state(spark)[2]] == [42] and totals() == before == {"a": (19, 19.0), "b": (23, 26.0)}
 
 
 def test_quote_stream_counts_repeats_once(spark, data_root):
@@ -120,7 +130,7 @@ def test_merge_takes_later_rows_of_a_merged_date_and_restarts(spark, tmp_path):
     first = [bill(1, at(8), 10.0), bill(2, at(9), 20.0)]
     merge.merge_dates(spark.createDataFrame(first, columns), str(tmp_path))
     # A run that stopped after writing the table and before the log leaves a folder that nothing names.
-    spark.createDataFrame(first, columns).write.parquet(str(tmp_path / "v2-stopped" / "rows" / "part=0"))
+    spark.createDataFrame(first, columns).write.parquet(str(tmp_path / "v2-stopped" / "rows"))
     later = first + [bill(1, at(18), 11.0), bill(3, at(19), 30.0), bill(4, at(1, 2), 40.0)]
     found = merge.merge_dates(spark.createDataFrame(later, columns), str(tmp_path)).collect()
     assert {r.bill_id: r.payment_rs for r in found} == {1: 11.0, 2: 20.0, 3: 30.0, 4: 40.0}
