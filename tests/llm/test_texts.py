@@ -144,3 +144,38 @@ def test_licences_are_found_across_and_within_lines(spark):
              other + (FULL_TEXTS / "BSD-3-Clause.txt").read_text() + other, other]
     found = scan_licences(spark.createDataFrame([(i, t, 0) for i, t in enumerate(texts)], DOCS), licence_templates(spark)).collect()
     assert sorted((r.doc_id, r.licence, r.dice) for r in found) == [(0, "MIT", 1.0), (1, "CC-BY-4.0", 1.0), (2, "BSD-3-Clause", 1.0)]
+
+
+def test_notices_of_one_family_are_told_apart(spark):
+    other = "Some words that state nothing at all. " * 20
+    notices = {"CC-BY-NC-4.0": "This work is licensed under a Creative Commons Attribution-NonCommercial 4.0 International License.",
+               "CC-BY-SA-4.0": "This work is licensed under a Creative Commons Attribution-ShareAlike 4.0 International License.",
+               "CC-BY-ND-4.0": "This work is licensed under the Creative Commons Attribution-NoDerivatives 4.0 International License.",
+               "CC-BY-4.0": "This work is licensed under a Creative Commons Attribution 4.0 International License.",
+               "GPL-2.0": "This work is licensed under the GNU General Public License, version 2.",
+               "LGPL-2.1": "This library is free software; you can redistribute it and/or modify it under the terms of the GNU Lesser General "
+                           "Public License as published by the Free Software Foundation; either version 2.1 of the License, or any later version.",
+               "AGPL-3.0": "This work is licensed under the GNU Affero General Public License, version 3.",
+               "CC-BY-NC-SA-4.0": re.sub("Attribution-", "Attribution-NonCommercial-", (FULL_TEXTS / "CC-BY-SA-4.0.txt").read_text())}
+    rows = [(i, text, 0) for i, text in enumerate(notices.values())]
+    rows += [(100 + i, f"{other} {text} {other}", 0) for i, text in enumerate(notices.values())]
+    found = scan_licences(spark.createDataFrame(rows, DOCS), licence_templates(spark)).collect()
+    assert sorted((r.doc_id, r.licence) for r in found) == sorted((k + i, name) for i, name in enumerate(notices) for k in (0, 100))
+
+
+def test_best_runs_equal_a_search_over_all_runs(spark):
+    template = (FULL_TEXTS / "MIT.txt").read_text() + (FULL_TEXTS / "BSD-3-Clause.txt").read_text()
+    pairs = lambda text: (lambda w: [f"{a} {b}" for a, b in zip(w, w[1:])])(re.findall(r"[^\W_]+", text.lower()))
+    rng = np.random.default_rng(7)
+    words = re.findall(r"\S+", template)
+    changed = [" ".join(w for w in words if rng.random() > drop) for drop in (0.02, 0.05, 0.08, 0.3)]
+    texts = ["zero " * 30 + x.replace(" ", "\n", 9) + " none" * 30 for x in changed]
+    found = scan_licences(spark.createDataFrame([(i, t, 0) for i, t in enumerate(texts)], DOCS), licence_templates(spark, {"both": [template]})).collect()
+    known, want = set(pairs(template)), {}
+    for i, text in enumerate(texts):
+        p = pairs(text)
+        runs = [set(p[k:k + len(pairs(template))]) for k in range(len(p)) if p[k] in known] + [set(p)]
+        best = max(2 * len(r & known) / (len(r) + len(known)) for r in runs)
+        if best >= 0.8:
+            want[i] = best
+    assert {r.doc_id: round(r.dice, 12) for r in found} == {i: round(d, 12) for i, d in want.items()} and 2 <= len(want) < 4
