@@ -59,7 +59,7 @@ def _index(items: list[tuple[object, str]], counts: Counter) -> dict[bytes, list
     owners = defaultdict(set)
     for item_id, text in items:
         for window in _windows(words_of(text)):
-            owners[window].add(str(item_id))
+            owners[window] |= set() if item_id is None else {str(item_id)}
     index = defaultdict(list)
     for window, ids in owners.items():
         place = min(range(len(window)), key=lambda k: (counts[window[k]], window[k]))
@@ -84,7 +84,7 @@ def _matches(words: list[bytes], index: dict[bytes, list]) -> tuple[list[tuple[i
 def _blocks(benchmark: DataFrame, block_bytes: int) -> Iterator[list[tuple[object, str]]]:
     """The items in blocks of bounded size, so that a large benchmark never lies in memory whole."""
     block, size = [], 0
-    for row in benchmark.select("item_id", "text").where("item_id IS NOT NULL AND text IS NOT NULL").toLocalIterator():
+    for row in benchmark.select("item_id", "text").where("text IS NOT NULL").toLocalIterator():
         block.append((row.item_id, row.text))
         size += len(row.text)
         if size >= block_bytes:
@@ -97,7 +97,7 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, block_bytes: int =
     """doc_id, n_words, n_hit, n_items, items_sha256, contaminated for every document.
 
     A word is hit when it lies in an occurring passage; overlapping passages count it once. Null and empty texts
-    have no words. Items without an id or without words are left out; rows with equal doc_id are looked at each by
+    have no words. Passages of items without an id are hit too, but such items are neither counted nor listed; rows with equal doc_id are looked at each by
     itself. An empty benchmark hits nothing.
     """
     context = docs.sparkSession.sparkContext

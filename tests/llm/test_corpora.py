@@ -62,21 +62,21 @@ def test_components_of_a_long_path(spark):
 def test_contamination_equals_plain_search(spark):
     r = random.Random(4)
     line = lambda n: [r.choice(["a", "b", "Été", "c1"]) for _ in range(n)]
-    items = [(i, " ".join(line(n))) for i, n in enumerate([3, 9, 10, 14, 30])] + [(9, None), (None, "a b"), (10, "..."), (11, "dup dup"), (12, "dup dup")]
+    items = [(i, " ".join(line(n))) for i, n in enumerate([3, 9, 10, 14, 30])] + [(9, None), (None, "no id"), (10, "..."), (11, "dup dup"), (12, "dup dup")]
     docs = [(i, ", ".join(line(40)) + " " + (items[i % 5][1].upper() if i % 3 else ""), "s", 1) for i in range(30)]
-    docs += [(50, None, "s", 1), (51, "", "s", 1), (52, "Dup dup dup", "s", 1)]
+    docs += [(50, None, "s", 1), (51, "", "s", 1), (52, "Dup dup dup", "s", 1), (53, "a, no id; b", "s", 1)]
     words = lambda t: re.findall(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", re.sub("[A-Z]", lambda m: m[0].lower(), t or ""))
     want = {}
     for i, text, *_ in docs:
         w, hit, owners = words(text), set(), set()
         for item, passage in items:
             p = words(passage)
-            for k in range(max(1, len(p) - 9) if p and item is not None else 0):
+            for k in range(max(1, len(p) - 9) if p else 0):
                 window = p[k:k + 10]
                 for at in range(len(w) - len(window) + 1):
                     if w[at:at + len(window)] == window:
                         hit |= {*range(at, at + len(window))}
-                        owners.add(str(item))
+                        owners |= {str(item)} - {"None"}
         want[i] = (len(w), len(hit), len(owners), hashlib.sha256(",".join(sorted(owners)).encode()).hexdigest(), bool(hit))
     table, benchmark = spark.createDataFrame(docs, DOCS), spark.createDataFrame(items, "item_id long, text string")
     for size in (1 << 20, 20):  # one block, and a block for nearly every item
