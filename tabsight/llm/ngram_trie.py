@@ -1,4 +1,4 @@
-"""A compact trigram trie that is searched where it lies, in memory-mapped bytes.
+"""A compact trigram trie that is searched where it lies: in bytes that can be memory-mapped.
 
 Every sequence of the trie is monotone and kept as an Elias-Fano code: the low bits of each value
 in packed form, the high bits as a bit string with one bit per value. Probabilities are one byte
@@ -31,6 +31,8 @@ def quantise(p: np.ndarray) -> np.ndarray:
 
 #: Probability of each code.
 LEVELS = np.concatenate([[0.0], 10 ** ((np.arange(1, 256) - 255) * _STEP)])
+#: The code of probability 1.
+ALL = 255
 
 
 class Monotone:
@@ -97,9 +99,11 @@ class Monotone:
     def find(self, values: np.ndarray) -> np.ndarray:
         """The first place whose value is not below each of ``values``, or -1 where that value is not equal."""
         out = np.full(len(values), -1, dtype=np.int64)
-        high = (values >> np.uint64(self.shift)).astype(np.int64)
-        there = np.flatnonzero(high < len(self.high) * 64 - self.n - 1)
-        high = high[there]
+        if not self.n:
+            return out
+        high = values >> np.uint64(self.shift)
+        there = np.flatnonzero(high < np.uint64(len(self.high) * 64 - self.n - 1))
+        high = high[there].astype(np.int64)
         first = np.where(high == 0, 0, self._place(self.zeros, np.maximum(high - 1, 0).astype(np.uint32), 2**64 - 1) + 1 - high)
         last = self._place(self.zeros, high.astype(np.uint32), 2**64 - 1) - high
         sought = values[there] & np.uint64((1 << self.shift) - 1)
@@ -163,29 +167,34 @@ class Shard:
         self.words, self.pairs, self.first, self.contexts, self.room, self.triples = sequences
         self.total = data[at:at + 8 * self.words.n].view("<u8")
         at += 8 * self.words.n
-        self.codes = []
+        self.codes_by_level = []
         for n in (self.words.n, self.pairs.n, self.contexts.n, self.triples.n):
-            self.codes.append(data[at:at + n])
+            self.codes_by_level.append(data[at:at + n])
             at += n
 
-    def probability(self, b: np.ndarray, a: np.ndarray, c: np.ndarray, p: np.ndarray) -> np.ndarray:
-        """P(c | a, b) from ``p``, the probabilities of c alone; ``b`` are places in ``words`` or -1."""
-        rest2, p2, rest3, p3 = self.codes
-        p = p.copy()
+    def codes(self, b: np.ndarray, a: np.ndarray, c: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Codes of P(c | b), of the share that (a, b) leaves to shorter contexts, and of P(c | a, b).
+
+        ``b`` are places in ``words`` or -1. An unseen context leaves everything to the shorter one.
+        """
+        _, p2, rest3, p3 = self.codes_by_level
+        two, rest, three = np.zeros(len(b), np.uint8), np.full(len(b), ALL, np.uint8), np.zeros(len(b), np.uint8)
         known = np.flatnonzero(b >= 0)
-        b, a, c = b[known], a[known].astype(np.uint64), c[known].astype(np.uint64)
-        above = b.astype(np.uint64) << np.uint64(32)
-        pair = self.pairs.find(above | c)
-        now = np.where(pair >= 0, LEVELS[p2[pair]] if self.pairs.n else 0, 0) + LEVELS[rest2[b]] * p[known]
-        context = self.contexts.find(above | a)
-        inner = np.flatnonzero(context >= 0)
-        context, pair, b = context[inner], pair[inner], b[inner]
-        longer = np.zeros(len(inner))
-        both = np.flatnonzero(pair >= 0)
-        if len(both):
-            relative = pair[both].astype(np.uint64) - self.first.get(b[both])
-            triple = self.triples.find(self.room.get(context[both]) + relative)
-            longer[both] = np.where(triple >= 0, LEVELS[p3[triple]], 0)
-        now[inner] = longer + (LEVELS[rest3[context]] if len(inner) else 0) * now[inner]
-        p[known] = now
-        return p
+        above = b[known].astype(np.uint64) << np.uint64(32)
+        pair, context = self.pairs.find(above | c[known]), self.contexts.find(above | a[known])
+        there = np.flatnonzero(pair >= 0)
+        two[known[there]] = p2[pair[there]]
+        there = np.flatnonzero(context >= 0)
+        rest[known[there]] = rest3[context[there]]
+        there = there[pair[there] >= 0]
+        if len(there):
+            relative = pair[there].astype(np.uint64) - self.first.get(b[known[there]])
+            triple = self.triples.find(self.room.get(context[there]) + relative)
+            there, triple = there[triple >= 0], triple[triple >= 0]
+            three[known[there]] = p3[triple]
+        return two, rest, three
+
+
+def probability(single: np.ndarray, rest2: np.ndarray, p2: np.ndarray, rest3: np.ndarray, p3: np.ndarray) -> np.ndarray:
+    """P(c | a, b) from P(c) and the codes of the two longer levels."""
+    return LEVELS[p3] + LEVELS[rest3] * (LEVELS[p2] + LEVELS[rest2] * single)

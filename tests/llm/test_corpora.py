@@ -10,7 +10,7 @@ import pyarrow as pa
 
 from tabsight.llm.components import connected_components
 from tabsight.llm.decontamination import drop_contaminated, find_contamination
-from tabsight.llm.language_model import score_documents, train_trie
+from tabsight.llm.language_model import pack, score_documents, unpack
 from tabsight.llm.mixing import mix_documents, mix_words
 from tabsight.llm.near_duplicates import keep_one_per_group, near_duplicates
 from tabsight.llm.ngram_trie import LEVELS, Monotone, quantise
@@ -117,6 +117,15 @@ def test_monotone_sequences_are_read_and_searched():
     assert (sequence.get(np.arange(3000)) == values).all()
     assert (values[sequence.find(values)] == values).all()
     assert (sequence.find(np.setdiff1d(np.arange(5000, dtype=np.uint64), values)) == -1).all()
+    for few in ([], [7]):
+        sequence, _ = Monotone.view(np.frombuffer(Monotone.encode(np.array(few, dtype=np.uint64)), dtype=np.uint8), 0)
+        assert sequence.find(np.array([7, 2**64 - 1], dtype=np.uint64)).tolist() == [len(few) - 1, -1]
+
+
+def test_packed_arrays_are_read_back():
+    arrays = [np.arange(300, dtype="<u4") * 70_001, np.zeros(0, "<u8"), np.array([True, False]), np.array([-5], "<i8")]
+    for x, y in zip(arrays, unpack(pack(*arrays), "<u4", "<u8", "?", "<i8"), strict=True):
+        assert x.dtype == y.dtype and (x == y).all()
 
 
 def test_trie_scores_equal_counted_probabilities(spark):
@@ -144,8 +153,13 @@ def test_trie_scores_equal_counted_probabilities(spark):
                 p = kept.get(c, 0) + max(coded(1 - sum(kept.values())), LEVELS[1]) * p
         return p
 
-    files, bits = train_trie(spark.createDataFrame(train, DOCS).repartition(3))
-    for row in score_documents(spark.createDataFrame(train + other, DOCS), files, bits).collect():
+    docs = spark.createDataFrame([(*x, True) for x in train] + [(*x, None) for x in other], DOCS + ", train boolean").repartition(3)
+    found = score_documents(docs).collect()
+    assert sorted((x.doc_id, x.held_out) for x in found) == [(i, False) for i in range(80)] + [(i, True) for i in (200, 201, 202)]
+    assert score_documents(docs.limit(0)).collect() == []
+    untrained = score_documents(docs.where("doc_id >= 200")).collect()
+    assert {(x.train_tokens, x.n_known) for x in untrained} == {(0, 0)} and all(x.score == x.base_score for x in untrained)
+    for row in found:
         words, a, b, score = tokens(dict((x[0], x[1]) for x in train + other)[row.doc_id]), "<s>", "<s>", 0.0
         for c in words:
             score, a, b = score + np.log10(probability(a, b, c)), b, c
