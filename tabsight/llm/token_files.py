@@ -4,7 +4,7 @@ A folder of token files is written and read by Spark, so it can lie in any store
 Each file holds records one after the other, each followed by a newline byte (the writer's
 line end). A record is a header (magic, documents, crc32 of the index), the index (doc_id and
 number of ids per document, plus a bit for a null doc_id) and the ids as coded blocks
-(see ``id_coder``). Files in name order, and records in file order, give the documents in order.
+(see ``id_coder``). Files by the numbers in their names, and records in file order, give the documents in order.
 """
 
 from __future__ import annotations
@@ -27,6 +27,10 @@ from tabsight.session import new_run_dir
 _RECORD = "<4sIQI"  # magic, documents, ids, crc32 of the index
 _MAGIC = b"TIDF"
 _END_ID = 0
+#: Records of a file; each holds at most 32 MB of text, or one longer text.
+_FILE_RECORDS = 16
+#: The numbers of the writing task and of its file in a file's name.
+_FILE_NUMBERS = r"part-(\d+)-[^/]*-c(\d+)[^/]*$"
 
 
 def write_token_files(docs: DataFrame, path: str, tokenizer_path: str) -> None:
@@ -45,7 +49,7 @@ def write_token_files(docs: DataFrame, path: str, tokenizer_path: str) -> None:
 
     rows = docs.select("doc_id", "text").repartitionByRange("doc_id").sortWithinPartitions("doc_id", "text")
     (rows.mapInArrow(encode, "record binary").select(F.col("record").cast("string"))
-     .write.mode("errorifexists").text(path))
+     .write.mode("errorifexists").option("maxRecordsPerFile", _FILE_RECORDS).text(path))
 
 
 def _records(encoder: TokenEncoder, batch: pa.RecordBatch) -> list[bytes]:
@@ -81,6 +85,11 @@ def read_records(content: bytes) -> Iterator[tuple[pa.Array, np.ndarray, np.ndar
         yield pa.array(keys, mask=~known), sizes, np.concatenate(blocks)
 
 
+def file_numbers(path: str) -> list[F.Column]:
+    """The order of token files: the number of the task that wrote a file, then that of the file."""
+    return [F.regexp_extract(path, _FILE_NUMBERS, k).cast("long") for k in (1, 2)]
+
+
 def read_token_digests(spark: SparkSession, path: str) -> DataFrame:
     """Read token files back: doc_id, start (ids before the document), n_tokens, ids_crc32."""
 
@@ -105,7 +114,7 @@ def read_token_digests(spark: SparkSession, path: str) -> DataFrame:
     decoded.write.parquet(kept)
     decoded = spark.read.schema(schema).parquet(kept)
     totals = decoded.groupBy("path").agg(F.sum("n_tokens").alias("total"))
-    before = F.coalesce(F.sum("total").over(Window.orderBy("path").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
+    before = F.coalesce(F.sum("total").over(Window.orderBy(*file_numbers("path")).rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
     return (decoded.join(totals.select("path", before.alias("before")), "path")
             .select("doc_id", (F.col("before") + F.col("start")).alias("start"), "n_tokens", "ids_crc32"))
 

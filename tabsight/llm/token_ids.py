@@ -4,7 +4,8 @@ A byte-level BPE tokenizer splits a text into pieces before it merges bytes, and
 space that has a visible character on at least one side always begins a new piece. So a text
 can be cut at its spaces, the distinct parts encoded once, and the ids put together again:
 the result equals encoding the whole text. Texts with a space inside a longer run of white
-space are encoded whole. Ids of words are remembered for later batches, up to a fixed number.
+space are encoded whole. Ids of words are remembered for later batches, up to a fixed number,
+by 64-bit hashes of the words (two of three million words share one in 1 of 4 million cases).
 """
 
 from __future__ import annotations
@@ -14,6 +15,7 @@ from functools import lru_cache
 from itertools import chain
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 
@@ -22,8 +24,10 @@ _BLANK = r"[\s\x0b\x1c-\x1f\x{85}\p{Z}]"
 _INNER_SPACE = rf"{_BLANK} (?:{_BLANK}|\z)"
 #: Distinct parts that go to the tokenizer as one string.
 _JOINED = 2_000
+#: Letters with punctuation after them: the punctuation begins a new piece.
+_PUNCTUATED = r"^(?P<word>\p{L}+)(?P<mark>[!-/:-@\[-`{-~]+)$"
 #: Distinct parts remembered by one encoder (about 40 bytes each); beyond that it starts anew.
-_MOST_KNOWN = 1_000_000
+_MOST_KNOWN = 3_000_000
 
 
 class TokenEncoder:
@@ -41,8 +45,8 @@ class TokenEncoder:
         self._forget()
 
     def _forget(self) -> None:
-        self._known = pa.array([], pa.large_string())
-        self._known_ids = np.zeros(0, dtype=np.uint32), np.zeros(0, dtype=np.int64)
+        self._hashes, self._places = np.zeros(0, dtype=np.uint64), np.zeros(0, dtype=np.int64)
+        self._known = np.zeros(0, dtype=np.uint32), np.zeros(0, dtype=np.int64)
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """(ids of all texts one after the other, number of ids per text); a null text has none."""
@@ -56,11 +60,11 @@ class TokenEncoder:
         firsts, first_of = np.unique(part_of[offsets[:-1]], return_inverse=True)
         exact = texts.filter(pa.array(whole))
         order = self._space_led(distinct)
-        led = self._known_ids
+        led = self._known
         rest = self._ids(distinct.take(pa.array(firsts)).to_pylist() + exact.to_pylist())
         part_of = order[part_of]
-        part_of[offsets[:-1]] = len(self._known) + first_of
-        part_of[offsets[:-1][whole]] = len(self._known) + len(firsts) + np.arange(len(exact))
+        part_of[offsets[:-1]] = len(led[1]) + first_of
+        part_of[offsets[:-1][whole]] = len(led[1]) + len(firsts) + np.arange(len(exact))
         return _gather(np.concatenate([led[0], rest[0]]), np.concatenate([led[1], rest[1]]), part_of, offsets)
 
     def count(self, texts: pa.Array) -> np.ndarray:
@@ -75,15 +79,44 @@ class TokenEncoder:
 
     def _space_led(self, distinct: pa.Array) -> np.ndarray:
         """Place among the known parts of each distinct part with a space before it; unknown ones are encoded."""
-        unknown = distinct.filter(pc.invert(pc.is_in(distinct, value_set=self._known)))
-        if len(self._known) + len(unknown) > _MOST_KNOWN:
+        hashes = _hashes(distinct)
+        new = np.flatnonzero(self._find(hashes) < 0)
+        if len(self._hashes) + len(new) > _MOST_KNOWN:
             self._forget()
-            unknown = distinct
-        if len(unknown):
-            words, ids, sizes = self._encode_parts(unknown)
-            self._known = pa.concat_arrays([self._known, words])
-            self._known_ids = np.concatenate([self._known_ids[0], ids]), np.concatenate([self._known_ids[1], sizes])
-        return pc.index_in(distinct, value_set=self._known).to_numpy(zero_copy_only=False).astype(np.int64)
+            new = np.arange(len(distinct))
+        self._learn(distinct.take(pa.array(new)))
+        return self._find(hashes)
+
+    def _find(self, hashes: np.ndarray) -> np.ndarray:
+        """Place among the known parts of each hash, or -1."""
+        if not len(self._hashes):
+            return np.full(len(hashes), -1)
+        order = np.argsort(hashes)  # neighbours are searched near each other
+        hashes = hashes[order]
+        at = np.minimum(np.searchsorted(self._hashes, hashes), len(self._hashes) - 1)
+        places = np.empty(len(hashes), dtype=np.int64)
+        places[order] = np.where(self._hashes[at] == hashes, self._places[at], -1)
+        return places
+
+    def _learn(self, parts: pa.Array) -> None:
+        """Encode and remember distinct parts; those that only add punctuation to a word use the word's ids."""
+        cut = pc.extract_regex(parts, _PUNCTUATED)
+        marked = cut.is_valid()
+        words, marks = cut.filter(marked).flatten()
+        single = pc.unique(pa.concat_arrays([parts.filter(pc.invert(marked)), words]))
+        self._remember(*self._encode_parts(single.filter(pa.array(self._find(_hashes(single)) < 0))))
+        marks = marks.dictionary_encode()
+        ids, sizes = self._ids(marks.dictionary.to_pylist())
+        both = np.column_stack([self._find(_hashes(words)), len(self._known[1]) + marks.indices.to_numpy()]).reshape(-1)
+        pool = np.concatenate([self._known[0], ids]), np.concatenate([self._known[1], sizes])
+        self._remember(parts.filter(marked), *_gather(*pool, both, np.arange(0, len(both) + 1, 2)))
+
+    def _remember(self, parts: pa.Array, ids: np.ndarray, sizes: np.ndarray) -> None:
+        hashes = np.concatenate([self._hashes, _hashes(parts)])
+        places = np.concatenate([self._places, len(self._known[1]) + np.arange(len(parts))])
+        order = np.argsort(hashes, kind="stable")
+        self._hashes, self._places = hashes[order], places[order]
+        self._known = np.concatenate([self._known[0], ids]), np.concatenate([self._known[1], sizes])
 
     def _encode_parts(self, distinct: pa.Array) -> tuple[pa.Array, np.ndarray, np.ndarray]:
         """(parts in a new order, ids of all of them with a space before each, number of ids per part).
@@ -102,6 +135,10 @@ class TokenEncoder:
                 np.concatenate([np.diff(starts, append=len(ids)), sizes]))
 
 
+def _hashes(parts: pa.Array) -> np.ndarray:
+    return pd.util.hash_array(parts.to_numpy(zero_copy_only=False).astype(object), categorize=False)
+
+
 @lru_cache(maxsize=1)
 def shared_encoder(tokenizer_path: str) -> TokenEncoder:
     """The encoder of this process, so that later tasks find its words known."""

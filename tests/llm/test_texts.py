@@ -13,7 +13,7 @@ from tabsight.llm.edit_counts import apply_edits, build_count_trees, count_edite
 from tabsight.llm.id_coder import decode_ids, encode_ids
 from tabsight.llm.licences import FULL_TEXTS, NOTICES, licence_templates, scan_licences
 from tabsight.llm.quality import fit_quality_trees, quality_verdicts
-from tabsight.llm.token_files import read_token_digests, write_token_files
+from tabsight.llm.token_files import file_numbers, read_token_digests, write_token_files
 from tabsight.llm.token_ids import TokenEncoder
 from tabsight.llm.toxicity import _changes, _features, fit_classifier, score_toxicity, train_classifier
 
@@ -48,6 +48,19 @@ def test_split_texts_encode_like_whole_ones(tokenizer_path):
     ids, sizes = encoder.encode(pa.array(ODD))
     whole = [encoder.tokenizer.encode(x or "", add_special_tokens=False).ids for x in ODD]
     assert [x.tolist() for x in np.split(ids, np.cumsum(sizes)[:-1])] == whole
+    marked = ["Known words, known marks!", "known, words! marks... (known) it's' known's. a,b, Été, naïve?! x_y_ 12, 3.5%",
+              "words! été, <b> known;known; ñ### %%% known%%% e\u0301, \u4e2d\u6587, \u4e2d."]
+    for _ in range(2):  # the second time, all parts are known
+        ids, sizes = encoder.encode(pa.array(marked))
+        assert [x.tolist() for x in np.split(ids, np.cumsum(sizes)[:-1])] == [
+            encoder.tokenizer.encode(x, add_special_tokens=False).ids for x in marked]
+
+
+def test_token_files_are_ordered_by_number(spark):
+    names = [f"s3a://store/part-9/part-{task}-1f-c{file}.txt" for task, file in
+             [("00007", "000"), ("99999", "999"), ("99999", "1000"), ("100000", "000")]]
+    found = spark.createDataFrame([(x,) for x in reversed(names)], "path string").orderBy(*file_numbers("path"))
+    assert [x.path for x in found.collect()] == names
 
 
 def test_token_files_hold_all_documents_in_order(spark, tmp_path, tokenizer_path):
