@@ -14,12 +14,14 @@ queries x training cross product with a multi-level grid:
    smaller than the distance from the query to the edge of the searched block: any
    row outside the block is farther. An unproven query that did find k rows knows a
    radius holding its answer (its k-th distance); it moves straight to the level whose
-   cells are wider than that radius, where it is settled. A query that found fewer than
+   cells are wider than that radius, where it is settled. There it meets only the cells
+   that its radius reaches, and keeps only rows within it. A query that found fewer than
    k rows moves up one level (cells twice as wide); the top level's block spans all
    data. Each pass's answers are written to the shared work folder, which also cuts
    the lineage between passes.
 
-The join is an equi-join on cell coordinates, shuffled by cell. Cells of higher levels hold many
+The join is an equi-join on cell coordinates, shuffled by cell: a query stands in up to 3^g cells, so its
+side is many times larger than the stored vectors and is never broadcast. Cells of higher levels hold many
 entries; one with more than ``ENTRIES_PER_PART`` is cut into parts by a salt. A query meets all
 parts, and each task keeps only its k best candidates before they are brought together.
 """
@@ -111,6 +113,11 @@ def _in_parts(q_cells: DataFrame, t_cells: DataFrame, place: list, path: str) ->
     return asked, entries
 
 
+def _in_same_cell(q_cells: DataFrame, t_cells: DataFrame, place: list) -> DataFrame:
+    """Queries with the entries of their cells; shuffled, as size estimates miss how often a query is repeated."""
+    return q_cells.hint("merge").join(t_cells, place)
+
+
 def knn_join(queries: DataFrame, train: DataFrame, key: str, features: list, k: int = 3,
              label: str = "label", work_dir: str | None = None, query_key: str | None = None,
              decimals: int | None = None) -> DataFrame:
@@ -162,7 +169,7 @@ def knn_join(queries: DataFrame, train: DataFrame, key: str, features: list, k:
     qkeys = [f"q{f}" for f in names]
     offsets = [list(o) for o in itertools.product((-1, 0, 1), repeat=len(grid))]
     size = {i: F.lit(base[i]) * F.pow(F.lit(float(GROWTH)), F.col("_lvl")) for i in grid}
-    pending = pending.withColumn("_lvl", F.lit(0))
+    pending = pending.withColumn("_lvl", F.lit(0)).withColumn("_within", F.lit(float("inf")))
     settled = []
     step = 0
     levels = [0]
@@ -171,16 +178,20 @@ def knn_join(queries: DataFrame, train: DataFrame, key: str, features: list, k:
             entries.select(F.lit(lv).alias("_lvl"), *[F.floor(F.col(names[i]) / F.lit(base[i] * GROWTH ** lv))
                                                      .alias(f"_c{i}") for i in grid], "_tid", "_tlabel", *names)
             for lv in levels])
-        q_cells = pending.select(*[F.col(f).alias(f"q{f}") for f in names], "_lvl",
+        q_cells = pending.select(*[F.col(f).alias(f"q{f}") for f in names], "_lvl", "_within",
                                  F.explode(F.array(*[F.array(*[F.lit(x) for x in o]) for o in offsets])).alias("_o"))
         q_cells = q_cells.select("*", *[(F.floor(F.col(f"q{names[i]}") / size[i]) + F.col("_o")[j]).alias(f"_c{i}")
                                         for j, i in enumerate(grid)]).drop("_o")
+        # how far the query lies outside a cell, along each gridded dimension
+        outside = [F.greatest(F.col(f"_c{i}") * size[i] - F.col(f"q{names[i]}"),
+                              F.col(f"q{names[i]}") - (F.col(f"_c{i}") + 1) * size[i], F.lit(0.0)) for i in grid]
+        q_cells = q_cells.where(F.sqrt(reduce(lambda a, b: a + b, [x * x for x in outside])) <= F.col("_within"))
         place = ["_lvl"] + [f"_c{i}" for i in grid]
         # a cell of a level is made of so many cells of the base level, which are known to hold at most plan["most"]
         if min(plan["n"], plan["most"] * GROWTH ** (max(levels) * len(grid))) > ENTRIES_PER_PART:
             q_cells, t_cells = _in_parts(q_cells, t_cells, place, f"{root}/crowded-{step}")
             place = [*place, "_part"]
-        cand = q_cells.join(t_cells, place).select(
+        cand = _in_same_cell(q_cells, t_cells, place).where(dist <= F.col("_within")).select(
             *qkeys, "_lvl", "_tid", "_tlabel", dist.alias("distance"))
         ranked = cand.withColumn("rank", F.row_number().over(Window.partitionBy(*qkeys).orderBy("distance", "_tid")))
         top = ranked.where(F.col("rank") <= k)
@@ -204,16 +215,17 @@ def knn_join(queries: DataFrame, train: DataFrame, key: str, features: list, k:
         nxt_lvl = F.least(F.lit(cover), F.greatest(F.col("_lvl") + 1,
                                                   F.when(F.col("_found") >= k, jump)
                                                   .otherwise(F.col("_lvl") + LONELY_STEP)))
+        within = F.when(F.col("_found") >= k, radius).otherwise(F.lit(float("inf")))
         level_out = top.select(*qkeys, "_lvl", "_tid", "_tlabel", "distance", "rank", ok.alias("_ok"),
-                               nxt_lvl.cast("int").alias("_next"))
+                               nxt_lvl.cast("int").alias("_next"), within.alias("_within"))
         level_out.write.mode("errorifexists").parquet(f"{root}/pass-{step}")
         level_out = spark.read.parquet(f"{root}/pass-{step}")
-        settled.append(level_out.where("_ok").drop("_ok", "_next", "_lvl"))
-        moves = level_out.where(~F.col("_ok")).select(*[F.col(f"q{f}").alias(f) for f in names], "_next").distinct()
+        settled.append(level_out.where("_ok").drop("_ok", "_next", "_within", "_lvl"))
+        moves = level_out.where(~F.col("_ok")).select(*[F.col(f"q{f}").alias(f) for f in names], "_next", "_within").distinct()
         # queries without a single candidate are absent from the pass output: they grow one level
         lonely = pending.join(level_out.select(*[F.col(f"q{f}").alias(f) for f in names]).distinct(), names, "left_anti")
-        nxt = moves.select(*names, F.col("_next").alias("_lvl")).unionByName(
-            lonely.select(*names, F.least(F.col("_lvl") + LONELY_STEP, F.lit(cover)).alias("_lvl")))
+        nxt = moves.select(*names, F.col("_next").alias("_lvl"), "_within").unionByName(
+            lonely.select(*names, F.least(F.col("_lvl") + LONELY_STEP, F.lit(cover)).alias("_lvl"), "_within"))
         nxt.write.mode("errorifexists").parquet(f"{root}/pending-{step + 1}")
         pending = spark.read.parquet(f"{root}/pending-{step + 1}")
         # the levels still pending (none: every query is settled)

@@ -14,7 +14,7 @@ from tabsight.functions.vectors import cosine, dot, euclidean, l2_norm, minkowsk
 from tabsight.operators import clean, evaluate, profile, stats
 from tabsight.operators.counting import letter_histogram, pair_sum_count, top_letter, top_letter_by_group
 from tabsight.operators.linalg import least_squares, matrix_power, matrix_power_sweep, matrix_rank
-from tabsight.operators.neighbors import k_sweep_accuracy, knn_join, majority_vote
+from tabsight.operators.neighbors import _in_same_cell, k_sweep_accuracy, knn_join, majority_vote
 from tabsight.operators.quantiles import exact_quantile_table
 from tabsight.operators.sampling import exact_split
 from tabsight.operators.sequence import with_successor
@@ -207,6 +207,14 @@ def test_knn_matches_brute_force_with_ties_and_outliers(spark):
     assert have == want
 
 
+def test_cells_of_queries_are_not_broadcast(spark):
+    cells = spark.range(100).select(F.lit(0).alias("_lvl"), (F.col("id") % 5).alias("_c0"), "id")
+    met = _in_same_cell(cells.withColumnRenamed("id", "q"), cells, ["_lvl", "_c0"])
+    plan = met._jdf.queryExecution().executedPlan().toString()
+    assert "SortMergeJoin" in plan and "Broadcast" not in plan
+    assert met.count() == 5 * 20 * 20
+
+
 def test_vote_ties_go_to_smallest_label_and_sweep_agrees(spark):
     train = spark.createDataFrame([(1, 0.0, "RICH"), (2, 2.0, "POOR"), (3, 3.0, "RICH")], "id long, x double, label string")
     query = spark.createDataFrame([(10, 1.0)], "id long, x double")
