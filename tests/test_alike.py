@@ -7,9 +7,11 @@ from collections import Counter
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 import pytest
 
 from tabsight.operators.correlation import most_correlated
+from tabsight.operators.similar import DISTANCES, MAX_REFERENCES, _blocks
 from tabsight.plans import bills, quotes, workbooks
 from tests.test_models import GOODS, SCALES, current_bills, fences, table
 
@@ -87,3 +89,11 @@ def test_uploaded_records_get_the_vote_of_the_nearest(spark, data_root, scale):
         votes = Counter(train.diagnosis.iloc[near])
         want = (min(votes, key=lambda d: (-votes[d], d)), train.record_id.iloc[near[0]]) if r.n_values else (None, None)
         assert (r.predicted, r.nearest_id) == want
+
+
+@pytest.mark.parametrize("references", [1, 5_000, MAX_REFERENCES])
+def test_distances_to_references_stay_bounded(references):
+    batch = pa.RecordBatch.from_pydict({"entry": range(2_500)})
+    blocks = list(_blocks(iter([batch]), references))
+    assert max(b.num_rows for b in blocks) * references <= DISTANCES
+    assert [x for b in blocks for x in b["entry"].to_pylist()] == list(range(2_500))
