@@ -43,6 +43,8 @@ from tabsight.session import new_run_dir
 ACCURACY = 100_000
 # values a bracket may hand to the final ranking (one task sorts them)
 MAX_INSIDE = 2_000_000
+# brackets that are sent to all tasks; more are joined by a shuffle
+MAX_SENT = 100_000
 # evenly spaced probes of the summary that narrows an oversized bracket
 GRID = 1_000
 
@@ -89,9 +91,20 @@ def _write(df: DataFrame, path: str) -> DataFrame:
     return df.sparkSession.read.parquet(path)
 
 
+def _with_brackets(values: DataFrame, brackets: DataFrame, keys: list) -> DataFrame:
+    """Every value with each bracket of its group and column.
+
+    There are few columns, so a shuffle would gather and sort a whole column in one task: brackets are sent to
+    the values instead, unless very many groups make them numerous.
+    """
+    bounds = brackets.select(*keys, "_j", "_lo", "_hi")
+    few = bounds.limit(MAX_SENT + 1).count() <= MAX_SENT
+    return join_null_safe(values, F.broadcast(bounds) if few else bounds, keys)
+
+
 def _count_brackets(values: DataFrame, brackets: DataFrame, keys: list) -> DataFrame:
     """Per bracket (keys + _j): values below ``_lo`` and values within [``_lo``, ``_hi``]."""
-    joined = join_null_safe(values, brackets.select(*keys, "_j", "_lo", "_hi"), keys)
+    joined = _with_brackets(values, brackets, keys)
     x = F.col("_x")
     return joined.groupBy(*keys, "_j").agg(
         F.count_if(x < F.col("_lo")).alias("_nb"),
@@ -188,7 +201,7 @@ def exact_quantile_table(df: DataFrame, cols: list, probs: list, by: list | tupl
         if wide.limit(1).count() == 0:
             break
         grid = [i / GRID for i in range(GRID + 1)]
-        inside = join_null_safe(present, wide.select(*keys, "_j", "_lo", "_hi"), keys).where(
+        inside = _with_brackets(present, wide, keys).where(
             (F.col("_x") >= F.col("_lo")) & (F.col("_x") <= F.col("_hi")))
         summary = inside.groupBy(*keys, "_j").agg(F.percentile_approx("_x", grid, accuracy).alias("_g"))
         # probes a summary error (c / accuracy ranks) and a rounding step away from the targets
@@ -201,7 +214,7 @@ def exact_quantile_table(df: DataFrame, cols: list, probs: list, by: list | tupl
 
     # rank the values inside each bracket; the value at 0-based rank r is the first
     # distinct value whose running count exceeds r
-    inside = join_null_safe(present, brackets.select(*keys, "_j", "_lo", "_hi"), keys).where(
+    inside = _with_brackets(present, brackets, keys).where(
         (F.col("_x") >= F.col("_lo")) & (F.col("_x") <= F.col("_hi")))
     per_value = inside.groupBy(*keys, "_j", "_x").agg(F.count(F.lit(1)).alias("_n"))
     running = Window.partitionBy(*keys, "_j").orderBy("_x").rowsBetween(Window.unboundedPreceding, Window.currentRow)

@@ -15,7 +15,7 @@ from tabsight.operators import clean, evaluate, profile, stats
 from tabsight.operators.counting import letter_histogram, pair_sum_count, top_letter, top_letter_by_group
 from tabsight.operators.linalg import least_squares, matrix_power, matrix_power_sweep, matrix_rank
 from tabsight.operators.neighbors import _in_same_cell, k_sweep_accuracy, knn_join, majority_vote
-from tabsight.operators.quantiles import exact_quantile_table
+from tabsight.operators.quantiles import _count_brackets, exact_quantile_table
 from tabsight.operators.sampling import exact_split
 from tabsight.operators.sequence import with_successor
 
@@ -207,6 +207,15 @@ def test_knn_matches_brute_force_with_ties_and_outliers(spark):
     assert have == want
 
 
+def test_quantile_brackets_go_to_the_values(spark):
+    values = spark.range(1000).select((F.col("id") % 2).cast("int").alias("_ci"), F.col("id").cast("double").alias("_x"))
+    bounds = spark.createDataFrame([(0, 0, 10.0, 20.0), (1, 0, 0.0, 4.0)], "_ci int, _j int, _lo double, _hi double")
+    counts = _count_brackets(values, bounds, ["_ci"])
+    plan = counts._jdf.queryExecution().executedPlan().toString()
+    assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
+    assert sorted(map(tuple, counts.collect())) == [(0, 0, 5, 6), (1, 0, 0, 2)]
+
+
 def test_cells_of_queries_are_not_broadcast(spark):
     cells = spark.range(100).select(F.lit(0).alias("_lvl"), (F.col("id") % 5).alias("_c0"), "id")
     met = _in_same_cell(cells.withColumnRenamed("id", "q"), cells, ["_lvl", "_c0"])
