@@ -30,7 +30,8 @@ from tabsight.session import new_run_dir
 PERCENT = 75
 _SKETCH_BITS = 17
 _FILTER_BITS = 26
-_SLICE_BYTES = 12 << 20
+#: Text read at once: its shingles take several times its size in a worker, and as rows again in the executor.
+_SLICE_BYTES = 3 << 20
 
 
 def _needed(n: np.ndarray | int):

@@ -27,7 +27,9 @@ from tabsight.session import new_run_dir
 _RECORD = "<4sIQI"  # magic, documents, ids, crc32 of the index
 _MAGIC = b"TIDF"
 _END_ID = 0
-#: Records of a file; each holds at most 32 MB of text, or one longer text.
+#: Text of a record, encoded at once; one longer text has a record of its own. A worker's memory follows this size.
+_RECORD_BYTES = 4 << 20
+#: Records of a file.
 _FILE_RECORDS = 16
 #: The numbers of the writing task and of its file in a file's name.
 _FILE_NUMBERS = r"part-(\d+)-[^/]*-c(\d+)[^/]*$"
@@ -44,7 +46,7 @@ def write_token_files(docs: DataFrame, path: str, tokenizer_path: str) -> None:
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = shared_encoder(tokenizer_path)
         for batch in batches:
-            for part in text_slices(batch):
+            for part in text_slices(batch, _RECORD_BYTES):
                 yield pa.RecordBatch.from_arrays([pa.array(_records(encoder, part), pa.binary())], ["record"])
 
     rows = docs.select("doc_id", "text").repartitionByRange("doc_id").sortWithinPartitions("doc_id", "text")

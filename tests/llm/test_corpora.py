@@ -12,7 +12,7 @@ from tabsight.llm.components import connected_components
 from tabsight.llm.decontamination import drop_contaminated, find_contamination
 from tabsight.llm.language_model import pack, score_documents, unpack
 from tabsight.llm.mixing import mix_documents, mix_words
-from tabsight.llm.near_duplicates import keep_one_per_group, near_duplicates
+from tabsight.llm.near_duplicates import _describe, keep_one_per_group, near_duplicates
 from tabsight.llm.ngram_trie import LEVELS, Monotone, quantise
 from tabsight.llm.quotations import link_quotations
 from tabsight.llm.text_codes import text_slices, word_codes
@@ -174,6 +174,12 @@ def test_parts_of_a_batch_read_right():
     assert len(sizes) > 3 and sum(sizes, []) == [2] * 50 + [0, 0]
 
 
+def test_shingles_of_a_large_batch_are_read_in_parts():
+    batch = pa.RecordBatch.from_pydict({"doc_id": range(6), "text": ["some words of a text " * 75_000] * 6})  # 1.6 MB each
+    found = [x.column("doc_id").drop_null().to_pylist() for x in _describe(iter([batch]))]
+    assert max(map(len, found)) == 1 and sum(found, []) == list(range(6))
+
+
 def test_quotes_lead_to_conversations(spark):
     # Made-up mails: 12 answers 10, 13 answers 12 and quotes 10 below it; 20 quotes nothing known.
     rows = [(10, "Shall we meet?\nAt noon."), (11, "Other news."), (12, "> shall we  MEET\nYes."), (13, "> > Shall we meet?\n> Yes.\nFine."),

@@ -13,7 +13,7 @@ from tabsight.llm.edit_counts import apply_edits, build_count_trees, count_edite
 from tabsight.llm.id_coder import decode_ids, encode_ids
 from tabsight.llm.licences import FULL_TEXTS, NOTICES, licence_templates, scan_licences
 from tabsight.llm.quality import fit_quality_trees, quality_verdicts
-from tabsight.llm.token_files import file_numbers, read_token_digests, write_token_files
+from tabsight.llm.token_files import file_numbers, read_records, read_token_digests, write_token_files
 from tabsight.llm.token_ids import TokenEncoder
 from tabsight.llm.toxicity import _changes, _features, fit_classifier, score_toxicity, train_classifier
 
@@ -75,6 +75,14 @@ def test_token_files_hold_all_documents_in_order(spark, tmp_path, tokenizer_path
         at += len(ids)
 
 
+def test_records_hold_a_bounded_part_of_the_text(spark, tmp_path, tokenizer_path):
+    docs = spark.createDataFrame([(k, "word " * 500_000) for k in range(6)], DOCS).coalesce(1)  # 2.5 MB each
+    write_token_files(docs, str(tmp_path / "files"), tokenizer_path)
+    sizes = [len(keys) for file in (tmp_path / "files").glob("part-*") for keys, _, _ in read_records(file.read_bytes())]
+    assert sizes == [1] * 6
+    assert read_token_digests(spark, str(tmp_path / "files")).count() == 6
+
+
 def test_empty_table_gives_no_records(spark, tmp_path, tokenizer_path):
     write_token_files(spark.createDataFrame([], DOCS), str(tmp_path / "none"), tokenizer_path)
     assert read_token_digests(spark, str(tmp_path / "none")).collect() == []
