@@ -130,7 +130,7 @@ def mix_documents(docs: DataFrame, seed: int = SEED, **settings) -> DataFrame:
     """The mix as documents: each row as many times as the mix takes it, rounded to whole documents.
 
     In a shard, the documents taken once more than the others are neighbours in the seeded order. So two bounds
-    per shard state the choice, and texts stay where they are.
+    per shard state the choice. These few rows are sent to the texts, which stay where they are.
     """
     spark = docs.sparkSession
     root = new_run_dir(spark, "mix-choice")
@@ -143,8 +143,8 @@ def mix_documents(docs: DataFrame, seed: int = SEED, **settings) -> DataFrame:
     rows = docs.select(F.struct("*").alias("doc"), _order_of("doc.doc_id", "doc.text", seed).alias("place"))
     copies = F.col("rounds") + F.coalesce(F.col("place").between(F.col("low"), F.col("high")), F.lit(False)).cast("long")
     return (rows.where(F.col("doc.text").rlike(r"[^\x20\x09-\x0D]"))
-            .join(sources, F.col("doc.source").eqNullSafe(F.col("source")))
-            .join(shards, F.col("doc.source").eqNullSafe(F.col("named")) & (_shard(seed) == F.col("in_shard")))
+            .join(F.broadcast(sources), F.col("doc.source").eqNullSafe(F.col("source")))
+            .join(F.broadcast(shards), F.col("doc.source").eqNullSafe(F.col("named")) & (_shard(seed) == F.col("in_shard")))
             .where(copies > 0).select("doc", F.explode(F.sequence(F.lit(1), copies)).alias("copy")).select("doc.*"))
 
 

@@ -180,6 +180,18 @@ def test_shingles_of_a_large_batch_are_read_in_parts():
     assert max(map(len, found)) == 1 and sum(found, []) == list(range(6))
 
 
+def test_mixing_leaves_texts_where_they_are(spark, capsys):
+    docs = spark.createDataFrame(_copies(2), DOCS)
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")  # as if all tables were large
+    try:
+        mix_documents(docs).explain()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    plan = capsys.readouterr().out
+    assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
+
+
 def test_quotes_lead_to_conversations(spark):
     # Made-up mails: 12 answers 10, 13 answers 12 and quotes 10 below it; 20 quotes nothing known.
     rows = [(10, "Shall we meet?\nAt noon."), (11, "Other news."), (12, "> shall we  MEET\nYes."), (13, "> > Shall we meet?\n> Yes.\nFine."),

@@ -76,7 +76,7 @@ def test_token_files_hold_all_documents_in_order(spark, tmp_path, tokenizer_path
 
 
 def test_records_hold_a_bounded_part_of_the_text(spark, tmp_path, tokenizer_path):
-    docs = spark.createDataFrame([(k, "word " * 500_000) for k in range(6)], DOCS).coalesce(1)  # 2.5 MB each
+    docs = spark.createDataFrame([(k, "word " * 500_000) for k in range(6)], "doc_id long, text string").coalesce(1)  # 2.5 MB each
     write_token_files(docs, str(tmp_path / "files"), tokenizer_path)
     sizes = [len(keys) for file in (tmp_path / "files").glob("part-*") for keys, _, _ in read_records(file.read_bytes())]
     assert sizes == [1] * 6
