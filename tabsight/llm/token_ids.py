@@ -5,7 +5,7 @@ space that has a visible character on at least one side always begins a new piec
 can be cut at its spaces, the distinct parts encoded once, and the ids put together again:
 the result equals encoding the whole text. Texts with a space inside a longer run of white
 space are encoded whole. Ids of words are remembered for later batches, up to a fixed number,
-by 64-bit hashes of the words (two of three million words share one in 1 of 4 million cases).
+by 64-bit hashes of the words (two of two million words share one in 1 of 9 million cases).
 """
 
 from __future__ import annotations
@@ -24,10 +24,12 @@ _BLANK = r"[\s\x0b\x1c-\x1f\x{85}\p{Z}]"
 _INNER_SPACE = rf"{_BLANK} (?:{_BLANK}|\z)"
 #: Distinct parts that go to the tokenizer as one string.
 _JOINED = 2_000
+#: Strings given to the tokenizer at once; its own results take many times the memory of the ids.
+_TOGETHER = 8
 #: Letters with punctuation after them: the punctuation begins a new piece.
 _PUNCTUATED = r"^(?P<word>\p{L}+)(?P<mark>[!-/:-@\[-`{-~]+)$"
 #: Distinct parts remembered by one encoder (about 40 bytes each); beyond that it starts anew.
-_MOST_KNOWN = 3_000_000
+_MOST_KNOWN = 2_000_000
 
 
 class TokenEncoder:
@@ -73,9 +75,12 @@ class TokenEncoder:
 
     def _ids(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
         """(ids of all texts, number per text), each text encoded by itself."""
-        ids = [e.ids for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
-        sizes = np.fromiter(map(len, ids), dtype=np.int64, count=len(ids))
-        return np.fromiter(chain.from_iterable(ids), dtype=np.uint32, count=int(sizes.sum())), sizes
+        ids, sizes = [np.zeros(0, dtype=np.uint32)], []
+        for i in range(0, len(texts), _TOGETHER):
+            found = [e.ids for e in self.tokenizer.encode_batch_fast(texts[i:i + _TOGETHER], add_special_tokens=False)]
+            sizes += map(len, found)
+            ids.append(np.fromiter(chain.from_iterable(found), dtype=np.uint32))
+        return np.concatenate(ids), np.array(sizes, dtype=np.int64)
 
     def _space_led(self, distinct: pa.Array) -> np.ndarray:
         """Place among the known parts of each distinct part with a space before it; unknown ones are encoded."""
