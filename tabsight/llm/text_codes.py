@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import ctypes
 from collections.abc import Iterator
 
 import numpy as np
@@ -10,14 +11,26 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 
+def _return_free_memory() -> None:
+    """Give the memory that nothing uses any more back to the system; allocators keep much of it."""
+    pa.default_memory_pool().release_unused()
+    trim = getattr(ctypes.CDLL(None), "malloc_trim", None)  # only some C libraries have it
+    if trim:
+        trim(0)
+
+
 def text_slices(batch: pa.RecordBatch, most_bytes: int = 32 << 20) -> Iterator[pa.RecordBatch]:
-    """The batch in parts of about ``most_bytes`` of its column text, whole rows each."""
+    """The batch in parts of about ``most_bytes`` of its column text, whole rows each.
+
+    Work on a part leaves many times its size in free memory, which is returned before the next part.
+    """
     sizes = np.cumsum(pc.fill_null(pc.binary_length(batch.column("text")), 0).to_numpy(zero_copy_only=False), dtype=np.int64)
     at = 0
     while at < batch.num_rows:
         to = max(at + 1, int(np.searchsorted(sizes, (sizes[at - 1] if at else 0) + most_bytes, side="right")))
         # Copied, not sliced: Arrow's ascii_lower misreads large strings that begin inside a buffer.
         yield batch if to - at == batch.num_rows else batch.take(pa.array(np.arange(at, to)))
+        _return_free_memory()
         at = to
 
 

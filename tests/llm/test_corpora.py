@@ -4,6 +4,7 @@ import hashlib
 import random
 import re
 from collections import Counter
+from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
@@ -174,6 +175,21 @@ def test_parts_of_a_batch_read_right():
     assert len(sizes) > 3 and sum(sizes, []) == [2] * 50 + [0, 0]
 
 
+def _resident_mb() -> int:
+    return int(re.search(r"VmRSS:\s+(\d+)", Path("/proc/self/status").read_text())[1]) // 1024
+
+
+def test_memory_used_for_one_part_is_free_before_the_next():
+    parts = text_slices(pa.RecordBatch.from_pydict({"text": ["one text", "another"]}), 1)
+    next(parts)
+    used = [b"x" * 50_000 for _ in range(4_000)]
+    last = used.pop()  # what stays behind keeps the allocator from shrinking by itself
+    before = _resident_mb()
+    del used
+    next(parts)
+    assert last and before - _resident_mb() > 150
+
+
 def test_shingles_of_a_large_batch_are_read_in_parts():
     batch = pa.RecordBatch.from_pydict({"doc_id": range(6), "text": ["some words of a text " * 75_000] * 6})  # 1.6 MB each
     found = [x.column("doc_id").drop_null().to_pylist() for x in _describe(iter([batch]))]
