@@ -42,30 +42,29 @@ class _Model:
         self.next_refresh, self.step = 1, 0
         self.cumulative = (np.arange(symbols + 1, dtype=np.int64) * (1 << order0_bits) // symbols).astype(np.int32)
         self.symbol_at = None  # the order-0 symbol of every unit of mass, made when a decoder asks for it
-        self.tables = [(np.zeros(size, dtype=np.int32), np.zeros(size, dtype=np.uint8))
-                       for size in (symbols + 1, 1 << _PAIR_BITS)]
+        # The symbol an order names times 8, plus its confidence: one look-up gives both.
+        self.tables = [np.zeros(size, dtype=np.int32) for size in (symbols + 1, 1 << _PAIR_BITS)]
         self.outcomes = np.tile(np.array([1, 1, 4], dtype=np.int64), (2 * (_MOST + 1) ** 2, 1))
-        self.before = np.full(lanes, symbols, dtype=np.int32)
+        self.before = np.full(lanes, symbols, dtype=np.intp)
         self.before2 = self.before
 
     def predict(self) -> None:
         """Candidates of orders 1 and 2 for every lane and the mass each order gets, of 2**24."""
         mixed = self.before.astype(np.uint32) * np.uint32(0x9E3779B1) + self.before2.astype(np.uint32) * np.uint32(0x85EBCA6B)
-        pair = mixed >> np.uint32(32 - _PAIR_BITS)
-        self.slots = (self.before, pair)
-        (one, sure1), (two, sure2) = self.tables
-        self.one, self.two = one[self.before], two[pair]
-        self.sure = (sure1[self.before], sure2[pair])
-        self.bin = (self.sure[1] << 4) + (self.sure[0] << 1) + (self.one == self.two)  # 3 bits, 3 bits, 1 bit
+        self.slots = (self.before, (mixed >> np.uint32(32 - _PAIR_BITS)).astype(np.intp))
+        self.entries = [table.take(slot) for table, slot in zip(self.tables, self.slots, strict=True)]
+        self.one, self.two = (entry >> 3 for entry in self.entries)
+        self.sure = [entry & _MOST for entry in self.entries]
+        self.bin = ((self.sure[1] << 4) + (self.sure[0] << 1) + (self.one == self.two)).astype(np.intp)  # 3 bits, 3 bits, 1 bit
         share = (self.units - 1) * self.outcomes[:, :2] // self.outcomes.sum(axis=1)[:, None]
         share[1::2, 1] = 0  # both orders name the same id
-        self.mass2 = (share[:, 0] << self.bits).astype(np.int32)[self.bin]
-        self.mass1 = (share[:, 1] << self.bits).astype(np.int32)[self.bin]
-        self.weight0 = (self.units - share.sum(axis=1)).astype(np.int32)[self.bin]
+        self.mass2 = (share[:, 0] << self.bits).astype(np.int32).take(self.bin)
+        self.mass1 = (share[:, 1] << self.bits).astype(np.int32).take(self.bin)
+        self.weight0 = (self.units - share[:, 0] - share[:, 1]).astype(np.int32).take(self.bin)
 
     def interval(self, x: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Start and size of each lane's symbol ``x`` in the mixed distribution."""
-        low, high = self.cumulative[x], self.cumulative[x + 1]
+        low, high = self.cumulative.take(x), self.cumulative.take(x + 1)
         start = self.weight0 * low + self.mass2 * (self.two < x) + self.mass1 * (self.one < x)
         return start, self.weight0 * (high - low) + self.mass2 * (self.two == x) + self.mass1 * (self.one == x)
 
@@ -81,13 +80,14 @@ class _Model:
         return np.where((value >= start2) & (value < start2 + size2), self.two, x)
 
     def learn(self, x: np.ndarray) -> None:
-        outcome = np.where(x == self.two, 0, np.where(x == self.one, 1, 2))
-        self.outcomes += np.bincount(self.bin * np.int64(3) + outcome, minlength=self.outcomes.size).reshape(-1, 3)
-        for (named, sure), slot, said, was in zip(self.tables, self.slots, (self.one, self.two), self.sure,
-                                                  strict=True):
-            right = said == x
-            named[slot] = np.where(right | (was > 1), said, x)
-            sure[slot] = np.where(right, np.minimum(was + 1, _MOST), np.maximum(was >> 1, 1))
+        x32 = x.astype(np.int32)
+        right = (self.one == x32, self.two == x32)
+        outcome = (2 - right[0].view(np.int8)) * ~right[1]  # 0: order 2 was right, 1: only order 1, 2: neither
+        self.outcomes += np.bincount(self.bin * 3 + outcome, minlength=self.outcomes.size).reshape(-1, 3)
+        for table, slot, entry, was, hit in zip(self.tables, self.slots, self.entries, self.sure, right, strict=True):
+            # A miss halves the confidence; at the lowest, the order names the new symbol.
+            missed = np.where(was > 1, entry - ((was + 1) >> 1), (x32 << 3) + 1)
+            table[slot] = np.where(hit, entry + (was < _MOST), missed)
         self.uncounted.append(x)
         self.step += 1
         if self.step == self.next_refresh:  # after 1, 2, 4, 8, 16, 24, 32 ... steps
@@ -151,6 +151,7 @@ def _encode_lanes(ranks: np.ndarray, symbols: int, bits: int, lanes: int) -> byt
     low, width = np.zeros(lanes, dtype=np.uint64), np.full(lanes, 1 << 48, dtype=np.uint64)
     digits, filled = np.zeros((2 * steps + 1, lanes), dtype=np.uint32), np.zeros(lanes, dtype=np.int64)
     for x in grid:
+        x = x.astype(np.intp)
         model.predict()
         start, size = model.interval(x)
         unit = width >> np.uint64(_TOTAL_BITS)
@@ -168,6 +169,7 @@ def _encode_lanes(ranks: np.ndarray, symbols: int, bits: int, lanes: int) -> byt
         model.learn(x)
     digits[filled, np.arange(lanes)] = (low + _TOP - np.uint64(1)) >> np.uint64(32)
     filled += 1
+    digits = digits[:filled.max()]
     for k in range(len(digits) - 1, 0, -1):
         digits[k - 1] += digits[k] >> 16
     used = np.arange(len(digits)) < filled[:, None]
@@ -197,7 +199,8 @@ def _decode_lanes(body: memoryview, symbols: int, bits: int, lanes: int, n: int)
         model.predict()
         unit = width >> np.uint64(_TOTAL_BITS)
         value = np.minimum(code // unit, np.uint64((1 << _TOTAL_BITS) - 1)).astype(np.int32)
-        x = grid[k] = model.find(value)
+        x = model.find(value).astype(np.intp)
+        grid[k] = x
         start, size = model.interval(x)
         code -= unit * start.astype(np.uint64)
         width = unit * size.astype(np.uint64)

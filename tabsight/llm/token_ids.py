@@ -22,8 +22,10 @@ import pyarrow.compute as pc
 _BLANK = r"[\s\x0b\x1c-\x1f\x{85}\p{Z}]"
 #: A space with white space on both sides (or white space before it and the end after it).
 _INNER_SPACE = rf"{_BLANK} (?:{_BLANK}|\z)"
+#: Texts that would not keep their ids between two tabs: white space at an end, a tab, a special token, no text.
+_NOT_APART = rf"\A{_BLANK}|{_BLANK}\z|\t|<\||\A\z"
 #: Distinct parts that go to the tokenizer as one string.
-_JOINED = 2_000
+_JOINED = 200
 #: Strings given to the tokenizer at once; its own results take many times the memory of the ids.
 _TOGETHER = 8
 #: Letters with punctuation after them: the punctuation begins a new piece.
@@ -33,7 +35,10 @@ _MOST_KNOWN = 2_000_000
 
 
 class TokenEncoder:
-    """Encodes Arrow string arrays with a byte-level BPE file of the ``tokenizers`` library."""
+    """Encodes Arrow string arrays with a byte-level BPE file of the ``tokenizers`` library.
+
+    Inside, the ids of many texts are an Arrow array of lists; Arrow copies lists without an index entry per id.
+    """
 
     def __init__(self, tokenizer_path: str):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # one core per task; Spark spreads the work
@@ -44,11 +49,14 @@ class TokenEncoder:
         self.vocabulary_size = max(vocabulary.values()) + 1
         self._begins_with_space = np.zeros(self.vocabulary_size, dtype=bool)
         self._begins_with_space[[i for token, i in vocabulary.items() if token.startswith("Ġ")]] = True
+        pieces = [piece for piece, _ in self.tokenizer.pre_tokenizer.pre_tokenize_str("a\tb.\t c")]
+        self._tab = vocabulary.get("ĉ") if pieces == ["a", "ĉ", "b", ".", "ĉ", "Ġc"] else None
+        self._id_type = np.min_scalar_type(self.vocabulary_size)
         self._forget()
 
     def _forget(self) -> None:
-        self._hashes, self._places = np.zeros(0, dtype=np.uint64), np.zeros(0, dtype=np.int64)
-        self._known = np.zeros(0, dtype=np.uint32), np.zeros(0, dtype=np.int64)
+        self._hashes, self._places = np.zeros(0, dtype=np.uint64), np.zeros(0, dtype=np.int32)
+        self._known = self._lists(np.zeros(0), np.zeros(1))
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """(ids of all texts one after the other, number of ids per text); a null text has none."""
@@ -61,31 +69,47 @@ class TokenEncoder:
         distinct = coded.dictionary
         firsts, first_of = np.unique(part_of[offsets[:-1]], return_inverse=True)
         exact = texts.filter(pa.array(whole))
-        order = self._space_led(distinct)
-        led = self._known
-        rest = self._ids(distinct.take(pa.array(firsts)).to_pylist() + exact.to_pylist())
-        part_of = order[part_of]
-        part_of[offsets[:-1]] = len(led[1]) + first_of
-        part_of[offsets[:-1][whole]] = len(led[1]) + len(firsts) + np.arange(len(exact))
-        return _gather(np.concatenate([led[0], rest[0]]), np.concatenate([led[1], rest[1]]), part_of, offsets)
+        places = self._space_led(distinct)
+        pool = pa.concat_arrays([self._known.take(pa.array(places)), self._ids_apart(distinct.take(pa.array(firsts))),
+                                 self._ids(exact.to_pylist())])
+        part_of[offsets[:-1]] = len(distinct) + first_of
+        part_of[offsets[:-1][whole]] = len(distinct) + len(firsts) + np.arange(len(exact))
+        found = pool.take(pa.array(part_of))
+        return found.values.to_numpy().astype(np.uint32), np.diff(found.offsets.to_numpy()[offsets].astype(np.int64))
 
     def count(self, texts: pa.Array) -> np.ndarray:
         """Number of ids per text."""
         return self.encode(texts)[1]
 
-    def _ids(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
-        """(ids of all texts, number per text), each text encoded by itself."""
-        ids, sizes = [np.zeros(0, dtype=np.uint32)], []
+    def _lists(self, ids: np.ndarray, bounds: np.ndarray) -> pa.ListArray:
+        return pa.ListArray.from_arrays(pa.array(bounds.astype(np.int32)), pa.array(ids.astype(self._id_type)))
+
+    def _ids(self, texts: list[str]) -> pa.ListArray:
+        """Ids of texts that are each encoded by themselves."""
+        ids, sizes = [np.zeros(0, dtype=self._id_type)], [0]
         for i in range(0, len(texts), _TOGETHER):
             found = [e.ids for e in self.tokenizer.encode_batch_fast(texts[i:i + _TOGETHER], add_special_tokens=False)]
             sizes += map(len, found)
-            ids.append(np.fromiter(chain.from_iterable(found), dtype=np.uint32))
-        return np.concatenate(ids), np.array(sizes, dtype=np.int64)
+            ids.append(np.fromiter(chain.from_iterable(found), dtype=self._id_type))
+        return self._lists(np.concatenate(ids), np.cumsum(sizes))
+
+    def _ids_apart(self, texts: pa.Array, before: str = "") -> pa.ListArray:
+        """As ``_ids``, with ``before`` in front of each text; most texts are joined by tabs, which are pieces of their own."""
+        alone = pc.match_substring_regex(texts, _NOT_APART).to_numpy(zero_copy_only=False) | (self._tab is None)
+        rest = [before + x for x in texts.filter(pa.array(~alone)).to_pylist()]
+        ids = self._ids(["\t".join(rest[i:i + _JOINED]) + "\t" for i in range(0, len(rest), _JOINED)]).values.to_numpy()
+        tabs = np.flatnonzero(ids == self._tab) if rest else np.zeros(0, dtype=np.int64)
+        joined = self._lists(np.delete(ids, tabs), np.append(0, tabs - np.arange(len(tabs))))
+        pool = pa.concat_arrays([joined, self._ids([before + x for x in texts.filter(pa.array(alone)).to_pylist()])])
+        return pool.take(pa.array(np.where(alone, len(rest) + np.cumsum(alone), np.cumsum(~alone)) - 1))
 
     def _space_led(self, distinct: pa.Array) -> np.ndarray:
         """Place among the known parts of each distinct part with a space before it; unknown ones are encoded."""
         hashes = _hashes(distinct)
-        new = np.flatnonzero(self._find(hashes) < 0)
+        places = self._find(hashes)
+        new = np.flatnonzero(places < 0)
+        if not len(new):
+            return places
         if len(self._hashes) + len(new) > _MOST_KNOWN:
             self._forget()
             new = np.arange(len(distinct))
@@ -111,20 +135,20 @@ class TokenEncoder:
         single = pc.unique(pa.concat_arrays([parts.filter(pc.invert(marked)), words]))
         self._remember(*self._encode_parts(single.filter(pa.array(self._find(_hashes(single)) < 0))))
         marks = marks.dictionary_encode()
-        ids, sizes = self._ids(marks.dictionary.to_pylist())
-        both = np.column_stack([self._find(_hashes(words)), len(self._known[1]) + marks.indices.to_numpy()]).reshape(-1)
-        pool = np.concatenate([self._known[0], ids]), np.concatenate([self._known[1], sizes])
-        self._remember(parts.filter(marked), *_gather(*pool, both, np.arange(0, len(both) + 1, 2)))
+        pool = pa.concat_arrays([self._known.take(pa.array(self._find(_hashes(words)))), self._ids(marks.dictionary.to_pylist())])
+        both = pool.take(pa.array(np.column_stack([np.arange(len(words)), len(words) + marks.indices.to_numpy()]).reshape(-1)))
+        self._remember(parts.filter(marked), self._lists(both.values.to_numpy(), both.offsets.to_numpy()[::2]))
 
-    def _remember(self, parts: pa.Array, ids: np.ndarray, sizes: np.ndarray) -> None:
-        hashes = np.concatenate([self._hashes, _hashes(parts)])
-        places = np.concatenate([self._places, len(self._known[1]) + np.arange(len(parts))])
-        order = np.argsort(hashes, kind="stable")
-        self._hashes, self._places = hashes[order], places[order]
-        self._known = np.concatenate([self._known[0], ids]), np.concatenate([self._known[1], sizes])
+    def _remember(self, parts: pa.Array, found: pa.ListArray) -> None:
+        hashes = _hashes(parts)
+        order = np.argsort(hashes)
+        at = np.searchsorted(self._hashes, hashes[order])
+        self._hashes = np.insert(self._hashes, at, hashes[order])
+        self._places = np.insert(self._places, at, len(self._known) + order)
+        self._known = pa.concat_arrays([self._known, found])
 
-    def _encode_parts(self, distinct: pa.Array) -> tuple[pa.Array, np.ndarray, np.ndarray]:
-        """(parts in a new order, ids of all of them with a space before each, number of ids per part).
+    def _encode_parts(self, distinct: pa.Array) -> tuple[pa.Array, pa.ListArray]:
+        """(parts in a new order, their ids with a space before each).
 
         Plain parts are joined to long strings: there, an id whose token begins with a space
         begins the next part.
@@ -133,11 +157,9 @@ class TokenEncoder:
         odd = pc.or_(odd, pc.match_substring(distinct, "<|"))
         plain, strange = distinct.filter(pc.invert(odd)), distinct.filter(odd)
         words = plain.to_pylist()
-        ids, _ = self._ids([" " + " ".join(words[i:i + _JOINED]) for i in range(0, len(words), _JOINED)])
-        starts = np.flatnonzero(self._begins_with_space[ids])
-        other, sizes = self._ids([" " + x for x in strange.to_pylist()])
-        return (pa.concat_arrays([plain, strange]), np.concatenate([ids, other]),
-                np.concatenate([np.diff(starts, append=len(ids)), sizes]))
+        ids = self._ids([" " + " ".join(words[i:i + _JOINED]) for i in range(0, len(words), _JOINED)]).values.to_numpy()
+        bounds = np.append(np.flatnonzero(self._begins_with_space[ids]), len(ids))
+        return pa.concat_arrays([plain, strange]), pa.concat_arrays([self._lists(ids, bounds), self._ids_apart(strange, " ")])
 
 
 def _hashes(parts: pa.Array) -> np.ndarray:
@@ -148,12 +170,3 @@ def _hashes(parts: pa.Array) -> np.ndarray:
 def shared_encoder(tokenizer_path: str) -> TokenEncoder:
     """The encoder of this process, so that later tasks find its words known."""
     return TokenEncoder(tokenizer_path)
-
-
-def _gather(pool: np.ndarray, sizes: np.ndarray, part_of: np.ndarray,
-            offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    starts = np.cumsum(sizes) - sizes
-    lengths = sizes[part_of]
-    totals = np.concatenate([[0], np.cumsum(lengths)])
-    take = np.repeat(starts[part_of] - totals[:-1], lengths) + np.arange(totals[-1])
-    return pool[take], totals[offsets[1:]] - totals[offsets[:-1]]

@@ -56,6 +56,21 @@ def test_split_texts_encode_like_whole_ones(tokenizer_path):
             encoder.tokenizer.encode(x, add_special_tokens=False).ids for x in marked]
 
 
+def test_words_around_line_breaks_are_encoded_together(tokenizer_path):
+    encoder = TokenEncoder(tokenizer_path)
+    tokenizer, given = encoder.tokenizer, []
+
+    class Counting:
+        def encode_batch_fast(self, texts, **options):
+            given.extend(texts)
+            return tokenizer.encode_batch_fast(texts, **options)
+
+    encoder.tokenizer = Counting()
+    text = " ".join(f"end{k}.\nStart{k}" for k in range(1000))
+    assert encoder.encode(pa.array([text]))[0].tolist() == tokenizer.encode(text, add_special_tokens=False).ids
+    assert len(given) < 20
+
+
 def test_token_files_are_ordered_by_number(spark):
     names = [f"s3a://store/part-9/part-{task}-1f-c{file}.txt" for task, file in
              [("00007", "000"), ("99999", "999"), ("99999", "1000"), ("100000", "000")]]
